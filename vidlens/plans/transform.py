@@ -11,7 +11,9 @@ from vidlens.functions import (
 )
 from vidlens.operators import cleaning
 from vidlens.operators.quantiles import iqr_fences
-from vidlens.session import read_table, use_utc
+from vidlens.schemas import CLEAN_VIDEOS
+from vidlens.session import new_run_folder, read_table, use_utc
+from vidlens.sources.files import read_csv, write_csv
 
 
 def raw_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +75,21 @@ def batch_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = cleaning.clean_videos(raw).rows
     fences = iqr_fences(kept, "view_count", k=1.5, by=["source_file"])
     return fences.select("source_file", "rows", "q1", "q3", "lower", "upper")
+
+
+def export_clean_csv_job(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
+    """Write cleaned videos as header CSV with a byte-order mark and read them back.
+
+    The read uses the explicit clean schema; the returned rows equal the
+    written ones, titles byte for byte and timestamps to the microsecond.
+    """
+    use_utc(spark)
+    clean = cleaning.clean_videos(raw).rows
+    write_csv(clean, out_path, bom=True)
+    return read_csv(spark, out_path, CLEAN_VIDEOS)
+
+
+def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned videos after a CSV round trip through a fresh folder of the shared checkpoint root."""
+    return export_clean_csv_job(spark, raw_videos(spark, data_dir),
+                                f"{new_run_folder(spark, 'export')}/clean_videos.csv")
