@@ -61,8 +61,10 @@ def land_extract(responses: DataFrame, raw_batch_path: str, channel_log_path: st
     appended part files, each with its own header and no deduplication.
     Rejected responses are written beside them with their reasons.
     """
+    # Each fetch date is one landed batch, so outlier fences stay per run.
     batch = r.extract_video_batch(responses).withColumn(
-        "source_file", F.lit(raw_batch_path))
+        "source_file", F.concat(F.lit(f"{raw_batch_path}/run_"),
+                                F.date_format("extracted_at", "yyyyMMdd"), F.lit(".csv")))
     snapshots = r.extract_channel_snapshots(responses).withColumn(
         "extracted_at", F.date_format("extracted_at", "yyyy-MM-dd HH:mm:ss")).withColumn(
         "source_file", F.lit(channel_log_path))
