@@ -24,7 +24,9 @@ def counter_from_text(text: Column | str) -> Column:
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double, exactly 0 when ``den`` is 0, null when either is null."""
     num, den = _col(num), _col(den)
-    return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
+    return (F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
+             .when(den == 0, F.lit(0.0))
+             .otherwise(num.cast("double") / den.cast("double")))
 
 
 def engagement_rate(likes: Column | str, comments: Column | str, views: Column | str) -> Column:

@@ -38,6 +38,6 @@ def sample_entities(df: DataFrame, key: str, n: int = 1, seed: int = 0,
     The same seed always draws the same rows, in any partitioning.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    head = df.withColumn("_digest", digest).orderBy("_digest").limit(n)
-    return (head.withColumn(draw, F.row_number().over(Window.orderBy("_digest")).cast("int"))
+    head = df.withColumn("_digest", digest).orderBy("_digest", key).limit(n)
+    return (head.withColumn(draw, F.row_number().over(Window.orderBy("_digest", key)).cast("int"))
                 .drop("_digest"))

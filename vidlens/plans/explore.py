@@ -43,3 +43,26 @@ def approx_channel_count(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "video_extracts")
     return raw.agg(F.approx_count_distinct("channel_title", 0.01).alias("channels"),
                    F.count(F.lit(1)).alias("rows"))
+
+
+# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+
+ASTROLABIO_VIDEOS_SQL = """
+SELECT video_id, channel_title, published_at, view_count FROM stored_videos
+WHERE channel_title = 'Astrolabio Noticias 24/7'
+"""
+
+TITLES_WITH_MISTERIO_SQL = "SELECT video_id, title FROM stored_videos WHERE contains(title, 'misterio')"
+
+THIRD_PAGE_BY_VIEWS_SQL = """
+SELECT row_no, video_id, view_count FROM (
+  SELECT CAST(row_number() OVER (ORDER BY view_count DESC NULLS LAST, video_id) AS BIGINT) AS row_no,
+         video_id, view_count FROM stored_videos)
+WHERE row_no > 100 AND row_no <= 150
+"""
+
+SEEDED_SAMPLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY md5('0:' || CAST(entity_id AS VARCHAR)), entity_id) AS INTEGER) AS draw,
+       entity_id, name
+FROM creatures ORDER BY md5('0:' || CAST(entity_id AS VARCHAR)), entity_id LIMIT 5
+"""

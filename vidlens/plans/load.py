@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vidlens.functions import parse_wall_clock
 from vidlens.operators import cleaning, merge, quality
-from vidlens.plans.transform import raw_videos
+from vidlens.plans.transform import CLEAN_CHANNEL_LOG_SQL, CLEAN_VIDEOS_SQL, raw_videos
 from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEO_COLUMNS
 from vidlens.session import new_run_folder, read_table, use_utc
 from vidlens.sources.files import read_landed
@@ -217,3 +217,125 @@ def publication_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.view_stats(_stored_videos(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+# The surrogate id: 'sn' and the SHA-256 hex of the fixed-width time, '|' and the title.
+_SNAPSHOT_ID = "'sn' || sha256(strftime(extracted_at, '%Y-%m-%d %H:%M:%S.%f') || '|' || channel_title)"
+
+NEW_SNAPSHOTS_SQL = f"""
+WITH b AS ({CLEAN_CHANNEL_LOG_SQL}),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY extracted_at, channel_title
+      ORDER BY source_file NULLS FIRST, subscriber_count NULLS FIRST, video_count NULLS FIRST,
+               view_count NULLS FIRST) AS n FROM b) WHERE n = 1)
+SELECT {_SNAPSHOT_ID} AS snapshot_id, extracted_at, channel_title, subscriber_count, video_count, view_count
+FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM stored_snapshots h
+                  WHERE h.extracted_at = f.extracted_at AND h.channel_title = f.channel_title)
+"""
+
+HISTORY_PLUS_NEW_SNAPSHOTS_SQL = f"""
+SELECT snapshot_id, extracted_at, channel_title, subscriber_count, video_count, view_count
+FROM stored_snapshots
+UNION ALL
+SELECT * FROM ({NEW_SNAPSHOTS_SQL})
+"""
+
+SNAPSHOT_KEY_IDS_SQL = f"""
+SELECT extracted_at, channel_title, {_SNAPSHOT_ID} AS snapshot_id
+FROM (SELECT DISTINCT extracted_at, channel_title FROM ({CLEAN_CHANNEL_LOG_SQL}))
+"""
+
+_ORDER_ASC = ("extracted_at NULLS FIRST, source_file NULLS FIRST, view_count NULLS FIRST, "
+              "like_count NULLS FIRST, comment_count NULLS FIRST")
+_ORDER_DESC = ("extracted_at DESC NULLS LAST, source_file DESC NULLS LAST, view_count DESC NULLS LAST, "
+               "like_count DESC NULLS LAST, comment_count DESC NULLS LAST")
+
+MERGED_VIDEOS_SQL = f"""
+WITH b AS ({CLEAN_VIDEOS_SQL}),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY {_ORDER_ASC}) AS n
+                          FROM b) WHERE n = 1),
+lasts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY {_ORDER_DESC}) AS n
+                         FROM b) WHERE n = 1),
+batch AS (
+  SELECT f.video_id, f.extracted_at, f.channel_title, f.published_at, f.title,
+         l.view_count, l.like_count, l.comment_count, f.duration_seconds, f.publish_hour,
+         f.publish_weekday, f.weekday_name, l.engagement_rate, l.performance_class
+  FROM firsts f JOIN lasts l USING (video_id))
+SELECT s.video_id, s.extracted_at, s.channel_title, s.published_at, s.title,
+       CASE WHEN b.video_id IS NULL THEN s.view_count ELSE b.view_count END AS view_count,
+       CASE WHEN b.video_id IS NULL THEN s.like_count ELSE b.like_count END AS like_count,
+       CASE WHEN b.video_id IS NULL THEN s.comment_count ELSE b.comment_count END AS comment_count,
+       s.duration_seconds, s.publish_hour, s.publish_weekday, s.weekday_name,
+       CASE WHEN b.video_id IS NULL THEN s.engagement_rate ELSE b.engagement_rate END AS engagement_rate,
+       CASE WHEN b.video_id IS NULL THEN s.performance_class ELSE b.performance_class END AS performance_class
+FROM stored_videos s LEFT JOIN batch b USING (video_id)
+UNION ALL
+SELECT b.* FROM batch b WHERE NOT EXISTS (SELECT 1 FROM stored_videos s WHERE s.video_id = b.video_id)
+"""
+
+BATCH_ROW_COUNTS_SQL = """
+SELECT 'video_extracts' AS table_name, count(*) AS rows, count(*) = 0 AS empty FROM video_extracts
+UNION ALL
+SELECT 'channel_log', count(*), count(*) = 0 FROM channel_log
+"""
+
+MISSING_VIDEO_FIELDS_SQL = """
+WITH bad AS (SELECT video_id, extracted_at, channel_title, published_at, source_file FROM video_extracts
+             WHERE channel_title IS NULL OR extracted_at IS NULL OR published_at IS NULL)
+SELECT *, (SELECT count(*) FROM bad) AS offending FROM bad
+ORDER BY video_id NULLS FIRST, extracted_at NULLS FIRST, source_file NULLS FIRST LIMIT 5
+"""
+
+MISSING_SNAPSHOT_FIELDS_SQL = """
+WITH bad AS (SELECT extracted_at, channel_title, source_file FROM channel_log
+             WHERE channel_title IS NULL OR extracted_at IS NULL
+                OR NOT regexp_full_match(extracted_at, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')
+                OR try_strptime(extracted_at, '%Y-%m-%d %H:%M:%S') IS NULL)
+SELECT *, (SELECT count(*) FROM bad) AS offending FROM bad
+ORDER BY source_file NULLS FIRST, extracted_at NULLS FIRST, channel_title NULLS FIRST LIMIT 5
+"""
+
+VIDEO_CONSTRAINT_COUNTS_SQL = """
+SELECT 'not_null' AS constraint_type, 'video_id' AS column_name, count(*) FILTER (WHERE video_id IS NULL) AS violations FROM stored_videos
+UNION ALL SELECT 'not_null', 'extracted_at', count(*) FILTER (WHERE extracted_at IS NULL) FROM stored_videos
+UNION ALL SELECT 'not_null', 'channel_title', count(*) FILTER (WHERE channel_title IS NULL) FROM stored_videos
+UNION ALL SELECT 'not_null', 'published_at', count(*) FILTER (WHERE published_at IS NULL) FROM stored_videos
+UNION ALL SELECT 'primary_key', 'video_id', count(*) - count(DISTINCT video_id) FROM stored_videos
+"""
+
+RAW_LOG_CONSTRAINT_COUNTS_SQL = """
+SELECT 'not_null' AS constraint_type, 'extracted_at' AS column_name, count(*) FILTER (WHERE extracted_at IS NULL) AS violations FROM channel_log
+UNION ALL SELECT 'not_null', 'channel_title', count(*) FILTER (WHERE channel_title IS NULL) FROM channel_log
+UNION ALL SELECT 'unique', 'extracted_at,channel_title',
+       count(*) FILTER (WHERE extracted_at IS NOT NULL AND channel_title IS NOT NULL)
+       - (SELECT count(*) FROM (SELECT DISTINCT extracted_at, channel_title FROM channel_log
+                                WHERE extracted_at IS NOT NULL AND channel_title IS NOT NULL))
+FROM channel_log
+"""
+
+
+def _top_channels_sql(table: str, measure: str) -> str:
+    return f"""
+WITH c AS (SELECT channel_title, count(*) AS {measure} FROM {table} GROUP BY ALL),
+r AS (SELECT CAST(row_number() OVER (ORDER BY {measure} DESC, channel_title) AS INTEGER) AS rank,
+             channel_title, {measure}, greatest(count(*) OVER () - 10, 0) AS remaining_channels FROM c)
+SELECT rank, channel_title, {measure}, CAST(remaining_channels AS BIGINT) AS remaining_channels
+FROM r WHERE rank <= 10
+"""
+
+
+TOP_CHANNELS_BY_VIDEOS_SQL = _top_channels_sql("stored_videos", "videos")
+TOP_CHANNELS_BY_SNAPSHOTS_SQL = _top_channels_sql("stored_snapshots", "snapshots")
+
+PUBLICATION_SPAN_SQL = """
+SELECT min(published_at) AS earliest, max(published_at) AS latest, count(*) AS videos FROM stored_videos
+"""
+
+VIEWS_PER_CHANNEL_STATS_SQL = """
+SELECT channel_title, count(*) AS videos, min(view_count) AS min_views, max(view_count) AS max_views,
+       avg(view_count) AS mean_views
+FROM stored_videos GROUP BY ALL
+"""

@@ -93,3 +93,112 @@ def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned videos after a CSV round trip through a fresh folder of the shared checkpoint root."""
     return export_clean_csv_job(spark, raw_videos(spark, data_dir),
                                 f"{new_run_folder(spark, 'export')}/clean_videos.csv")
+
+
+# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+
+# Whole seconds of an ISO 8601 duration in column ``duration``, null when invalid.
+DURATION_SECONDS_EXPR = r"""
+CASE WHEN regexp_full_match(duration, '^P(\d+W)?(\d+D)?(T(\d+H)?(\d+M)?(\d+(\.\d+)?S)?)?$')
+          AND duration <> 'P' AND NOT ends_with(duration, 'T')
+     THEN TRY_CAST(
+            coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\d+)W', 1), '') AS DECIMAL(38,0)), 0) * 604800
+          + coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\d+)D', 1), '') AS DECIMAL(38,0)), 0) * 86400
+          + coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\d+)H', 1), '') AS DECIMAL(38,0)), 0) * 3600
+          + coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\d+)M', 1), '') AS DECIMAL(38,0)), 0) * 60
+          + floor(coalesce(TRY_CAST(nullif(regexp_extract(duration, '(\d+(?:\.\d+)?)S', 1), '') AS DECIMAL(38,9)), 0))
+          AS BIGINT)
+END"""
+
+DISTINCT_DURATION_SECONDS_SQL = f"""
+SELECT duration, {DURATION_SECONDS_EXPR} AS duration_seconds
+FROM (SELECT DISTINCT duration FROM video_extracts)
+"""
+
+LONG_FORM_ROWS_SQL = f"""
+SELECT extracted_at, channel_title, video_id, published_at, title, view_count, like_count,
+       comment_count, duration, source_file
+FROM video_extracts
+WHERE coalesce({DURATION_SECONDS_EXPR}, 0) >= 300
+"""
+
+# Counter parsed from decimal text; null, empty or bad text is 0.
+def _counter(col: str) -> str:
+    return f"coalesce(CAST(floor(TRY_CAST({col} AS DECIMAL(38,9))) AS BIGINT), 0)"
+
+
+INSTANT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+WEEKDAY_LIST = "['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo']"
+
+PUBLISH_TIME_FEATURES_SQL = f"""
+WITH t AS (SELECT DISTINCT published_at FROM video_extracts WHERE published_at IS NOT NULL),
+p AS (SELECT published_at,
+             CASE WHEN regexp_full_match(published_at, '{INSTANT_REGEX}')
+                  THEN TRY_CAST(published_at AS TIMESTAMPTZ) END AS ts FROM t),
+u AS (SELECT published_at, ts, timezone('UTC', ts) AS wall FROM p)
+SELECT published_at, ts AS published_utc, CAST(wall AS DATE) AS publish_date,
+       CAST(hour(wall) AS INTEGER) AS publish_hour,
+       CAST(isodow(wall) - 1 AS INTEGER) AS publish_weekday,
+       list_extract({WEEKDAY_LIST}, isodow(wall)) AS weekday_name
+FROM u
+"""
+
+ENGAGEMENT_RATES_SQL = f"""
+WITH c AS (SELECT video_id, extracted_at, source_file, {_counter('view_count')} AS view_count,
+                  {_counter('like_count')} AS like_count, {_counter('comment_count')} AS comment_count
+           FROM video_extracts)
+SELECT *, CASE WHEN view_count = 0 THEN 0.0
+               ELSE CAST(like_count + comment_count AS DOUBLE) / view_count END AS engagement_rate
+FROM c
+"""
+
+# The cleaned rows of every landed batch with their per-batch fences.
+_CLEAN_BASE = f"""
+WITH kept AS (
+  SELECT *, {DURATION_SECONDS_EXPR} AS secs FROM video_extracts
+), typed AS (
+  SELECT CASE WHEN regexp_full_match(extracted_at, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$')
+              THEN try_strptime(extracted_at, '%Y-%m-%d %H:%M:%S') END AS extracted_at,
+         channel_title, video_id,
+         TRY_CAST(published_at AS TIMESTAMPTZ) AS published_at, title,
+         {_counter('view_count')} AS view_count, {_counter('like_count')} AS like_count,
+         {_counter('comment_count')} AS comment_count,
+         coalesce(secs, 0) AS duration_seconds, source_file
+  FROM kept
+  WHERE coalesce(secs, 0) >= 300 AND published_at IS NOT NULL
+    AND regexp_full_match(published_at, '{INSTANT_REGEX}')
+    AND TRY_CAST(published_at AS TIMESTAMPTZ) IS NOT NULL
+), fences AS (
+  SELECT source_file, count(*) AS n,
+         quantile_cont(view_count, 0.25) AS q1, quantile_cont(view_count, 0.75) AS q3
+  FROM typed GROUP BY source_file
+)"""
+
+CLEAN_VIDEOS_SQL = _CLEAN_BASE + f"""
+SELECT t.extracted_at, t.channel_title, t.video_id, t.published_at, t.title, t.view_count,
+       t.like_count, t.comment_count, t.duration_seconds,
+       CAST(hour(timezone('UTC', t.published_at)) AS INTEGER) AS publish_hour,
+       CAST(isodow(timezone('UTC', t.published_at)) - 1 AS INTEGER) AS publish_weekday,
+       list_extract({WEEKDAY_LIST}, isodow(timezone('UTC', t.published_at))) AS weekday_name,
+       CASE WHEN t.view_count = 0 THEN 0.0
+            ELSE CAST(t.like_count + t.comment_count AS DOUBLE) / t.view_count END AS engagement_rate,
+       CASE WHEN t.view_count > f.q3 + 1.5 * (f.q3 - f.q1) THEN 'viral'
+            WHEN t.view_count < f.q1 - 1.5 * (f.q3 - f.q1) THEN 'bajo'
+            ELSE 'normal' END AS performance_class,
+       t.source_file
+FROM typed t JOIN fences f USING (source_file)
+"""
+
+BATCH_FENCES_SQL = _CLEAN_BASE + """
+SELECT source_file, n AS rows, CAST(q1 AS DOUBLE) AS q1, CAST(q3 AS DOUBLE) AS q3,
+       q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM fences
+"""
+
+CLEAN_CHANNEL_LOG_SQL = """
+SELECT try_strptime(extracted_at, '%Y-%m-%d %H:%M:%S') AS extracted_at, channel_title,
+       subscriber_count, video_count, view_count, source_file
+FROM channel_log
+WHERE regexp_full_match(extracted_at, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')
+  AND try_strptime(extracted_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
