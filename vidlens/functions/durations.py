@@ -11,31 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Group 1 weeks, 2 days, 3 hours, 4 minutes, 5 seconds (with optional fraction).
+# Groups: 1 weeks, 2 days, 3 hours, 4 minutes, 5 whole seconds (a fraction may follow).
 DURATION_PATTERN = (r"^P(?=\d|T\d)(?:(\d+)W)?(?:(\d+)D)?"
-                    r"(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+(?:\.\d+)?)S)?)?$")
+                    r"(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?$")
 # Seconds per unit, in group order.
-UNIT_SECONDS = (604800, 86400, 3600, 60)
-
-
-def _part(text: Column, group: int, as_type: str) -> Column:
-    """One unit's number, 0 when the unit is absent."""
-    raw = F.regexp_extract(text, DURATION_PATTERN, group)
-    return F.when(raw == "", F.lit(0).cast(as_type)).otherwise(raw.try_cast(as_type))
+UNIT_SECONDS = (604800, 86400, 3600, 60, 1)
 
 
 def duration_seconds(text: Column | str) -> Column:
     """Whole seconds of an ISO 8601 duration, or null when it is not valid.
 
-    The fraction of the seconds is dropped (``PT300.9S`` is 300). Values too
-    large for a 64-bit integer are null rather than an error.
+    The fraction of the seconds is dropped (``PT300.9S`` is 300). The sum is
+    64-bit integer arithmetic; a value too large for it is null, not an error.
     """
     text = F.col(text) if isinstance(text, str) else text
-    total = F.lit(0).cast("decimal(38,0)")
+    total = F.lit(0).cast("bigint")
     for group, weight in enumerate(UNIT_SECONDS, start=1):
-        total = total + _part(text, group, "decimal(30,0)") * F.lit(weight).cast("decimal(7,0)")
-    total = total + F.floor(_part(text, 5, "decimal(30,9)"))
-    return F.when(text.rlike(DURATION_PATTERN), total.try_cast("bigint"))
+        raw = F.regexp_extract(text, DURATION_PATTERN, group)
+        amount = F.when(raw == "", F.lit(0).cast("bigint")).otherwise(raw.try_cast("bigint"))
+        total = F.try_add(total, F.try_multiply(amount, F.lit(weight).cast("bigint")))
+    return F.when(text.rlike(DURATION_PATTERN), total)
 
 
 def duration_seconds_or_zero(text: Column | str) -> Column:

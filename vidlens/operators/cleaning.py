@@ -14,6 +14,7 @@ from vidlens.functions import (
 from vidlens.operators.outliers import classify_outliers
 from vidlens.operators.quantiles import iqr_fences
 from vidlens.schemas import CLEAN_VIDEO_COLUMNS, RAW_CHANNEL_LOG, RAW_VIDEO_COLUMNS
+from vidlens.session import checkpoint_root
 
 LONG_FORM_SECONDS = 300
 
@@ -37,7 +38,7 @@ def long_form_only(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS,
 
 
 def clean_videos(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS, k: float = 1.5,
-                 batch: str = "source_file") -> Cleaned:
+                 batch: str = "source_file", materialize: bool = True) -> Cleaned:
     """Type raw video rows, keep long-form published ones, add features and labels.
 
     * Durations below ``min_seconds`` are dropped (null or invalid count as 0).
@@ -49,6 +50,10 @@ def clean_videos(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS, k: float
       the kept rows of the same landed batch, never over the stored table.
 
     Repeated rows stay repeated and text is not altered.
+
+    The typed rows are read three times (two passes for the exact fences and
+    one to label), so by default they are checkpointed once to the shared
+    checkpoint folder: the raw text is parsed once and the lineage is cut.
     """
     rows = as_raw_videos(raw)
     rows = rows.withColumn("_seconds", duration_seconds_or_zero("duration"))
@@ -76,6 +81,9 @@ def clean_videos(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS, k: float
         weekday_name("publish_weekday").alias("weekday_name"),
         engagement_rate("like_count", "comment_count", "view_count").alias("engagement_rate"),
     )
+    if materialize:
+        checkpoint_root(typed.sparkSession)
+        typed = typed.checkpoint(eager=True)
     fences = iqr_fences(typed, "view_count", k=k, by=[batch])
     labelled = classify_outliers(typed, fences, by=[batch])
     return Cleaned(labelled.select(*CLEAN_VIDEO_COLUMNS), quarantined)

@@ -72,10 +72,11 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
                                F.floor(pos).cast("long").alias("r")))
         wanted.append(F.struct(F.lit(i).alias("k"), F.lit(1).alias("side"),
                                F.ceil(pos).cast("long").alias("r")))
-    targets = (hist.select(*by, *_BUCKET, "_q_before", "_q_c", F.explode(F.array(*wanted)).alias("_q_t"))
+    targets = (hist.select(*by, *_BUCKET, "_q_n", "_q_before", "_q_c",
+                           F.explode(F.array(*wanted)).alias("_q_t"))
                    .where((F.col("_q_t.r") >= F.col("_q_before"))
                           & (F.col("_q_t.r") < F.col("_q_before") + F.col("_q_c")))
-                   .select(*by, *_BUCKET, F.col("_q_t.k").alias("_q_k"),
+                   .select(*by, *_BUCKET, "_q_n", F.col("_q_t.k").alias("_q_k"),
                            F.col("_q_t.side").alias("_q_side"),
                            (F.col("_q_t.r") - F.col("_q_before")).alias("_q_r")))
 
@@ -88,16 +89,14 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     picked = (targets.join(counts, on=[*by, *_BUCKET])
                      .where((F.col("_q_r") >= F.col("_q_vbefore"))
                             & (F.col("_q_r") < F.col("_q_vbefore") + F.col("_q_vc")))
-                     .select(*by, "_q_k", "_q_side", F.col(_V)))
+                     .select(*by, "_q_n", "_q_k", "_q_side", F.col(_V)))
 
-    sizes = hist.groupBy(*by).agg(F.sum("_q_c").alias("rows"))
-    aggs = []
+    aggs = [F.max("_q_n").alias("rows")]
     for i in range(len(probs)):
         for side in (0, 1):
             aggs.append(F.max(F.when((F.col("_q_k") == i) & (F.col("_q_side") == side),
                                      F.col(_V))).alias(f"_q_{i}_{side}"))
-    stats = picked.groupBy(*by).agg(*aggs) if by else picked.agg(*aggs)
-    joined = sizes.join(stats, on=by) if by else sizes.crossJoin(stats)
+    joined = picked.groupBy(*by).agg(*aggs) if by else picked.agg(*aggs)
     out = [*by, F.col("rows").cast("long").alias("rows")]
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = F.lit(float(p)) * (F.col("rows") - 1)

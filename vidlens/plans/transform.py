@@ -12,13 +12,13 @@ from vidlens.functions import (
 from vidlens.operators import cleaning
 from vidlens.operators.quantiles import iqr_fences
 from vidlens.schemas import CLEAN_VIDEOS
-from vidlens.session import new_run_folder, read_table, use_utc
+from vidlens.session import new_run_folder, read_table, spread, use_utc
 from vidlens.sources.files import read_csv, write_csv
 
 
 def raw_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed weekly extracts, read with the all-text raw schema."""
-    return cleaning.as_raw_videos(read_table(spark, data_dir, "video_extracts"))
+    return spread(cleaning.as_raw_videos(read_table(spark, data_dir, "video_extracts")))
 
 
 def clean_videos(spark: SparkSession, data_dir: str) -> DataFrame:
