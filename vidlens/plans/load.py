@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vidlens.functions import parse_wall_clock
 from vidlens.operators import cleaning, merge, quality
 from vidlens.plans.transform import CLEAN_CHANNEL_LOG_SQL, CLEAN_VIDEOS_SQL, raw_videos
-from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEO_COLUMNS
+from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEO_COLUMNS, VIDEOS
 from vidlens.session import checkpoint_root, new_run_folder, read_table, use_utc
 from vidlens.sources.files import read_landed
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
@@ -84,7 +84,7 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
     clean_log = cleaning.clean_channel_log(raw_channel_log).rows.checkpoint(eager=True)
     quality.require_rows({"videos": clean_videos, "channel_log": clean_log})
 
-    current = videos.read()
+    current = videos.read(schema=VIDEOS)
     merged = merge.upsert_videos(current.select(*VIDEO_COLUMNS), clean_videos)
     version = (videos.latest() or 0) + 1
     staged_videos = videos.stage(merged, version)

@@ -28,8 +28,10 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
+# On write an empty string is quoted (""), a null is an empty field. On read no null
+# marker is set, so only an unquoted empty field is null and "" stays an empty string.
 WRITE_ONLY = {"quoteAll": "false", "lineSep": "\n", "emptyValue": '""'}
-READ_ONLY = {"mode": "FAILFAST", "emptyValue": ""}
+READ_ONLY = {"mode": "FAILFAST", "emptyValue": "", "nullValue": None}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", bom: bool = False) -> None:

@@ -74,12 +74,18 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The given version, the latest one, or the seed when nothing is committed."""
+    def read(self, version: int | None = None, schema=None) -> DataFrame:
+        """The given version, the latest one, or the seed when nothing is committed.
+
+        A table with neither a version nor a seed reads as empty when its
+        ``schema`` is given.
+        """
         version = self.latest() if version is None else version
         if version is None:
             if self.seed is None:
-                raise FileNotFoundError(f"no committed version under {self.root}")
+                if schema is None:
+                    raise FileNotFoundError(f"no committed version under {self.root}")
+                return self.spark.createDataFrame([], schema)
             return self.spark.read.parquet(self.seed)
         return self.spark.read.parquet(f"{self.root}/v={version:09d}")
 
