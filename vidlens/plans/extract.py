@@ -76,3 +76,9 @@ def land_extract(responses: DataFrame, raw_batch_path: str, channel_log_path: st
     if rejected_path:
         write_csv(rejected, rejected_path, mode="append")
     return {"batch": batch, "snapshots": snapshots, "rejected": rejected}
+
+
+def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side output of the response split: every unusable landed response with its reason."""
+    return r.split_responses(_responses(spark, data_dir)).rejected.select(
+        "endpoint", "seed", "page_no", "fetched_at", "status", "attempts", "reason")

@@ -202,3 +202,8 @@ FROM channel_log
 WHERE regexp_full_match(extracted_at, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')
   AND try_strptime(extracted_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 """
+
+
+def quarantined_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw extract rows the transform sets aside (long-form rows whose publication time does not parse)."""
+    return cleaning.clean_videos(raw_videos(spark, data_dir), materialize=False).quarantined
