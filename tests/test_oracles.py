@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.support import assert_same, duck
-from vidlens.plans import explore, load, reports, transform
+from vidlens.plans import entities, explore, extract, load, reports, transform
 
 CASES = {
     "clean_videos": (transform.clean_videos, transform.CLEAN_VIDEOS_SQL),
@@ -62,6 +62,24 @@ CASES = {
     "title_contains": (explore.title_contains, explore.TITLES_WITH_MISTERIO_SQL),
     "page_of_rows": (explore.page_of_rows, explore.THIRD_PAGE_BY_VIEWS_SQL),
     "sample_entities": (explore.sample_entities, explore.SEEDED_SAMPLE_SQL),
+    "split_responses": (extract.split_responses, extract.MARKED_RESPONSES_SQL),
+    "parse_channel_responses": (extract.parse_channel_responses, extract.CHANNEL_ROWS_SQL),
+    "parse_playlist_pages": (extract.parse_playlist_pages, extract.PLAYLIST_ENTRIES_SQL),
+    "latest_uploads_per_channel": (extract.latest_uploads_per_channel, extract.KEPT_ENTRIES_SQL),
+    "video_id_batches": (extract.video_id_batches, extract.LOOKUP_BATCHES_SQL),
+    "parse_video_responses": (extract.parse_video_responses, extract.VIDEO_RECORDS_SQL),
+    "extract_video_batch": (extract.extract_video_batch, extract.EXTRACTED_VIDEO_BATCH_SQL),
+    "extract_channel_snapshots": (extract.extract_channel_snapshots, extract.CHANNEL_RUN_SNAPSHOTS_SQL),
+    "json_key_profile": (extract.json_key_profile, extract.JSON_KEY_PROFILE_SQL),
+    "entity_fields": (entities.entity_fields, entities.ENTITY_FIELDS_SQL),
+    "entity_stats": (entities.entity_stats, entities.ENTITY_STAT_ROWS_SQL),
+    "entity_abilities": (entities.entity_abilities, entities.ENTITY_ABILITY_ROWS_SQL),
+    "entity_stat_map": (entities.entity_stat_map, entities.LAST_WINS_STAT_MAP_SQL),
+    "hidden_abilities": (entities.hidden_abilities, entities.HIDDEN_ABILITY_NAMES_SQL),
+    "tree_bfs": (entities.tree_bfs, entities.TREE_BREADTH_FIRST_SQL),
+    "tree_dfs": (entities.tree_dfs, entities.TREE_PRE_ORDER_SQL),
+    "tree_shape_stats": (entities.tree_shape_stats, entities.TREE_SHAPES_SQL),
+    "entity_lineage": (entities.entity_lineage, entities.ENTITY_TREE_DEPTHS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]

@@ -82,3 +82,131 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of the response split: every unusable landed response with its reason."""
     return r.split_responses(_responses(spark, data_dir)).rejected.select(
         "endpoint", "seed", "page_no", "fetched_at", "status", "attempts", "reason")
+
+
+# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+
+_REASON = """CASE WHEN status IS NULL OR status <> 200 OR body IS NULL THEN 'http_error'
+     WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'bad_json'
+     WHEN coalesce(json_type(body, '$.items'), '') <> 'ARRAY' OR json_array_length(body, '$.items') = 0
+          THEN 'no_items' END"""
+
+MARKED_RESPONSES_SQL = f"""
+SELECT endpoint, seed, page_no, fetched_at, status, ({_REASON}) IS NULL AS usable, {_REASON} AS reason
+FROM api_responses
+"""
+
+_USABLE = f"""
+SELECT * FROM (SELECT DISTINCT * FROM api_responses WHERE endpoint = '{{endpoint}}')
+WHERE ({_REASON}) IS NULL"""
+
+_INT = "CASE WHEN regexp_full_match({x}, '-?\\d+') THEN TRY_CAST({x} AS BIGINT) END"
+_STAT = "json_extract_string(body, '$.items[0].statistics.{k}')"
+
+CHANNEL_ROWS_SQL = f"""
+WITH u AS ({_USABLE.format(endpoint='channels')}),
+p AS (SELECT seed, fetched_at, json_extract_string(body, '$.items[0].snippet.title') AS channel_title,
+             {_INT.format(x=_STAT.format(k='subscriberCount'))} AS subscriber_count,
+             {_INT.format(x=_STAT.format(k='videoCount'))} AS video_count,
+             {_INT.format(x=_STAT.format(k='viewCount'))} AS view_count,
+             json_extract_string(body, '$.items[0].contentDetails.relatedPlaylists.uploads') AS uploads_playlist
+      FROM u),
+ok AS (SELECT *, row_number() OVER (PARTITION BY seed, fetched_at ORDER BY channel_title NULLS FIRST,
+         subscriber_count NULLS FIRST, video_count NULLS FIRST, view_count NULLS FIRST,
+         uploads_playlist NULLS FIRST) AS n
+       FROM p WHERE subscriber_count IS NOT NULL AND video_count IS NOT NULL AND view_count IS NOT NULL)
+SELECT seed, fetched_at AS extracted_at, channel_title, subscriber_count, video_count, view_count, uploads_playlist
+FROM ok WHERE n = 1
+"""
+
+_ENTRIES = f"""
+u AS ({_USABLE.format(endpoint='playlistItems')}),
+e AS (SELECT seed AS playlist_id, CAST(fetched_at AS DATE) AS listing_date, page_no,
+             unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS pos,
+             unnest(json_extract(body, '$.items[*]')) AS item
+      FROM u)"""
+
+PLAYLIST_ENTRIES_SQL = f"""
+WITH {_ENTRIES}
+SELECT playlist_id, listing_date, page_no, CAST(pos AS INTEGER) AS pos,
+       CAST(row_number() OVER (PARTITION BY playlist_id, listing_date ORDER BY page_no, pos) AS INTEGER) AS entry_no,
+       json_extract_string(item, '$.snippet.resourceId.videoId') AS video_id
+FROM e
+"""
+
+KEPT_ENTRIES_SQL = f"""
+WITH {_ENTRIES},
+pages AS (SELECT DISTINCT * FROM api_responses WHERE endpoint = 'playlistItems'),
+stops AS (SELECT seed AS playlist_id, CAST(fetched_at AS DATE) AS listing_date, min(page_no) AS stop
+          FROM pages WHERE ({_REASON}) IS NOT NULL GROUP BY ALL),
+kept AS (SELECT e.* FROM e LEFT JOIN stops s USING (playlist_id, listing_date)
+         WHERE s.stop IS NULL OR e.page_no < s.stop),
+numbered AS (
+  SELECT playlist_id, listing_date, page_no, CAST(pos AS INTEGER) AS pos,
+         CAST(row_number() OVER (PARTITION BY playlist_id, listing_date ORDER BY page_no, pos) AS INTEGER) AS entry_no,
+         json_extract_string(item, '$.snippet.resourceId.videoId') AS video_id
+  FROM kept)
+SELECT * FROM numbered WHERE entry_no <= 400
+"""
+
+LOOKUP_BATCHES_SQL = f"""
+WITH k AS ({KEPT_ENTRIES_SQL})
+SELECT playlist_id, listing_date, CAST(floor((entry_no - 1) / 50) + 1 AS INTEGER) AS batch_no,
+       coalesce(string_agg(video_id, ',' ORDER BY entry_no), '') AS ids, CAST(count(video_id) AS INTEGER) AS n_ids
+FROM k GROUP BY ALL
+"""
+
+_COUNTER = "coalesce(CAST(floor(TRY_CAST(json_extract_string(item, '$.statistics.{k}') AS DECIMAL(38,9))) AS BIGINT), 0)"
+
+VIDEO_RECORDS_SQL = f"""
+WITH u AS ({_USABLE.format(endpoint='videos')}),
+i AS (SELECT fetched_at, unnest(json_extract(body, '$.items[*]')) AS item FROM u)
+SELECT fetched_at AS extracted_at, json_extract_string(item, '$.snippet.channelTitle') AS channel_title,
+       json_extract_string(item, '$.id') AS video_id,
+       json_extract_string(item, '$.snippet.publishedAt') AS published_at,
+       json_extract_string(item, '$.snippet.title') AS title,
+       {_COUNTER.format(k='viewCount')} AS view_count, {_COUNTER.format(k='likeCount')} AS like_count,
+       {_COUNTER.format(k='commentCount')} AS comment_count,
+       json_extract_string(item, '$.contentDetails.duration') AS duration
+FROM i
+"""
+
+CHANNEL_RUN_SNAPSHOTS_SQL = f"""
+WITH c AS ({CHANNEL_ROWS_SQL}),
+runs AS (SELECT CAST(fetched_at AS DATE) AS d, min(fetched_at) AS extracted_at
+         FROM api_responses WHERE endpoint = 'channels' GROUP BY ALL)
+SELECT r.extracted_at, c.channel_title, c.subscriber_count, c.video_count, c.view_count
+FROM c JOIN runs r ON CAST(c.extracted_at AS DATE) = r.d
+"""
+
+from vidlens.plans.transform import DURATION_SECONDS_EXPR  # reused duration rule
+
+_FIELDS = ("channel_title NULLS FIRST, published_at NULLS FIRST, title NULLS FIRST, view_count NULLS FIRST, "
+           "like_count NULLS FIRST, comment_count NULLS FIRST, duration NULLS FIRST")
+
+EXTRACTED_VIDEO_BATCH_SQL = f"""
+WITH c AS ({CHANNEL_ROWS_SQL}),
+k AS ({KEPT_ENTRIES_SQL}),
+v AS ({VIDEO_RECORDS_SQL}),
+wanted AS (SELECT c.extracted_at, k.listing_date, k.video_id FROM c
+           JOIN k ON k.playlist_id = c.uploads_playlist AND k.listing_date = CAST(c.extracted_at AS DATE)),
+rec AS (SELECT v.extracted_at AS fetched, CAST(v.extracted_at AS DATE) AS listing_date, v.* EXCLUDE (extracted_at)
+        FROM v WHERE coalesce({DURATION_SECONDS_EXPR}, 0) >= 300),
+j AS (SELECT w.extracted_at, r.* EXCLUDE (listing_date) FROM wanted w
+      JOIN rec r ON r.video_id = w.video_id AND r.listing_date = w.listing_date),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY video_id, extracted_at ORDER BY fetched NULLS FIRST, {_FIELDS}) AS n
+           FROM j)
+SELECT extracted_at, channel_title, video_id, published_at, title, view_count, like_count, comment_count, duration
+FROM firsts WHERE n = 1
+"""
+
+JSON_KEY_PROFILE_SQL = """
+WITH o AS (SELECT endpoint, body FROM api_responses
+           WHERE body IS NOT NULL AND coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'),
+k AS (SELECT endpoint, j.key AS key, j.type AS t FROM o, json_each(o.body) AS j)
+SELECT endpoint, key,
+       CASE WHEN t = 'OBJECT' THEN 'object' WHEN t = 'ARRAY' THEN 'array' WHEN t = 'VARCHAR' THEN 'string'
+            WHEN t = 'BOOLEAN' THEN 'boolean' WHEN t = 'NULL' THEN 'null' ELSE 'number' END AS value_type,
+       count(*) AS bodies
+FROM k GROUP BY ALL
+"""
