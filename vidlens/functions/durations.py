@@ -11,11 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: 1 weeks, 2 days, 3 hours, 4 minutes, 5 whole seconds (a fraction may follow).
-DURATION_PATTERN = (r"^P(?=\d|T\d)(?:(\d+)W)?(?:(\d+)D)?"
-                    r"(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?$")
-# Seconds per unit, in group order.
-UNIT_SECONDS = (604800, 86400, 3600, 60, 1)
+# Validity of the whole text; the amounts are then read unit by unit.
+DURATION_PATTERN = (r"^P(?=\d|T\d)(?:\d+W)?(?:\d+D)?"
+                    r"(?:T(?=\d)(?:\d+H)?(?:\d+M)?(?:\d+(?:\.\d+)?S)?)?$")
+UNIT_AMOUNT = r"\d+(?:\.\d+)?[WDHMS]"
+# Seconds per unit letter; in a valid text M can only mean minutes.
+UNIT_SECONDS = {"W": 604800, "D": 86400, "H": 3600, "M": 60, "S": 1}
+
+
+def _seconds_of(amount: Column) -> Column:
+    """Whole seconds of one ``<number><unit>`` piece such as ``5M`` or ``30.5S``."""
+    unit = F.substring(amount, -1, 1)
+    number = F.translate(amount, "WDHMS", "")
+    whole = F.coalesce(number.try_cast("bigint"), F.floor(number.try_cast("decimal(38,9)")).try_cast("bigint"))
+    weight = F.lit(0).cast("bigint")
+    for letter, secs in UNIT_SECONDS.items():
+        weight = F.when(unit == letter, F.lit(secs).cast("bigint")).otherwise(weight)
+    return F.try_multiply(whole, weight)
 
 
 def duration_seconds(text: Column | str) -> Column:
@@ -23,13 +35,12 @@ def duration_seconds(text: Column | str) -> Column:
 
     The fraction of the seconds is dropped (``PT300.9S`` is 300). The sum is
     64-bit integer arithmetic; a value too large for it is null, not an error.
+    Two regular-expression passes per value: one to validate, one to split
+    the text into its unit amounts.
     """
     text = F.col(text) if isinstance(text, str) else text
-    total = F.lit(0).cast("bigint")
-    for group, weight in enumerate(UNIT_SECONDS, start=1):
-        raw = F.regexp_extract(text, DURATION_PATTERN, group)
-        amount = F.when(raw == "", F.lit(0).cast("bigint")).otherwise(raw.try_cast("bigint"))
-        total = F.try_add(total, F.try_multiply(amount, F.lit(weight).cast("bigint")))
+    pieces = F.regexp_extract_all(text, F.lit(UNIT_AMOUNT), 0)
+    total = F.aggregate(pieces, F.lit(0).cast("bigint"), lambda acc, x: F.try_add(acc, _seconds_of(x)))
     return F.when(text.rlike(DURATION_PATTERN), total)
 
 

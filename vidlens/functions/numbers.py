@@ -17,8 +17,11 @@ def counter_from_text(text: Column | str) -> Column:
     floats carry a ``.0`` suffix, which a plain bigint cast would reject.
     Null, empty or unparseable text gives 0; the fraction, if any, is dropped.
     """
-    as_decimal = _col(text).try_cast("decimal(38,9)")
-    return F.coalesce(F.floor(as_decimal).try_cast("bigint"), F.lit(0).cast("bigint"))
+    text = _col(text)
+    # Plain integers take the cheap path; the decimal parse runs only for the rest.
+    return F.coalesce(text.try_cast("bigint"),
+                      F.floor(text.try_cast("decimal(38,9)")).try_cast("bigint"),
+                      F.lit(0).cast("bigint"))
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

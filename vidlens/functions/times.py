@@ -15,7 +15,7 @@ WEEKDAY_NAMES = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado"
 MONTH_NAMES = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto",
                "Septiembre", "Octubre", "Noviembre", "Diciembre"]
 
-WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
 
@@ -26,7 +26,9 @@ def _col(c: Column | str) -> Column:
 def parse_wall_clock(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as a zone-less timestamp; null when not a valid time."""
     text = _col(text)
-    part = [F.regexp_extract(text, WALL_CLOCK_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    # The pattern fixes every field's position, so the parts are plain substrings.
+    part = [F.substring(text, pos, size).try_cast("int")
+            for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(text.rlike(WALL_CLOCK_PATTERN),
                   F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4],
                                            part[5].cast("decimal(16,6)")))

@@ -14,7 +14,7 @@ from vidlens.functions import (
 from vidlens.operators.outliers import classify_outliers
 from vidlens.operators.quantiles import iqr_fences
 from vidlens.schemas import CLEAN_VIDEO_COLUMNS, RAW_CHANNEL_LOG, RAW_VIDEO_COLUMNS
-from vidlens.session import checkpoint_root
+from vidlens.session import materialize as materialize_table
 
 LONG_FORM_SECONDS = 300
 
@@ -37,23 +37,14 @@ def long_form_only(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS,
     return raw.where(duration_seconds_or_zero(duration) >= min_seconds)
 
 
-def clean_videos(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS, k: float = 1.5,
-                 batch: str = "source_file", materialize: bool = True) -> Cleaned:
-    """Type raw video rows, keep long-form published ones, add features and labels.
+def type_videos(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS) -> Cleaned:
+    """Typed long-form published rows (without the outlier label), and the quarantine.
 
     * Durations below ``min_seconds`` are dropped (null or invalid count as 0).
     * A null publication time drops the row; text that is not an ISO 8601
       instant sends it to quarantine.
     * Counters parse from decimal text; null, empty or bad text becomes 0.
     * Hour and weekday are in UTC; engagement is (likes + comments) / views.
-    * ``performance_class`` compares views with exact IQR fences computed over
-      the kept rows of the same landed batch, never over the stored table.
-
-    Repeated rows stay repeated and text is not altered.
-
-    The typed rows are read three times (two passes for the exact fences and
-    one to label), so by default they are checkpointed once to the shared
-    checkpoint folder: the raw text is parsed once and the lineage is cut.
     """
     rows = as_raw_videos(raw)
     rows = rows.withColumn("_seconds", duration_seconds_or_zero("duration"))
@@ -74,16 +65,33 @@ def clean_videos(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS, k: float
         F.col("_seconds").alias("duration_seconds"),
         publish_hour("_published").alias("publish_hour"),
         publish_weekday("_published").alias("publish_weekday"),
-        F.col(batch),
+        "source_file",
     )
     typed = typed.select(
         "*",
         weekday_name("publish_weekday").alias("weekday_name"),
         engagement_rate("like_count", "comment_count", "view_count").alias("engagement_rate"),
     )
+    return Cleaned(typed, quarantined)
+
+
+def clean_videos(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS, k: float = 1.5,
+                 batch: str = "source_file", materialize: bool = True) -> Cleaned:
+    """Type raw video rows, keep long-form published ones, add features and labels.
+
+    Typing is :func:`type_videos`. ``performance_class`` then compares views
+    with exact IQR fences computed over the kept rows of the same landed
+    batch, never over the stored table. Repeated rows stay repeated and text
+    is not altered.
+
+    The typed rows are read three times (two passes for the exact fences and
+    one to label), so by default they are written once as Parquet under the
+    shared checkpoint folder: the raw text is parsed once, the lineage is cut,
+    and the fence passes read only the two columns they need.
+    """
+    typed, quarantined = type_videos(raw, min_seconds)
     if materialize:
-        checkpoint_root(typed.sparkSession)
-        typed = typed.checkpoint(eager=True)
+        typed = materialize_table(typed, "typed-videos")
     fences = iqr_fences(typed, "view_count", k=k, by=[batch])
     labelled = classify_outliers(typed, fences, by=[batch])
     return Cleaned(labelled.select(*CLEAN_VIDEO_COLUMNS), quarantined)

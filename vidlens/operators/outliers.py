@@ -30,8 +30,11 @@ def classify_outliers(df: DataFrame, fences: DataFrame, by: Sequence[str] = (),
     """
     value = F.coalesce(F.col(column), F.lit(0))
     if not by:
+        # One scalar subquery holding both fences, referenced through one column.
         bounds = fences.select(F.struct("lower", "upper")).scalar()
-        return df.withColumn(out, label(value, bounds["lower"], bounds["upper"]))
+        with_bounds = df.withColumn("_fences", bounds)
+        return (with_bounds.withColumn(out, label(value, F.col("_fences.lower"), F.col("_fences.upper")))
+                           .drop("_fences"))
     f = fences.select(*[F.col(c).alias(f"_f_{c}") for c in by], "lower", "upper")
     cond = [df[c].eqNullSafe(f[f"_f_{c}"]) for c in by]
     joined = df.join(f, on=cond, how="left")

@@ -80,16 +80,17 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
                            F.col("_q_t.side").alias("_q_side"),
                            (F.col("_q_t.r") - F.col("_q_before")).alias("_q_r")))
 
-    # Pass 2: distinct values of the target buckets only, with running counts.
-    target_buckets = targets.select(*by, *_BUCKET).distinct()
-    in_targets = keyed.join(target_buckets, on=[*by, *_BUCKET], how="left_semi")
-    counts = in_targets.groupBy(*by, *_BUCKET, _V).agg(F.count(F.lit(1)).alias("_q_vc"))
-    value_w = Window.partitionBy(*by, *_BUCKET).orderBy(_V).rowsBetween(Window.unboundedPreceding, -1)
+    # Pass 2: only rows in a target bucket, counted per distinct value and target
+    # rank (a bucket holds at most a few targets), then running counts per target.
+    in_targets = keyed.join(targets, on=[*by, *_BUCKET])
+    counts = in_targets.groupBy(*by, *_BUCKET, "_q_n", "_q_k", "_q_side", "_q_r", _V).agg(
+        F.count(F.lit(1)).alias("_q_vc"))
+    value_w = (Window.partitionBy(*by, *_BUCKET, "_q_k", "_q_side").orderBy(_V)
+               .rowsBetween(Window.unboundedPreceding, -1))
     counts = counts.withColumn("_q_vbefore", F.coalesce(F.sum("_q_vc").over(value_w), F.lit(0)))
-    picked = (targets.join(counts, on=[*by, *_BUCKET])
-                     .where((F.col("_q_r") >= F.col("_q_vbefore"))
-                            & (F.col("_q_r") < F.col("_q_vbefore") + F.col("_q_vc")))
-                     .select(*by, "_q_n", "_q_k", "_q_side", F.col(_V)))
+    picked = (counts.where((F.col("_q_r") >= F.col("_q_vbefore"))
+                           & (F.col("_q_r") < F.col("_q_vbefore") + F.col("_q_vc")))
+                    .select(*by, "_q_n", "_q_k", "_q_side", F.col(_V)))
 
     aggs = [F.max("_q_n").alias("rows")]
     for i in range(len(probs)):

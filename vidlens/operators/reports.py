@@ -99,9 +99,11 @@ def niche_kpis(videos: DataFrame, snapshots: DataFrame, key: str = "channel_titl
         F.sum("subscribers").alias("total_subscribers"), F.sum("views").alias("total_views"))
     vids = videos.agg(F.count(F.lit(1)).alias("videos"),
                       F.avg("engagement_rate").alias("mean_engagement"))
+    # One scalar subquery for both video measures, referenced through one column.
     v = vids.select(F.struct("videos", "mean_engagement")).scalar()
-    return latest.select("channels", "total_subscribers", "total_views",
-                         v["videos"].alias("videos"), v["mean_engagement"].alias("mean_engagement"))
+    return latest.withColumn("_v", v).select("channels", "total_subscribers", "total_views",
+                                             F.col("_v.videos").alias("videos"),
+                                             F.col("_v.mean_engagement").alias("mean_engagement"))
 
 
 def monthly_activity(videos: DataFrame, key: str = "channel_title") -> DataFrame:

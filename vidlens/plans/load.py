@@ -12,7 +12,7 @@ from vidlens.functions import parse_wall_clock
 from vidlens.operators import cleaning, merge, quality
 from vidlens.plans.transform import CLEAN_CHANNEL_LOG_SQL, CLEAN_VIDEOS_SQL, raw_videos
 from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEO_COLUMNS, VIDEOS
-from vidlens.session import checkpoint_root, new_run_folder, read_table, use_utc
+from vidlens.session import materialize, new_run_folder, read_table, use_utc
 from vidlens.sources.files import read_landed
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 
@@ -78,10 +78,9 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
     """
     use_utc(spark)
     batch_id = batch_id or uuid.uuid4().hex
-    # Both batches are read by the emptiness check, the merge and the reports: cut them once.
-    checkpoint_root(spark)
-    clean_videos = cleaning.clean_videos(raw_video_batch).rows.checkpoint(eager=True)
-    clean_log = cleaning.clean_channel_log(raw_channel_log).rows.checkpoint(eager=True)
+    # Both batches are read by the emptiness check, the merge and the reports: write them once.
+    clean_videos = materialize(cleaning.clean_videos(raw_video_batch).rows, "clean-videos")
+    clean_log = materialize(cleaning.clean_channel_log(raw_channel_log).rows, "clean-channel-log")
     quality.require_rows({"videos": clean_videos, "channel_log": clean_log})
 
     current = videos.read(schema=VIDEOS)

@@ -71,8 +71,7 @@ def engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact view fences of each landed batch, as the transform job labels it."""
     use_utc(spark)
-    raw = raw_videos(spark, data_dir)
-    kept = cleaning.clean_videos(raw).rows
+    kept = cleaning.type_videos(raw_videos(spark, data_dir)).rows
     fences = iqr_fences(kept, "view_count", k=1.5, by=["source_file"])
     return fences.select("source_file", "rows", "q1", "q3", "lower", "upper")
 
@@ -206,4 +205,4 @@ WHERE regexp_full_match(extracted_at, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2
 
 def quarantined_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw extract rows the transform sets aside (long-form rows whose publication time does not parse)."""
-    return cleaning.clean_videos(raw_videos(spark, data_dir), materialize=False).quarantined
+    return cleaning.type_videos(raw_videos(spark, data_dir)).quarantined
