@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlens.functions import (
@@ -112,3 +112,23 @@ def clean_channel_log(raw: DataFrame) -> Cleaned:
         F.col("_ts").alias("extracted_at"), "channel_title", "subscriber_count",
         "video_count", "view_count", "source_file")
     return Cleaned(clean, quarantined)
+
+
+def stamp_batch(df: DataFrame, at, column: str = "extracted_at") -> DataFrame:
+    """Add the extraction time of a run: a value passed in (never the clock, so a replay
+    keeps its key) or a column such as a response's ``fetched_at``."""
+    value = at if isinstance(at, Column) else F.lit(at)
+    return df.withColumn(column, value)
+
+
+def drop_unpublished(df: DataFrame, column: str = "published_at") -> DataFrame:
+    """Drop rows with no publication time."""
+    return df.where(F.col(column).isNotNull())
+
+
+def combine_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate pages, channels or runs by column name, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -90,3 +90,17 @@ def growth_since_start(snapshots: DataFrame, key: str = "channel_title") -> Data
         (F.col("subscriber_count") - F.col("_first.subscriber_count")).alias("subscriber_change"),
         "view_count",
         (F.col("view_count") - F.col("_first.view_count")).alias("view_change"))
+
+
+REPORT_VIEWS = ("monthly_evolution", "weekly_growth", "cadence_vs_growth")
+
+
+def register_views(videos: DataFrame, snapshots: DataFrame, key: str = "channel_title") -> None:
+    """Make the three reports queryable by name from SQL in this session.
+
+    ``spark.sql("SELECT * FROM weekly_growth")`` then plans the report from
+    the given tables; nothing is computed until a query runs.
+    """
+    monthly_evolution(snapshots, key).createOrReplaceTempView("monthly_evolution")
+    weekly_growth(snapshots, key).createOrReplaceTempView("weekly_growth")
+    cadence_vs_growth(videos, snapshots, key).createOrReplaceTempView("cadence_vs_growth")

@@ -87,3 +87,47 @@ def to_json_records(df: DataFrame, key: str | None = None, column: str = "json")
     """Each row as one JSON object text, nulls (also inside structs) written out."""
     body = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
     return df.select(*([key] if key else []), body.alias(column))
+
+
+def pluck(array: Column | str, path: str) -> Column:
+    """One field of every element of an array of structs, in list order."""
+    arr = F.col(array) if isinstance(array, str) else array
+    return F.transform(arr, lambda e: _path(e, path))
+
+
+def extract_paths(df: DataFrame, paths: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Read nested fields into columns.
+
+    A path like ``types[0].type.name`` addresses struct fields and list
+    positions (0-based; out of range gives null). A path starting with
+    ``$`` reads from a JSON text column named before it, as in
+    ``body:$.items[0].id``.
+    """
+    cols = [F.col(k) for k in (keep or [])]
+    for name, path in paths.items():
+        if ":$" in path:
+            column, json_path = path.split(":", 1)
+            cols.append(F.get_json_object(column, json_path).alias(name))
+            continue
+        expr = None
+        for part in path.split("."):
+            field, _, rest = part.partition("[")
+            expr = F.col(field) if expr is None else expr[field]
+            while rest:
+                idx, _, rest = rest.partition("]")
+                expr = F.get(expr, int(idx))
+                rest = rest.lstrip("[")
+        cols.append(expr.alias(name))
+    return df.select(*cols)
+
+
+def collection_sizes(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Element counts of array columns, or key counts of JSON-object text columns; null stays null."""
+    cols = [F.col(k) for k in (keep or [])]
+    types = dict(df.dtypes)
+    for c in columns:
+        if types[c].startswith("array") or types[c].startswith("map"):
+            cols.append(F.when(F.col(c).isNotNull(), F.size(c)).alias(f"n_{c}"))
+        else:
+            cols.append(F.size(F.json_object_keys(c)).alias(f"n_{c}"))
+    return df.select(*cols)

@@ -242,3 +242,14 @@ def best_slots(heatmap: DataFrame, metric: str = "mean_views", n: int = 3,
     return ranked.where(F.col("rank") <= n).select(key, "rank", "publish_weekday",
                                                    "publish_hour", "videos", metric)
 
+
+
+def heatmap_matrix(heatmap: DataFrame, metric: str = "videos", key: str = "channel_title") -> DataFrame:
+    """The heatmap as a matrix: one row per channel and weekday, one column per hour 0-23.
+
+    The hour values are listed explicitly, so the pivot needs no extra pass
+    to discover them.
+    """
+    return (heatmap.groupBy(key, "publish_weekday")
+                   .pivot("publish_hour", list(range(24)))
+                   .agg(F.first(metric)))

@@ -63,3 +63,25 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Line-delimited JSON with nulls written out rather than dropped."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+
+
+def read_json(spark: SparkSession, path: str, schema: T.StructType | str,
+              multi_line: bool = False) -> DataFrame:
+    """Read landed JSON with an explicit schema: line-delimited records, or whole
+    documents (a single object, an array of objects, or an envelope) with ``multi_line``."""
+    return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
+
+
+# Column names of the original tool's CSV files, mapped to this library's names.
+VIDEO_CSV_NAMES = {"timestamp": "extracted_at", "channelTitle": "channel_title", "id": "video_id",
+                   "publishedAt": "published_at", "viewCount": "view_count", "likeCount": "like_count",
+                   "commentCount": "comment_count", "hora": "publish_hour", "dia_semana": "publish_weekday",
+                   "nombre_dia": "weekday_name", "tipo_video": "performance_class"}
+CHANNEL_CSV_NAMES = {"timestamp_canal": "extracted_at", "title": "channel_title",
+                     "subscriberCount": "subscriber_count", "videoCount": "video_count",
+                     "viewCount": "view_count"}
+
+
+def canonical_names(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename the columns present in ``mapping``; others are kept as they are."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
