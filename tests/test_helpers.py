@@ -60,3 +60,13 @@ def test_read_json_envelope_and_lines(spark, scratch):
     rows = read_json(spark, os.path.join(scratch, "env.json"), "userId bigint, id bigint, title string, body string",
                      multi_line=True).collect()
     assert [r.id for r in rows] == [1, 2]
+
+
+def test_latest_per_channel_keeps_newest(spark):
+    from vidlens.operators import explore
+    rows = [(f"v{i}", "c", dt.datetime(2024, 1, 1) + dt.timedelta(days=i)) for i in range(10)]
+    rows += [("w", "d", dt.datetime(2024, 1, 1))]
+    vids = spark.createDataFrame(rows, "video_id string, channel_title string, published_at timestamp")
+    got = explore.latest_per_channel(vids, n=3).collect()
+    assert sorted(r.video_id for r in got if r.channel_title == "c") == ["v7", "v8", "v9"]
+    assert [r.video_id for r in got if r.channel_title == "d"] == ["w"]

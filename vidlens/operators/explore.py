@@ -41,3 +41,21 @@ def sample_entities(df: DataFrame, key: str, n: int = 1, seed: int = 0,
     head = df.withColumn("_digest", digest).orderBy("_digest", key).limit(n)
     return (head.withColumn(draw, F.row_number().over(Window.orderBy("_digest", key)).cast("int"))
                 .drop("_digest"))
+
+
+def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,
+                    position: str = "position") -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, numbered from 1.
+
+    ``row_number() <= n`` lets Spark cut each group while sorting
+    (a window group limit), so no group is carried whole past the limit.
+    """
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= n)
+
+
+def latest_per_channel(videos: DataFrame, n: int = 400, key: str = "channel_title") -> DataFrame:
+    """Each channel's newest ``n`` uploads when no listing order is at hand:
+    latest publication first, ties by video id."""
+    order = [F.col("published_at").desc_nulls_last(), F.col("video_id").asc()]
+    return top_n_per_group(videos, [key], order, n)
