@@ -5,8 +5,9 @@ each node is parsed with the schema ``species, evolves_to array<string>``,
 which keeps the children as JSON text, and ``posexplode`` turns them into
 the next level, carrying the path of child positions from the root. The
 loop runs until a level is empty, so trees of any depth and width are fully
-listed. Every level is written once under the shared checkpoint folder, which
-keeps each level's plan short and makes recomputation after a lost executor cheap.
+listed. Every few levels the frontier is written once under the shared
+checkpoint folder, which keeps each level's plan short and makes recomputation
+after a lost executor cheap.
 
 Order numbers come from sorting by path: arrays compare element by element
 as numbers and a prefix sorts first, which is exactly pre-order (depth
@@ -23,15 +24,21 @@ from vidlens.session import materialize
 
 
 def tree_nodes(trees: DataFrame, key: str = "chain_id", body: str = "body",
-               root_path: str = "$.chain") -> DataFrame:
-    """One row per node: key, name, depth, path (array<int>) and its number of children."""
+               root_path: str = "$.chain", cut_every: int = 1) -> DataFrame:
+    """One row per node: key, name, depth, path (array<int>) and its number of children.
+
+    Every ``cut_every`` levels (by default every level) the frontier is
+    written once under the shared checkpoint folder, so no level's plan, and
+    no emptiness probe, recomputes the levels above it.
+    """
     level = trees.select(key, F.get_json_object(body, root_path).alias("_node"),
                          F.lit(0).alias("depth"), F.array().cast("array<int>").alias("path"))
     level = level.where(F.col("_node").isNotNull())
     levels = []
     while True:
-        parsed = materialize(level.select(key, "depth", "path", F.from_json("_node", TREE_NODE).alias("_n")),
-                             "tree-level")
+        parsed = level.select(key, "depth", "path", F.from_json("_node", TREE_NODE).alias("_n"))
+        if len(levels) % cut_every == cut_every - 1:
+            parsed = materialize(parsed, "tree-level")
         if parsed.isEmpty():
             break
         levels.append(parsed.select(key, F.col("_n.species.name").alias("name"), "depth", "path",
