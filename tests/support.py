@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL as multisets of rows."""
+"""Comparing a Spark result with the DuckDB SQL stating it, as multisets of rows."""
 
 from __future__ import annotations
 

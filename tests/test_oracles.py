@@ -1,4 +1,4 @@
-"""Each named query against its DuckDB reference SQL, on the test tables and on odd rows."""
+"""Each named query against the DuckDB SQL stating its result, on the test tables and on odd rows."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_its_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     query, sql = CASES[name]
     assert_same(query(spark, data_dir), duck(data_dir), sql)

@@ -63,7 +63,7 @@ def entity_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.entity_lineage(_creatures(spark, data_dir), t, trees.tree_nodes(t))
 
 
-# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+# ---- DuckDB SQL stating what the queries above return, used by the tests -------
 
 ENTITY_FIELDS_SQL = """
 SELECT entity_id, name, height, weight, list_transform(types, lambda t: t."type".name) AS type_names,

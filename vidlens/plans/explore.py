@@ -45,7 +45,7 @@ def approx_channel_count(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.count(F.lit(1)).alias("rows"))
 
 
-# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+# ---- DuckDB SQL stating what the queries above return, used by the tests -------
 
 ASTROLABIO_VIDEOS_SQL = """
 SELECT video_id, channel_title, published_at, view_count FROM stored_videos

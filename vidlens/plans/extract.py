@@ -84,7 +84,7 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         "endpoint", "seed", "page_no", "fetched_at", "status", "attempts", "reason")
 
 
-# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+# ---- DuckDB SQL stating what the queries above return, used by the tests -------
 
 _REASON = """CASE WHEN status IS NULL OR status <> 200 OR body IS NULL THEN 'http_error'
      WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'bad_json'

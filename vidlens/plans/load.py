@@ -220,7 +220,7 @@ def view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.view_stats(_stored_videos(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+# ---- DuckDB SQL stating what the queries above return, used by the tests -------
 # The surrogate id: 'sn' and the SHA-256 hex of the fixed-width time, '|' and the title.
 _SNAPSHOT_ID = "'sn' || sha256(strftime(extracted_at, '%Y-%m-%d %H:%M:%S.%f') || '|' || channel_title)"
 

@@ -140,7 +140,7 @@ def best_publish_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.best_slots(reports.publishing_heatmap(_videos(spark, data_dir)), "mean_views", 3)
 
 
-# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+# ---- DuckDB SQL stating what the queries above return, used by the tests -------
 # Publication instants are compared on their UTC wall clock, whatever the session zone.
 
 _UTC = "timezone('UTC', published_at)"

@@ -94,7 +94,7 @@ def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
                                 f"{new_run_folder(spark, 'export')}/clean_videos.csv")
 
 
-# ---- reference SQL (DuckDB) for testing the queries above ---------------------
+# ---- DuckDB SQL stating what the queries above return, used by the tests -------
 
 # Whole seconds of an ISO 8601 duration in column ``duration``, null when invalid.
 DURATION_SECONDS_EXPR = r"""

@@ -72,7 +72,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str,
     return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
 
 
-# Column names of the original tool's CSV files, mapped to this library's names.
+# Column names of legacy CSV extracts (camelCase API names and Spanish derived names), mapped to this library's names.
 VIDEO_CSV_NAMES = {"timestamp": "extracted_at", "channelTitle": "channel_title", "id": "video_id",
                    "publishedAt": "published_at", "viewCount": "view_count", "likeCount": "like_count",
                    "commentCount": "comment_count", "hora": "publish_hour", "dia_semana": "publish_weekday",
