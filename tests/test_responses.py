@@ -8,6 +8,7 @@ import json
 from vidlens.schemas import RESPONSES
 from vidlens.sources import responses as r
 
+# Every response body below is made up for the test.
 T = dt.datetime(2026, 1, 3, 10, 30)
 
 

@@ -104,3 +104,20 @@ def register_views(videos: DataFrame, snapshots: DataFrame, key: str = "channel_
     monthly_evolution(snapshots, key).createOrReplaceTempView("monthly_evolution")
     weekly_growth(snapshots, key).createOrReplaceTempView("weekly_growth")
     cadence_vs_growth(videos, snapshots, key).createOrReplaceTempView("cadence_vs_growth")
+
+
+def rank_movement(snapshots: DataFrame, key: str = "channel_title") -> DataFrame:
+    """Each snapshot's subscriber rank within its run and the move since the channel's previous snapshot.
+
+    A run is one extraction time. Channels rank by subscribers, most first,
+    ties by title in code-point order; snapshots without a subscriber count
+    are not ranked. ``rank_change`` is previous rank minus current rank, so
+    climbing is positive; a channel's first ranked snapshot has nulls. Both
+    windows are small: one holds a run's channels, the other a channel's runs.
+    """
+    ranked = snapshots.where(F.col("subscriber_count").isNotNull()).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("extracted_at")
+                                    .orderBy(F.col("subscriber_count").desc(), F.col(key).asc())).cast("int"))
+    prev = F.lag("rank").over(Window.partitionBy(key).orderBy("extracted_at"))
+    return ranked.select("extracted_at", key, "subscriber_count", "rank", prev.alias("prev_rank"),
+                         (prev - F.col("rank")).alias("rank_change"))

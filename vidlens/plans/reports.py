@@ -344,3 +344,20 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY channel_title
                   ORDER BY mean_views DESC, publish_weekday, publish_hour) AS INTEGER) AS rank FROM h)
 SELECT channel_title, rank, publish_weekday, publish_hour, videos, mean_views FROM r WHERE rank <= 3
 """
+
+
+def channel_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who leads the niche at each run, and who climbed or fell since their previous snapshot."""
+    return growth.rank_movement(_snapshots(spark, data_dir))
+
+
+RUN_RANK_MOVEMENT_SQL = """
+WITH r AS (SELECT extracted_at, channel_title, subscriber_count,
+                  CAST(row_number() OVER (PARTITION BY extracted_at
+                       ORDER BY subscriber_count DESC, channel_title) AS INTEGER) AS rank
+           FROM stored_snapshots WHERE subscriber_count IS NOT NULL)
+SELECT extracted_at, channel_title, subscriber_count, rank,
+       lag(rank) OVER (PARTITION BY channel_title ORDER BY extracted_at) AS prev_rank,
+       lag(rank) OVER (PARTITION BY channel_title ORDER BY extracted_at) - rank AS rank_change
+FROM r
+"""
