@@ -100,30 +100,47 @@ def parse_channel_responses(responses: DataFrame) -> Parsed:
     return Parsed(good, rejected)
 
 
-def playlist_entries(responses: DataFrame) -> DataFrame:
-    """Every entry of the usable playlist pages, numbered per listing in (page, position) order.
+def _listing_pages(responses: DataFrame) -> DataFrame:
+    """Usable playlist pages with their listing and item array."""
+    pages = _usable(responses, "playlistItems")
+    return pages.select(F.col("seed").alias("playlist_id"), F.to_date("fetched_at").alias("listing_date"),
+                        "page_no", F.from_json("body", PLAYLIST_PAYLOAD)["items"].alias("_items"))
+
+
+def _number_entries(pages: DataFrame) -> DataFrame:
+    """One row per entry, numbered across the listing's pages in (page, position) order.
 
-    A listing is one playlist on one calendar date of ``fetched_at``. A
-    listing holds at most a few hundred entries, so the numbering window is small.
+    Each entry's number is the count of entries on earlier pages plus its
+    position. The running count is a window over the pages of a listing (one
+    row per page), and the entries only join their page's offset, so no
+    task ever holds a whole listing's entries, however long the listing.
     """
-    pages = _usable(responses, "playlistItems")
-    entries = pages.select(
-        F.col("seed").alias("playlist_id"), F.to_date("fetched_at").alias("listing_date"),
-        "page_no", F.posexplode(F.from_json("body", PLAYLIST_PAYLOAD)["items"]).alias("pos", "item"))
-    return _number(entries.select("playlist_id", "listing_date", "page_no", F.col("pos").cast("int"),
-                                  F.col("item.snippet.resourceId.videoId").alias("video_id")))
+    sizes = pages.select("playlist_id", "listing_date", "page_no", F.size("_items").alias("_n"))
+    w = (Window.partitionBy("playlist_id", "listing_date").orderBy("page_no")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("playlist_id", "listing_date", "page_no",
+                           F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    entries = pages.select("playlist_id", "listing_date", "page_no",
+                           F.posexplode("_items").alias("pos", "item"))
+    numbered = entries.join(offsets, on=["playlist_id", "listing_date", "page_no"])
+    return numbered.select("playlist_id", "listing_date", "page_no", F.col("pos").cast("int"),
+                           (F.col("_offset") + F.col("pos") + 1).cast("int").alias("entry_no"),
+                           F.col("item.snippet.resourceId.videoId").alias("video_id"))
 
 
-def _number(entries: DataFrame) -> DataFrame:
-    w = Window.partitionBy("playlist_id", "listing_date").orderBy("page_no", "pos")
-    return entries.select("playlist_id", "listing_date", "page_no", "pos",
-                          F.row_number().over(w).cast("int").alias("entry_no"), "video_id")
+def playlist_entries(responses: DataFrame) -> DataFrame:
+    """Every entry of the usable playlist pages, numbered per listing in (page, position) order.
+
+    A listing is one playlist on one calendar date of ``fetched_at``.
+    """
+    return _number_entries(_listing_pages(responses))
 
 
 def latest_uploads(responses: DataFrame, n: int = MAX_LISTING_ITEMS) -> DataFrame:
     """Each listing's first ``n`` entries, stopping at the first failed page.
 
-    Listing order is the source's (newest first); nothing is re-sorted.
+    Listing order is the source's (newest first); nothing is re-sorted. With
+    numbering by page offsets, the cap is a plain filter.
     """
     pages = mark_responses(responses.where(F.col("endpoint") == "playlistItems")
                            .select(*RESPONSE_COLUMNS).dropDuplicates())
@@ -131,11 +148,10 @@ def latest_uploads(responses: DataFrame, n: int = MAX_LISTING_ITEMS) -> DataFram
                   .groupBy(F.col("seed").alias("playlist_id"),
                            F.to_date("fetched_at").alias("listing_date"))
                   .agg(F.min("page_no").alias("_stop")))
-    entries = playlist_entries(responses).drop("entry_no")
-    kept = (entries.join(stops, on=["playlist_id", "listing_date"], how="left")
-                   .where(F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))
-                   .drop("_stop"))
-    return _number(kept).where(F.col("entry_no") <= n)
+    kept = (_listing_pages(responses).join(stops, on=["playlist_id", "listing_date"], how="left")
+                                     .where(F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))
+                                     .drop("_stop"))
+    return _number_entries(kept).where(F.col("entry_no") <= n)
 
 
 def id_batches(entries: DataFrame, size: int = LOOKUP_BATCH) -> DataFrame:
