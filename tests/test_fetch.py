@@ -72,3 +72,39 @@ def test_page_number_paging_and_extra_columns(spark):
                       page_size=10, wait=0.0).collect()
     assert [r.page_no for r in sorted(out, key=lambda r: r.page_no)] == [1, 2, 3]
     assert {r.run for r in out} == {"2026-01-03"}
+
+
+def test_offset_and_next_url_paging(spark):
+    class Offsets:
+        """Made up for the test: 23 numbered records served by offset and limit."""
+
+        def __call__(self, endpoint, params):
+            start, size = int(params["offset"]), int(params["maxResults"])
+            return 200, json.dumps({"items": list(range(start, min(start + size, 23)))})
+
+    class Linked:
+        """Made up for the test: three pages chained by a next link in the body."""
+
+        def __call__(self, endpoint, params):
+            page = int(params.get("url", "page-1").split("-")[1])
+            doc = {"items": [page] * 5, "next": f"page-{page + 1}" if page < 3 else None}
+            return 200, json.dumps(doc)
+
+    seeds = spark.createDataFrame([("S",)], "seed string")
+    off = fetch_pages(seeds, Offsets(), "records", Paging("offset"), max_items=None, page_size=10,
+                      wait=0.0).collect()
+    assert sorted(len(json.loads(r.body)["items"]) for r in off) == [3, 10, 10]
+    capped = fetch_pages(seeds, Offsets(), "records", Paging("offset"), max_items=15, page_size=10,
+                         wait=0.0).collect()
+    assert _items(capped) == 15
+    linked = fetch_pages(seeds, Linked(), "records", Paging("next_url"), max_items=None, wait=0.0).collect()
+    assert sorted(json.loads(r.body)["items"][0] for r in linked) == [1, 2, 3]
+
+
+def test_transport_errors_are_landed_not_raised(spark):
+    def down(endpoint, params):
+        raise OSError("connection refused")
+
+    seeds = spark.createDataFrame([("S",)], "seed string")
+    out = fetch_pages(seeds, down, "channels", Paging("none"), wait=0.0, attempts=2).collect()
+    assert [(r.status, r.attempts, r.error, r.body) for r in out] == [(None, 2, "OSError", None)]
