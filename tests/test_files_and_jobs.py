@@ -117,3 +117,9 @@ def test_streams_equal_batch_across_restarts(spark, scratch):
     ingest.ingest_videos_stream(spark, landing_v + "/*", state, os.path.join(scratch, "cv")).awaitTermination()
     assert sorted(state.read().collect()) == sorted(batch_videos.collect())
     assert F is not None
+
+
+def test_unparseable_publication_time_is_quarantined(spark):
+    cleaned = cleaning.clean_videos(_raw_videos(spark, VIDEO_ROWS))
+    assert [(r.video_id, r.reason) for r in cleaned.quarantined.collect()] == [("v3", "unparseable published_at")]
+    assert "v3" not in {r.video_id for r in cleaned.rows.collect()}

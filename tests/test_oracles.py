@@ -59,6 +59,8 @@ CASES = {
     "publishing_heatmap": (reports.publishing_heatmap, reports.PUBLISHING_HEATMAP_SQL),
     "best_publish_slots": (reports.best_publish_slots, reports.TOP3_SLOTS_BY_VIEWS_SQL),
     "channel_rank_movement": (reports.channel_rank_movement, reports.RUN_RANK_MOVEMENT_SQL),
+    "quarantined_videos": (transform.quarantined_videos, transform.QUARANTINED_ROWS_SQL),
+    "rejected_responses": (extract.rejected_responses, extract.REJECTED_RESPONSES_SQL),
     "rows_where_equals": (explore.rows_where_equals, explore.ASTROLABIO_VIDEOS_SQL),
     "title_contains": (explore.title_contains, explore.TITLES_WITH_MISTERIO_SQL),
     "page_of_rows": (explore.page_of_rows, explore.THIRD_PAGE_BY_VIEWS_SQL),

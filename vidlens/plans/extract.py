@@ -210,3 +210,8 @@ SELECT endpoint, key,
        count(*) AS bodies
 FROM k GROUP BY ALL
 """
+
+REJECTED_RESPONSES_SQL = f"""
+SELECT endpoint, seed, page_no, fetched_at, status, attempts, {_REASON} AS reason
+FROM api_responses WHERE ({_REASON}) IS NOT NULL
+"""

@@ -206,3 +206,12 @@ WHERE regexp_full_match(extracted_at, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2
 def quarantined_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw extract rows the transform sets aside (long-form rows whose publication time does not parse)."""
     return cleaning.type_videos(raw_videos(spark, data_dir)).quarantined
+
+QUARANTINED_ROWS_SQL = f"""
+SELECT extracted_at, channel_title, video_id, published_at, title, view_count, like_count,
+       comment_count, duration, source_file, 'unparseable published_at' AS reason
+FROM video_extracts
+WHERE coalesce({DURATION_SECONDS_EXPR}, 0) >= 300 AND published_at IS NOT NULL
+  AND NOT (regexp_full_match(published_at, '{INSTANT_REGEX}')
+           AND TRY_CAST(published_at AS TIMESTAMPTZ) IS NOT NULL)
+"""
