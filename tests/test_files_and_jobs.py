@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vidlens.operators import cleaning, merge, quality
 from vidlens.plans import load
@@ -123,3 +124,18 @@ def test_unparseable_publication_time_is_quarantined(spark):
     cleaned = cleaning.clean_videos(_raw_videos(spark, VIDEO_ROWS))
     assert [(r.video_id, r.reason) for r in cleaned.quarantined.collect()] == [("v3", "unparseable published_at")]
     assert "v3" not in {r.video_id for r in cleaned.rows.collect()}
+
+
+def test_transform_job_exports_with_bom_and_quarantine(spark, scratch):
+    from vidlens.plans import transform
+    vids, logs = os.path.join(scratch, "v"), os.path.join(scratch, "l")
+    write_csv(_raw_videos(spark, VIDEO_ROWS), vids)
+    write_csv(_raw_log(spark, LOG_ROWS), logs)
+    out = transform.run_transform(spark, vids, logs, os.path.join(scratch, "out"))
+    assert out["clean_videos"].count() == 3 and out["clean_channel_log"].count() == 2
+    part = sorted(p for p in os.listdir(os.path.join(scratch, "out", "clean_videos")) if p.startswith("part-"))[0]
+    with open(os.path.join(scratch, "out", "clean_videos", part), "rb") as fh:
+        assert fh.read(3) == b"\xef\xbb\xbf"
+    with_reason = StructType(RAW_CHANNEL_LOG.fields + [StructField("reason", StringType())])
+    q = read_csv(spark, os.path.join(scratch, "out", "quarantine", "channel_log"), with_reason)
+    assert [r.extracted_at for r in q.collect()] == ["2024-13-40 99:00:00"]

@@ -1,5 +1,6 @@
 """Command line: run the load job, the weekly run, the streams, or a named report.
 
+    python -m vidlens transform --videos PATH --channels PATH --out PATH [--format csv]
     python -m vidlens refresh --videos PATH --channels PATH --warehouse PATH [--format csv]
     python -m vidlens weekly --responses PATH --landing PATH --warehouse PATH
     python -m vidlens stream-videos --landing PATH --state PATH --checkpoint PATH
@@ -33,6 +34,11 @@ def _report(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="vidlens")
     sub = parser.add_subparsers(dest="command", required=True)
+    p = sub.add_parser("transform", help="clean one landed batch and export it as CSV")
+    p.add_argument("--videos", required=True)
+    p.add_argument("--channels", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--format", default="csv", choices=["csv", "parquet"])
     p = sub.add_parser("refresh", help="clean, check, merge and append one landed batch")
     p.add_argument("--videos", required=True)
     p.add_argument("--channels", required=True)
@@ -57,7 +63,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session()
-    if args.command == "refresh":
+    if args.command == "transform":
+        for name, df in transform.run_transform(spark, args.videos, args.channels, args.out,
+                                                args.format).items():
+            print(f"{name}: {df.count()} rows")
+    elif args.command == "refresh":
         result = load.refresh_warehouse_job(spark, args.videos, args.channels, args.warehouse,
                                             args.seed_videos, args.seed_snapshots, fmt=args.format)
         for name, df in result.reports.items():

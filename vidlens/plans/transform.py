@@ -11,9 +11,9 @@ from vidlens.functions import (
 )
 from vidlens.operators import cleaning
 from vidlens.operators.quantiles import iqr_fences
-from vidlens.schemas import CLEAN_VIDEOS
+from vidlens.schemas import CLEAN_CHANNEL_LOG, CLEAN_VIDEOS, RAW_CHANNEL_LOG, RAW_VIDEOS
 from vidlens.session import new_run_folder, read_table, spread, use_utc
-from vidlens.sources.files import read_csv, write_csv
+from vidlens.sources.files import read_csv, read_landed, write_csv
 
 
 def raw_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,3 +215,26 @@ WHERE coalesce({DURATION_SECONDS_EXPR}, 0) >= 300 AND published_at IS NOT NULL
   AND NOT (regexp_full_match(published_at, '{INSTANT_REGEX}')
            AND TRY_CAST(published_at AS TIMESTAMPTZ) IS NOT NULL)
 """
+
+
+def run_transform(spark: SparkSession, videos_path: str, channel_log_path: str, out_dir: str,
+                  fmt: str = "csv") -> dict[str, DataFrame]:
+    """The transform job: landed extract and channel log in, cleaned CSV exports out.
+
+    Both inputs are read with explicit schemas (all text for the extract).
+    Cleaned videos and channel snapshots are written as header CSV with a
+    byte-order mark; quarantined rows are written beside them with their
+    reason. Returns the written tables read back.
+    """
+    use_utc(spark)
+    raw = spread(read_landed(spark, videos_path, RAW_VIDEOS, fmt))
+    log = read_landed(spark, channel_log_path, RAW_CHANNEL_LOG, fmt)
+    videos = cleaning.clean_videos(raw)
+    channels = cleaning.clean_channel_log(log)
+    base = out_dir.rstrip("/")
+    write_csv(videos.rows, f"{base}/clean_videos", bom=True)
+    write_csv(channels.rows, f"{base}/clean_channel_log", bom=True)
+    write_csv(videos.quarantined, f"{base}/quarantine/videos")
+    write_csv(channels.quarantined, f"{base}/quarantine/channel_log")
+    return {"clean_videos": read_csv(spark, f"{base}/clean_videos", CLEAN_VIDEOS),
+            "clean_channel_log": read_csv(spark, f"{base}/clean_channel_log", CLEAN_CHANNEL_LOG)}
