@@ -70,3 +70,29 @@ def test_latest_per_channel_keeps_newest(spark):
     got = explore.latest_per_channel(vids, n=3).collect()
     assert sorted(r.video_id for r in got if r.channel_title == "c") == ["v7", "v8", "v9"]
     assert [r.video_id for r in got if r.channel_title == "d"] == ["w"]
+
+
+def test_approx_channel_count_within_five_percent(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_root
+    from vidlens.plans import explore
+    for folder in ("sf0.01", "odd"):
+        d = os.path.join(data_root(), folder)
+        got = explore.approx_channel_count(spark, d).first()
+        raw = spark.read.parquet(os.path.join(d, "video_extracts.parquet"))
+        exact = raw.agg(F.count_distinct("channel_title").alias("n"), F.count(F.lit(1)).alias("rows")).first()
+        assert abs(got.channels - exact.n) <= 0.05 * exact.n and got.rows == exact.rows
+
+
+def test_entity_json_export_round_trips(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_root
+    from vidlens.plans import entities
+    d = os.path.join(data_root(), "odd")
+    creatures = spark.read.parquet(os.path.join(d, "creatures.parquet"))
+    exported = entities.entity_json_export(spark, d)
+    back = exported.select(F.from_json("json", creatures.schema).alias("r")).select("r.*")
+    assert back.exceptAll(creatures).count() == 0 and creatures.exceptAll(back).count() == 0
+    assert all('"height":null' in r.json for r in exported.where("json LIKE '%height%' AND NOT json RLIKE '\"height\":[0-9]'").collect())
