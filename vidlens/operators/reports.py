@@ -124,16 +124,24 @@ def yearly_activity(videos: DataFrame, key: str = "channel_title") -> DataFrame:
                        F.sum(F.coalesce("view_count", F.lit(0))).alias("total_views")))
 
 
-def _compare(current: DataFrame, period: str, shifted: Column, key: str,
+def _compare(current: DataFrame, index: Column, shift: int, key: str,
              metrics: list[tuple[str, str]]) -> DataFrame:
-    """Left self-join of a period table to the same key one period earlier."""
-    prev = current.select(F.col(key).alias("_pk"), shifted.alias("_pp"),
-                          *[F.col(m).alias(f"_prev_{m}") for m, _ in metrics])
-    joined = current.join(prev, on=(current[key].eqNullSafe(prev["_pk"]))
-                          & (current[period] == prev["_pp"]), how="left")
-    return joined.select(*current.columns,
-                         *[relative_change(F.col(m), F.col(f"_prev_{m}")).alias(out)
-                           for m, out in metrics])
+    """Relative change against the same key exactly ``shift`` periods earlier.
+
+    ``index`` numbers the periods consecutively (months as year * 12 + month,
+    or years), so a range frame of ``[-shift, -shift]`` holds the earlier
+    period's row if it exists and nothing otherwise: a missing period gives
+    null, not the previous observed one. One window over the aggregated
+    table replaces a self-join, so the aggregate is computed once.
+    """
+    w = (Window.partitionBy(key).orderBy(index).rangeBetween(-shift, -shift))
+    return current.select(*current.columns,
+                          *[relative_change(F.col(m), F.first(m).over(w)).alias(out)
+                            for m, out in metrics])
+
+
+def _month_index(month: str = "month") -> Column:
+    return F.year(month) * 12 + F.month(month)
 
 
 _ACTIVITY = [("videos", "videos_change"), ("total_views", "views_change")]
@@ -141,17 +149,17 @@ _ACTIVITY = [("videos", "videos_change"), ("total_views", "views_change")]
 
 def month_over_month(monthly: DataFrame, key: str = "channel_title") -> DataFrame:
     """Relative change against the previous calendar month (not the previous observed one)."""
-    return _compare(monthly, "month", F.add_months(F.col("month"), 1), key, _ACTIVITY)
+    return _compare(monthly, _month_index(), 1, key, _ACTIVITY)
 
 
 def year_over_year(monthly: DataFrame, key: str = "channel_title") -> DataFrame:
     """Relative change against the same month a year earlier."""
-    return _compare(monthly, "month", F.add_months(F.col("month"), 12), key, _ACTIVITY)
+    return _compare(monthly, _month_index(), 12, key, _ACTIVITY)
 
 
 def annual_growth(yearly: DataFrame, key: str = "channel_title") -> DataFrame:
     """A year's uploads and views against the year before."""
-    return _compare(yearly, "year", F.col("year") + 1, key, _ACTIVITY)
+    return _compare(yearly, F.col("year"), 1, key, _ACTIVITY)
 
 
 GROWTH_GUIDANCE = "Select a year, or a year and a month, to see growth"
@@ -194,12 +202,10 @@ def engagement_change_pp(videos: DataFrame, key: str = "channel_title") -> DataF
     monthly = (videos.where(F.col("published_at").isNotNull())
                      .groupBy(F.col(key), month)
                      .agg(F.avg("engagement_rate").alias("mean_engagement")))
-    prev = monthly.select(F.col(key).alias("_pk"), F.add_months("month", 1).alias("_pm"),
-                          F.col("mean_engagement").alias("_prev"))
-    joined = monthly.join(prev, on=(monthly[key].eqNullSafe(prev["_pk"]))
-                          & (monthly["month"] == prev["_pm"]), how="left")
-    return joined.select(key, "month", "mean_engagement",
-                         ((F.col("mean_engagement") - F.col("_prev")) * 100).alias("change_pp"))
+    w = Window.partitionBy(key).orderBy(_month_index()).rangeBetween(-1, -1)
+    previous = F.first("mean_engagement").over(w)
+    return monthly.select(key, "month", "mean_engagement",
+                          ((F.col("mean_engagement") - previous) * 100).alias("change_pp"))
 
 
 SIZE_MEASURES = {"comments": "comment_count", "engagement": "engagement_rate",
