@@ -29,6 +29,7 @@ def test_duration_seconds(spark):
 def test_instants_and_time_features(spark):
     rows = [("2024-01-07T23:30:00Z", 23, 6, "Domingo"), ("2024-01-07T22:30:00-05:00", 3, 0, "Lunes"),
             ("2024-01-10T00:00:00Z", 0, 2, "Miércoles"), ("2024-01-13T12:00:00.125Z", 12, 5, "Sábado"),
+            ("2024-01-07T22:30:00-0500", 3, 0, "Lunes"), ("2024-01-08T04:30:00+05", 23, 6, "Domingo"),
             ("2024-02-30T10:00:00Z", None, None, None), ("2024-01-01T24:00:00Z", None, None, None),
             ("2024-01-01 10:00:00", None, None, None), (None, None, None, None)]
     df = spark.createDataFrame(rows, "t string, h int, wd int, name string")

@@ -16,7 +16,7 @@ MONTH_NAMES = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "
                "Septiembre", "Octubre", "Noviembre", "Diciembre"]
 
 WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +40,8 @@ def format_wall_clock(ts: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """ISO 8601 date-time with ``Z`` or a numeric offset to an instant.
+    """ISO 8601 date-time with ``Z`` or a numeric offset (``+05:30``, ``+0530`` or
+    ``+05``) to an instant.
 
     Fractional seconds are optional. Anything else, including impossible
     days or hours, gives null.

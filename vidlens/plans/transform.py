@@ -126,7 +126,7 @@ def _counter(col: str) -> str:
     return f"coalesce(CAST(floor(TRY_CAST({col} AS DECIMAL(38,9))) AS BIGINT), 0)"
 
 
-INSTANT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+INSTANT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
 WEEKDAY_LIST = "['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo']"
 
 PUBLISH_TIME_FEATURES_SQL = f"""
