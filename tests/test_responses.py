@@ -78,3 +78,14 @@ def test_channel_counters_are_required(spark):
     rows = parsed.rows.collect()
     assert [(x.channel_title, x.video_count, x.uploads_playlist) for x in rows] == [("Canal", 3, "UU1")]
     assert {x.seed: x.reason for x in parsed.rejected.collect()} == {"UC2": "bad_counters", "UC3": "no_items"}
+
+
+def test_strict_mode_raises_on_a_failed_channel(spark):
+    import pytest
+    ok = json.dumps({"items": [{"snippet": {"title": "Canal"}, "statistics": {
+        "subscriberCount": "1", "videoCount": "1", "viewCount": "1"}}]})
+    good = spark.createDataFrame([_resp("channels", "UC1", 1, ok)], RESPONSES)
+    r.require_channels(good)
+    bad = spark.createDataFrame([_resp("channels", "UC1", 1, ok), _resp("channels", "UC2", 1, None, 403)], RESPONSES)
+    with pytest.raises(r.ChannelFailure):
+        r.require_channels(bad)

@@ -16,6 +16,7 @@ from vidlens.plans import extract, load
 from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, VIDEO_COLUMNS
 from vidlens.session import new_run_folder, read_table, use_utc
 from vidlens.sources.files import read_csv
+from vidlens.sources.responses import require_channels
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 
 
@@ -36,10 +37,17 @@ def _stage(name: str, fn: Callable):
 
 def weekly_run(spark: SparkSession, fetch: Callable[[], DataFrame], landing_root: str,
                warehouse_root: str, seed_videos: str | None = None,
-               seed_snapshots: str | None = None) -> load.RefreshResult:
-    """Run every stage; returns the refreshed tables and the validation reports."""
+               seed_snapshots: str | None = None, strict: bool = False) -> load.RefreshResult:
+    """Run every stage; returns the refreshed tables and the validation reports.
+
+    By default a failed channel response only drops that channel (and is
+    reported with the rejected responses); ``strict`` stops the run at the
+    fetch stage instead.
+    """
     use_utc(spark)
     responses = _stage("fetch", fetch)
+    if strict:
+        _stage("fetch", lambda: require_channels(responses))
     raw_path, log_path = f"{landing_root}/raw_videos", f"{landing_root}/channel_log"
     _stage("land", lambda: extract.land_extract(responses, raw_path, log_path,
                                                 f"{landing_root}/rejected"))

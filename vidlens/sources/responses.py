@@ -245,3 +245,15 @@ def json_key_profile(responses: DataFrame) -> DataFrame:
                              .alias("key", "value"))
     return (entries.groupBy("endpoint", "key", _value_type(F.col("value")).alias("value_type"))
                    .agg(F.count(F.lit(1)).alias("bodies")))
+
+
+class ChannelFailure(RuntimeError):
+    """A channel response was unusable and the run was asked to be strict."""
+
+
+def require_channels(responses: DataFrame) -> None:
+    """Strict mode: raise when any channel response is rejected (reads at most five rows)."""
+    bad = parse_channel_responses(responses).rejected.limit(5).collect()
+    if bad:
+        detail = ", ".join(f"{r.seed}@{r.fetched_at}: {r.reason}" for r in bad)
+        raise ChannelFailure(f"rejected channel responses: {detail}")
