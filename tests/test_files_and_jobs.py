@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vidlens.operators import cleaning, merge, quality
@@ -117,7 +115,6 @@ def test_streams_equal_batch_across_restarts(spark, scratch):
     # A rerun with nothing new changes nothing.
     ingest.ingest_videos_stream(spark, landing_v + "/*", state, os.path.join(scratch, "cv")).awaitTermination()
     assert sorted(state.read().collect()) == sorted(batch_videos.collect())
-    assert F is not None
 
 
 def test_unparseable_publication_time_is_quarantined(spark):
