@@ -10,17 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_TIME_ZONE = "UTC"
 
 
+# Settings for a large cluster reading tens of terabytes. Input splits of 512 MB keep the
+# task count of a full scan in the hundreds of thousands rather than millions. Shuffles start
+# wide (8000 partitions) and adaptive execution coalesces them to about 256 MB each, so the
+# same job fits a small week and a full backfill. A shuffle partition five times the median
+# and over 512 MB counts as skewed and is split. Only sides measured under 64 MB at runtime
+# are broadcast.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(app_name: str = "vidlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, cluster: bool = False) -> SparkSession:
     """Create or reuse a session configured the way the library expects.
 
     Adaptive execution stays on so that joins against small derived tables
     become broadcasts only after their real size has been measured, and
-    skewed shuffle partitions are split at runtime.
+    skewed shuffle partitions are split at runtime. ``cluster`` applies
+    :data:`CLUSTER_CONF` for large inputs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if cluster:
+        for key, value in CLUSTER_CONF.items():
+            builder = builder.config(key, value)
     builder = (builder
                .config("spark.sql.session.timeZone", SESSION_TIME_ZONE)
                .config("spark.sql.adaptive.enabled", "true")
