@@ -17,6 +17,8 @@ from vidlens.sources.files import read_landed
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 
 VIDEO_NOT_NULL = ["video_id", "extracted_at", "channel_title", "published_at"]
+# Order of rows inside each written videos file: reports filter on channel and publication time.
+VIDEO_FILE_ORDER = ["channel_title", "published_at"]
 SNAPSHOT_NOT_NULL = ["extracted_at", "channel_title"]
 
 
@@ -86,7 +88,7 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
     current = videos.read(schema=VIDEOS)
     merged = merge.upsert_videos(current.select(*VIDEO_COLUMNS), clean_videos)
     version = (videos.latest() or 0) + 1
-    staged_videos = videos.stage(merged, version)
+    staged_videos = videos.stage(merged, version, sort_within=VIDEO_FILE_ORDER)
 
     history = snapshots.read(schema=SNAPSHOTS)
     staged_snapshots = None
@@ -160,7 +162,7 @@ def upsert_videos(spark: SparkSession, data_dir: str) -> DataFrame:
                            seed=f"{base}/stored_videos.parquet")
     batch = cleaning.clean_videos(raw_videos(spark, data_dir)).rows
     merged = merge.upsert_videos(table.read().select(*VIDEO_COLUMNS), batch)
-    staged = table.stage(merged, 1)
+    staged = table.stage(merged, 1, sort_within=VIDEO_FILE_ORDER)
     table.publish(staged, 1)
     return table.read(1).select(*VIDEO_COLUMNS)
 

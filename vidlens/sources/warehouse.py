@@ -89,9 +89,15 @@ class VersionedTable:
             return self.spark.read.parquet(self.seed)
         return self.spark.read.parquet(f"{self.root}/v={version:09d}")
 
-    def stage(self, df: DataFrame, version: int) -> str:
-        """Write ``df`` as an unpublished version; returns the staging name."""
+    def stage(self, df: DataFrame, version: int, sort_within: list[str] | None = None) -> str:
+        """Write ``df`` as an unpublished version; returns the staging name.
+
+        ``sort_within`` sorts each file by those columns (a local sort, no
+        shuffle), so Parquet statistics let filters on them skip row groups.
+        """
         name = f"v={version:09d}-{uuid.uuid4().hex[:8]}"
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
         df.write.mode("errorifexists").parquet(f"{self.root}/_staging/{name}")
         return name
 

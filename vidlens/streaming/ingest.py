@@ -115,7 +115,8 @@ def ingest_videos_stream(spark: SparkSession, landing: str, state: VideoState, c
         previous = [v for v in state.table.versions() if v < version]
         current = state.read_state(previous[-1] if previous else None)
         merged = merge.merge_video_state(current, cleaned.rows)
-        state.table.publish(state.table.stage(merged, version), version)
+        state.table.publish(state.table.stage(merged, version, sort_within=["channel_title", "published_at"]),
+                            version)
 
     stream = _read_landing(spark, landing, RAW_VIDEOS, fmt, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(apply)
