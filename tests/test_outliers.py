@@ -84,3 +84,10 @@ def test_fences_do_not_depend_on_partitioning(spark):
     a = iqr_fences(df.repartition(1), "v", by=["g"]).collect()
     b = iqr_fences(df.repartition(13, F.col("v")), "v", by=["g"]).collect()
     assert a == b
+
+
+def test_infinite_values_take_the_ends(spark):
+    rows = [(float(v),) for v in range(1, 10)] + [(float("inf"),), (float("-inf"),), (float("nan"),)]
+    df = spark.createDataFrame(rows, "v double")
+    r = exact_percentiles(df, "v", [0.0, 0.5, 1.0]).collect()[0]
+    assert (r.rows, r.p0, r.p50, r.p100) == (11, float("-inf"), 5.0, float("inf"))

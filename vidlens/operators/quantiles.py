@@ -27,11 +27,17 @@ MANTISSA_BUCKETS = 256
 _V = "_q_value"
 
 
+# Exponent given to infinite values: above every finite double's binary exponent.
+_INFINITE_EXPONENT = 1 << 20
+
+
 def _bucket_key(v: Column) -> list[Column]:
     """Three columns whose lexicographic order is monotone in ``v``."""
     a = F.abs(v)
-    e = F.floor(F.log2(a))
-    m = F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * MANTISSA_BUCKETS)
+    infinite = a == F.lit(float("inf"))
+    e = F.when(infinite, F.lit(_INFINITE_EXPONENT)).otherwise(F.floor(F.log2(a)))
+    m = F.when(infinite, F.lit(0)).otherwise(
+        F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * MANTISSA_BUCKETS))
     sign = F.signum(v).cast("int")
     return [sign.alias("_q_s"),
             F.when(v == 0, 0).otherwise(e * sign).cast("long").alias("_q_e"),
@@ -48,6 +54,8 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     Returns one row per group holding at least one non-null value, with the
     group columns, ``rows`` (the number of non-null values) and one double
     column per probability, named by ``names`` (default ``p25``, ``p75`` ...).
+    Values compare as doubles, which is exact for integers below 2**53; NaN
+    is ignored like null.
     """
     by = list(by)
     names = list(names) if names else [f"p{int(round(p * 100))}" for p in probs]
