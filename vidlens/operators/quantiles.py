@@ -111,7 +111,8 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
         pos = F.lit(float(p)) * (F.col("rows") - 1)
         frac = pos - F.floor(pos)
         lo, hi = F.col(f"_q_{i}_0"), F.col(f"_q_{i}_1")
-        out.append((lo + (hi - lo) * frac).alias(name))
+        # Equal neighbours need no interpolation (and inf - inf would give NaN).
+        out.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac).alias(name))
     return joined.select(*out)
 
 
