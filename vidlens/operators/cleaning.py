@@ -92,9 +92,13 @@ def clean_videos(raw: DataFrame, min_seconds: int = LONG_FORM_SECONDS, k: float
     typed, quarantined = type_videos(raw, min_seconds)
     if materialize:
         typed = materialize_table(typed, "typed-videos")
+    return Cleaned(label_batches(typed, k, batch), quarantined)
+
+
+def label_batches(typed: DataFrame, k: float = 1.5, batch: str = "source_file") -> DataFrame:
+    """Label typed rows against exact view fences of their own landed batch."""
     fences = iqr_fences(typed, "view_count", k=k, by=[batch])
-    labelled = classify_outliers(typed, fences, by=[batch])
-    return Cleaned(labelled.select(*CLEAN_VIDEO_COLUMNS), quarantined)
+    return classify_outliers(typed, fences, by=[batch]).select(*CLEAN_VIDEO_COLUMNS)
 
 
 def clean_channel_log(raw: DataFrame) -> Cleaned:

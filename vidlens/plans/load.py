@@ -80,7 +80,8 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
     """
     use_utc(spark)
     batch_id = batch_id or uuid.uuid4().hex
-    # Both batches are read by the emptiness check, the merge and the reports: write them once.
+    # The labelled batch is read by the emptiness check and the merge: write it once, so the
+    # fences run as their own job rather than inside the merge.
     clean_videos = materialize(cleaning.clean_videos(raw_video_batch).rows, "clean-videos")
     clean_log = materialize(cleaning.clean_channel_log(raw_channel_log).rows, "clean-channel-log")
     quality.require_rows({"videos": clean_videos, "channel_log": clean_log})
