@@ -53,9 +53,10 @@ def entries_to_map(array: Column | str, key: str, value: str) -> Column:
     Earlier duplicates are filtered out before ``map_from_entries`` (which
     rejects duplicates by default); entries with a null key are skipped,
     since a map key cannot be null. Null list gives null; empty gives empty.
+    Each entry is compared with the ones after it, which suits short lists
+    such as an entity's stats.
     """
     arr = F.col(array) if isinstance(array, str) else array
-
     keys = F.transform(arr, lambda e: F.struct(_path(e, key).alias("k"), _path(e, value).alias("v")))
     last_only = F.filter(keys, lambda e, i: e["k"].isNotNull() & ~F.exists(
         F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), lambda o: o["k"] == e["k"]))
