@@ -24,12 +24,12 @@ from vidlens.session import materialize
 
 
 def tree_nodes(trees: DataFrame, key: str = "chain_id", body: str = "body",
-               root_path: str = "$.chain", cut_every: int = 1) -> DataFrame:
+               root_path: str = "$.chain", cut_every: int = 2) -> DataFrame:
     """One row per node: key, name, depth, path (array<int>) and its number of children.
 
-    Every ``cut_every`` levels (by default every level) the frontier is
-    written once under the shared checkpoint folder, so no level's plan, and
-    no emptiness probe, recomputes the levels above it.
+    Every ``cut_every`` levels the frontier is written once under the shared
+    checkpoint folder and probed for emptiness, so plans stay short and no
+    probe recomputes the levels above it.
     """
     level = trees.select(key, F.get_json_object(body, root_path).alias("_node"),
                          F.lit(0).alias("depth"), F.array().cast("array<int>").alias("path"))
@@ -37,10 +37,12 @@ def tree_nodes(trees: DataFrame, key: str = "chain_id", body: str = "body",
     levels = []
     while True:
         parsed = level.select(key, "depth", "path", F.from_json("_node", TREE_NODE).alias("_n"))
-        if len(levels) % cut_every == cut_every - 1:
+        if len(levels) % cut_every == 0:
+            # Only written levels are probed, so no probe recomputes the levels above it.
+            # An empty level in between adds no rows, and the next written level is empty too.
             parsed = materialize(parsed, "tree-level")
-        if parsed.isEmpty():
-            break
+            if parsed.isEmpty():
+                break
         levels.append(parsed.select(key, F.col("_n.species.name").alias("name"), "depth", "path",
                                     F.coalesce(F.size("_n.evolves_to"), F.lit(0)).alias("children")))
         level = parsed.select(key, F.posexplode("_n.evolves_to").alias("_pos", "_node"),
