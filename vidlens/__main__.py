@@ -32,6 +32,7 @@ def _report(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job or report."""
     parser = argparse.ArgumentParser(prog="vidlens")
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("transform", help="clean one landed batch and export it as CSV")

@@ -39,10 +39,12 @@ def explode_children(entities: DataFrame, array: str, fields: dict[str, str],
 
 
 def entity_stats(entities: DataFrame) -> DataFrame:
+    """One row per stat of every entity: position, name and base value."""
     return explode_children(entities, "stats", {"stat_name": "stat.name", "base_stat": "base_stat"})
 
 
 def entity_abilities(entities: DataFrame) -> DataFrame:
+    """One row per ability of every entity: position, name and whether it is hidden."""
     return explode_children(entities, "abilities",
                             {"ability_name": "ability.name", "is_hidden": "is_hidden"})
 
@@ -70,6 +72,7 @@ def _path(e: Column, path: str) -> Column:
 
 
 def entity_stat_map(entities: DataFrame) -> DataFrame:
+    """Each entity's stat-name to base-value map, the last duplicate name winning."""
     return entities.select("entity_id", entries_to_map("stats", "stat.name", "base_stat").alias("stat_map"))
 
 
@@ -80,6 +83,7 @@ def pluck_where(array: Column | str, predicate, path: str) -> Column:
 
 
 def hidden_abilities(entities: DataFrame) -> DataFrame:
+    """Each entity's hidden ability names, every match in list order."""
     hidden = pluck_where("abilities", lambda a: F.coalesce(a["is_hidden"], F.lit(False)), "ability.name")
     return entities.select("entity_id", hidden.alias("hidden"))
 

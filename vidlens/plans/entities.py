@@ -18,26 +18,32 @@ def _trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested entity fields and list positions as flat columns, with collection sizes."""
     return nested.entity_fields(_creatures(spark, data_dir))
 
 
 def entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stat of every stored entity."""
     return nested.entity_stats(_creatures(spark, data_dir))
 
 
 def entity_abilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ability of every stored entity."""
     return nested.entity_abilities(_creatures(spark, data_dir))
 
 
 def entity_stat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored entity's stat map, the last duplicate name winning."""
     return nested.entity_stat_map(_creatures(spark, data_dir))
 
 
 def hidden_abilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored entity's hidden ability names."""
     return nested.hidden_abilities(_creatures(spark, data_dir))
 
 
 def entity_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored entity as one JSON object text, nulls written out."""
     return nested.to_json_records(_creatures(spark, data_dir), key="entity_id")
 
 
@@ -47,18 +53,22 @@ def export_entities_json(spark: SparkSession, data_dir: str, out_path: str) -> N
 
 
 def tree_bfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lineage-tree node numbered level by level, left to right."""
     return trees.flatten_tree(trees.tree_nodes(_trees(spark, data_dir)), "bfs")
 
 
 def tree_dfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lineage-tree node numbered in depth-first pre-order."""
     return trees.flatten_tree(trees.tree_nodes(_trees(spark, data_dir)), "dfs")
 
 
 def tree_shape_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes, depth, leaves and widest branching of every lineage tree."""
     return trees.tree_shape(trees.tree_nodes(_trees(spark, data_dir)))
 
 
 def entity_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's lineage tree (matched by URL), its root and the entity's depth in it."""
     t = _trees(spark, data_dir)
     return trees.entity_lineage(_creatures(spark, data_dir), t, trees.tree_nodes(t))
 

@@ -22,34 +22,42 @@ def split_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_channel_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed channel rows from the usable channel responses."""
     return r.parse_channel_responses(_responses(spark, data_dir)).rows
 
 
 def parse_playlist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload entry of the usable playlist pages, numbered in listing order."""
     return r.playlist_entries(_responses(spark, data_dir))
 
 
 def latest_uploads_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's first 400 entries, stopping at the first failed page."""
     return r.latest_uploads(_responses(spark, data_dir))
 
 
 def video_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's kept ids as comma-joined lookup batches of 50."""
     return r.id_batches(r.latest_uploads(_responses(spark, data_dir)))
 
 
 def parse_video_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw video record per item of the usable video lookups."""
     return r.video_records(_responses(spark, data_dir))
 
 
 def extract_video_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw long-form video batch of each channel and fetch date."""
     return r.extract_video_batch(_responses(spark, data_dir))
 
 
 def extract_channel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw snapshot per channel per fetch date, timed once per run."""
     return r.extract_channel_snapshots(_responses(spark, data_dir))
 
 
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bodies per endpoint, top-level key and value type."""
     return r.json_key_profile(_responses(spark, data_dir))
 
 

@@ -33,11 +33,13 @@ def snapshot_checks(snapshots: DataFrame) -> DataFrame:
 
 
 def videos_per_channel_report(videos: DataFrame, n: int = 10) -> DataFrame:
+    """The n channels with the most videos, and how many channels are left out."""
     return quality.top_with_remainder(quality.count_per(videos, "channel_title", "videos"),
                                       "videos", n=n)
 
 
 def snapshots_per_channel_report(snapshots: DataFrame, n: int = 10) -> DataFrame:
+    """The n channels with the most snapshots, and how many channels are left out."""
     return quality.top_with_remainder(quality.count_per(snapshots, "channel_title", "snapshots"),
                                       "snapshots", n=n)
 
@@ -188,16 +190,19 @@ def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five landed video rows missing channel, extraction or publication time, with the total."""
     return video_null_audit_report(raw_videos(spark, data_dir))
 
 
 def snapshot_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five landed channel rows missing the channel or a valid time, with the total."""
     log = read_table(spark, data_dir, "channel_log").select(
         *[F.col(f.name).cast(f.dataType) for f in RAW_CHANNEL_LOG.fields])
     return snapshot_null_audit_report(log)
 
 
 def video_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not-null and primary-key violation counts of the stored videos."""
     return video_checks(_stored_videos(spark, data_dir))
 
 
@@ -207,19 +212,23 @@ def snapshot_constraint_violations(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def videos_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post-load check: the ten channels with the most stored videos."""
     return videos_per_channel_report(_stored_videos(spark, data_dir))
 
 
 def snapshots_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post-load check: the ten channels with the most stored snapshots."""
     return snapshots_per_channel_report(_stored_snapshots(spark, data_dir))
 
 
 def publication_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post-load check: earliest and latest publication among stored videos."""
     use_utc(spark)
     return quality.publication_range(_stored_videos(spark, data_dir))
 
 
 def view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and mean views of stored videos per channel."""
     return quality.view_stats(_stored_videos(spark, data_dir))
 
 

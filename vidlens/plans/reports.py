@@ -45,50 +45,61 @@ def outlier_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored videos per performance class, as labelled when loaded."""
     return outliers.class_counts(_videos(spark, data_dir))
 
 
 # ---- growth views ---------------------------------------------------------
 
 def monthly_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's peak subscribers, videos and views per calendar month."""
     return growth.monthly_evolution(_snapshots(spark, data_dir))
 
 
 def weekly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's peak subscribers, videos and views per Monday-based week."""
     return growth.weekly_peaks(_snapshots(spark, data_dir))
 
 
 def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's previous observed weekly peaks and the change from them."""
     return growth.weekly_growth(_snapshots(spark, data_dir))
 
 
 def weekly_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored uploads per channel and UTC publication week."""
     return growth.weekly_uploads(_videos(spark, data_dir))
 
 
 def cadence_vs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly uploads beside that week's peak subscribers and their change."""
     return growth.cadence_vs_growth(_videos(spark, data_dir), _snapshots(spark, data_dir))
 
 
 def growth_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber and view change of every snapshot since its channel's first one."""
     return growth.growth_since_start(_snapshots(spark, data_dir))
 
 
 # ---- dashboard ------------------------------------------------------------
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos published and their summed views per channel and UTC month."""
     return reports.monthly_activity(_videos(spark, data_dir))
 
 
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly uploads and views against the previous calendar month."""
     return reports.month_over_month(reports.monthly_activity(_videos(spark, data_dir)))
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly uploads and views against the same month a year earlier."""
     return reports.year_over_year(reports.monthly_activity(_videos(spark, data_dir)))
 
 
 def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly uploads and views against the year before."""
     return reports.annual_growth(reports.yearly_activity(_videos(spark, data_dir)))
 
 
@@ -99,26 +110,32 @@ def growth_indicators(spark: SparkSession, data_dir: str, year: int | None = 202
 
 
 def engagement_change_pp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean engagement per channel and month, and its change in percentage points."""
     return reports.engagement_change_pp(_videos(spark, data_dir))
 
 
 def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest subscribers and views, mean engagement and views per subscriber per channel."""
     return reports.channel_scorecard(_videos(spark, data_dir), _snapshots(spark, data_dir))
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary over all channels."""
     return reports.niche_kpis(_videos(spark, data_dir), _snapshots(spark, data_dir))
 
 
 def channel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct channels of the stored videos."""
     return reports.channel_dimension(_videos(spark, data_dir))
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per day over the whole years spanned by stored publication dates."""
     return reports.calendar_dimension(_videos(spark, data_dir))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored video related to the calendar by its UTC publication date."""
     return reports.star_join(_videos(spark, data_dir))
 
 
@@ -129,14 +146,17 @@ def slice_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video: views, likes, class and a bubble size from engagement."""
     return reports.content_performance(_videos(spark, data_dir), "engagement")
 
 
 def publishing_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads, mean views and mean engagement per channel, weekday and hour."""
     return reports.publishing_heatmap(_videos(spark, data_dir))
 
 
 def best_publish_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's three best publishing slots by mean views."""
     return reports.best_slots(reports.publishing_heatmap(_videos(spark, data_dir)), "mean_views", 3)
 
 
