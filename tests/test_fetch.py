@@ -108,3 +108,12 @@ def test_transport_errors_are_landed_not_raised(spark):
     seeds = spark.createDataFrame([("S",)], "seed string")
     out = fetch_pages(seeds, down, "channels", Paging("none"), wait=0.0, attempts=2).collect()
     assert [(r.status, r.attempts, r.error, r.body) for r in out] == [(None, 2, "OSError", None)]
+
+
+def test_pause_spaces_requests(spark):
+    import time as clock
+    seeds = spark.createDataFrame([("A",), ("B",)], "seed string")
+    t0 = clock.time()
+    out = fetch_pages(seeds, FakeApi({"A": 120, "B": 10}), "playlistItems", Paging("token"), wait=0.0,
+                      pause=0.2, partitions=1).collect()
+    assert len(out) == 4 and clock.time() - t0 >= 0.6

@@ -97,9 +97,12 @@ def _request(transport: Transport, endpoint: str, params: dict, attempts: int,
 
 
 def _walk(seed: str, fixed: dict, transport: Transport, endpoint: str, paging: Paging,
-          max_items: int | None, page_size: int, attempts: int, wait: float) -> Iterator[dict]:
+          max_items: int | None, page_size: int, attempts: int, wait: float,
+          pause: float = 0.0) -> Iterator[dict]:
     got, page_no, cont = 0, 1, None
     while True:
+        if pause and page_no > 1:
+            time.sleep(pause)
         params = {**fixed, "seed": seed}
         if paging.kind != "none":
             size = page_size if max_items is None else min(page_size, max_items - got)
@@ -143,11 +146,15 @@ def _walk(seed: str, fixed: dict, transport: Transport, endpoint: str, paging: P
 
 def fetch_pages(seeds: DataFrame, transport: Transport, endpoint: str, paging: Paging = Paging(),
                 max_items: int | None = 400, page_size: int = 50, attempts: int = 3,
-                wait: float = 5.0, seed_col: str = "seed", partitions: int | None = None) -> DataFrame:
+                wait: float = 5.0, seed_col: str = "seed", partitions: int | None = None,
+                pause: float = 0.0) -> DataFrame:
     """Expand a table of seeds into landed responses, one row per request.
 
     Columns of ``seeds`` other than ``seed_col`` are sent as fixed request
     parameters and carried, as text, onto every row landed for that seed.
+    ``wait`` is the delay between attempts of one request; ``pause`` is the
+    delay between consecutive requests of a task, which with ``partitions``
+    bounds the request rate against the API quota.
     Filter seeds before this step: predicates do not push through a Python map.
     """
     # Ship this module's code with the task, so executors need no installed copy.
@@ -160,10 +167,12 @@ def fetch_pages(seeds: DataFrame, transport: Transport, endpoint: str, paging: P
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for rec in pdf.to_dict("records"):
+            for i, rec in enumerate(pdf.to_dict("records")):
+                if pause and i:
+                    time.sleep(pause)
                 fixed = {c: (None if pd.isna(rec[c]) else str(rec[c])) for c in extra}
                 for landed in _walk(str(rec[seed_col]), fixed, transport, endpoint, paging,
-                                    max_items, page_size, attempts, wait):
+                                    max_items, page_size, attempts, wait, pause):
                     rows.append({**landed, **fixed})
             out = pd.DataFrame(rows, columns=[*out_schema.fieldNames()])
             yield out.astype({"page_no": "Int32", "status": "Int32", "attempts": "Int32"})
