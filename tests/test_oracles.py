@@ -57,7 +57,7 @@ CASES = {
     "slice_period": (reports.slice_period, reports.FIRST_HALF_2025_SQL),
     "content_performance": (reports.content_performance, reports.CONTENT_BY_ENGAGEMENT_SQL),
     "publishing_heatmap": (reports.publishing_heatmap, reports.PUBLISHING_HEATMAP_SQL),
-    "best_publish_slots": (reports.best_publish_slots, reports.TOP3_SLOTS_BY_VIEWS_SQL),
+    "best_publish_slots": (reports.best_publish_slots, reports.BEST_THREE_SLOTS_BY_VIEWS_SQL),
     "channel_rank_movement": (reports.channel_rank_movement, reports.RUN_RANK_MOVEMENT_SQL),
     "quarantined_videos": (transform.quarantined_videos, transform.QUARANTINED_ROWS_SQL),
     "rejected_responses": (extract.rejected_responses, extract.REJECTED_RESPONSES_SQL),

@@ -358,7 +358,7 @@ SELECT channel_title, CAST(isodow({_UTC}) - 1 AS INTEGER) AS publish_weekday,
 FROM stored_videos WHERE published_at IS NOT NULL GROUP BY ALL
 """
 
-TOP3_SLOTS_BY_VIEWS_SQL = f"""
+BEST_THREE_SLOTS_BY_VIEWS_SQL = f"""
 WITH h AS ({PUBLISHING_HEATMAP_SQL}),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY channel_title
                   ORDER BY mean_views DESC, publish_weekday, publish_hour) AS INTEGER) AS rank FROM h)
