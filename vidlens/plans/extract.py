@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlens.session import read_table, use_utc
+from vidlens.session import materialize, read_table, use_utc
 from vidlens.sources import responses as r
 from vidlens.sources.files import write_csv
 
@@ -67,8 +67,11 @@ def land_extract(responses: DataFrame, raw_batch_path: str, channel_log_path: st
 
     The batch is written in a fixed column order; the channel log grows by
     appended part files, each with its own header and no deduplication.
-    Rejected responses are written beside them with their reasons.
+    Rejected responses are written beside them with their reasons. The
+    responses are validated once and written under the shared checkpoint
+    folder, so the parsers below read the bodies without re-validating them.
     """
+    responses = materialize(r.mark_responses(responses), "marked-responses")
     # Each fetch date is one landed batch, so outlier fences stay per run.
     batch = r.extract_video_batch(responses).withColumn(
         "source_file", F.concat(F.lit(f"{raw_batch_path}/run_"),

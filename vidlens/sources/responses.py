@@ -50,11 +50,24 @@ def rejection_reason() -> Column:
 
 
 def mark_responses(responses: DataFrame) -> DataFrame:
-    """Every response with ``reason`` and ``usable``; repeated rows stay repeated."""
+    """Every response with ``reason`` and ``usable``; repeated rows stay repeated.
+
+    Responses already marked (for example a marked table written once and
+    read by several parsers) are returned as they are.
+    """
+    if "reason" in responses.columns and "usable" in responses.columns:
+        return responses
     marked = responses.withColumn("reason", rejection_reason())
     return marked.withColumn("usable", F.col("reason").isNull())
 
 
+def _distinct_responses(responses: DataFrame) -> DataFrame:
+    """Identical repeated responses count once; marks, if present, are kept."""
+    if "reason" in responses.columns:
+        return responses.dropDuplicates(RESPONSE_COLUMNS)
+    return responses.select(*RESPONSE_COLUMNS).dropDuplicates()
+
+
 def split_responses(responses: DataFrame) -> Parsed:
     """Usable responses and rejected ones (the side output), each with its reason."""
     marked = mark_responses(responses)
@@ -63,7 +76,7 @@ def split_responses(responses: DataFrame) -> Parsed:
 
 def _usable(responses: DataFrame, endpoint: str) -> DataFrame:
     """Usable responses of one endpoint; identical repeated responses count once."""
-    one = responses.where(F.col("endpoint") == endpoint).select(*RESPONSE_COLUMNS).dropDuplicates()
+    one = _distinct_responses(responses.where(F.col("endpoint") == endpoint))
     return mark_responses(one).where("usable")
 
 
@@ -77,7 +90,7 @@ def parse_channel_responses(responses: DataFrame) -> Parsed:
     One row per distinct ``(seed, fetched_at)``. Responses that are unusable
     or lack a counter are returned as rejected with the reason.
     """
-    chans = responses.where(F.col("endpoint") == "channels").select(*RESPONSE_COLUMNS).dropDuplicates()
+    chans = _distinct_responses(responses.where(F.col("endpoint") == "channels"))
     marked = mark_responses(chans)
     item = F.get(F.from_json("body", CHANNEL_PAYLOAD)["items"], 0)
     parsed = marked.select(
@@ -142,8 +155,7 @@ def latest_uploads(responses: DataFrame, n: int = MAX_LISTING_ITEMS) -> DataFram
     Listing order is the source's (newest first); nothing is re-sorted. With
     numbering by page offsets, the cap is a plain filter.
     """
-    pages = mark_responses(responses.where(F.col("endpoint") == "playlistItems")
-                           .select(*RESPONSE_COLUMNS).dropDuplicates())
+    pages = mark_responses(_distinct_responses(responses.where(F.col("endpoint") == "playlistItems")))
     stops = (pages.where(~F.col("usable"))
                   .groupBy(F.col("seed").alias("playlist_id"),
                            F.to_date("fetched_at").alias("listing_date"))
