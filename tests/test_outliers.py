@@ -91,3 +91,11 @@ def test_infinite_values_take_the_ends(spark):
     df = spark.createDataFrame(rows, "v double")
     r = exact_percentiles(df, "v", [0.0, 0.5, 1.0]).collect()[0]
     assert (r.rows, r.p0, r.p50, r.p100) == (11, float("-inf"), 5.0, float("inf"))
+
+
+def test_finer_buckets_give_the_same_answer(spark):
+    rows = [(float(v) / 1000.0,) for v in range(5000)]
+    df = spark.createDataFrame(rows, "v double")
+    a = exact_percentiles(df, "v", [0.25, 0.5, 0.75]).collect()
+    b = exact_percentiles(df, "v", [0.25, 0.5, 0.75], mantissa_buckets=1 << 16).collect()
+    assert a == b

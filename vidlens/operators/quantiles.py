@@ -31,13 +31,13 @@ _V = "_q_value"
 _INFINITE_EXPONENT = 1 << 20
 
 
-def _bucket_key(v: Column) -> list[Column]:
+def _bucket_key(v: Column, mantissa_buckets: int = MANTISSA_BUCKETS) -> list[Column]:
     """Three columns whose lexicographic order is monotone in ``v``."""
     a = F.abs(v)
     infinite = a == F.lit(float("inf"))
     e = F.when(infinite, F.lit(_INFINITE_EXPONENT)).otherwise(F.floor(F.log2(a)))
     m = F.when(infinite, F.lit(0)).otherwise(
-        F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * MANTISSA_BUCKETS))
+        F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * mantissa_buckets))
     sign = F.signum(v).cast("int")
     return [sign.alias("_q_s"),
             F.when(v == 0, 0).otherwise(e * sign).cast("long").alias("_q_e"),
@@ -48,7 +48,8 @@ _BUCKET = ["_q_s", "_q_e", "_q_m"]
 
 
 def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float],
-                      by: Sequence[str] = (), names: Sequence[str] | None = None) -> DataFrame:
+                      by: Sequence[str] = (), names: Sequence[str] | None = None,
+                      mantissa_buckets: int = MANTISSA_BUCKETS) -> DataFrame:
     """Exact linearly interpolated percentiles of ``value`` per group.
 
     Returns one row per group holding at least one non-null value, with the
@@ -56,13 +57,20 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     column per probability, named by ``names`` (default ``p25``, ``p75`` ...).
     Values compare as doubles, which is exact for integers below 2**53; NaN
     is ignored like null.
+
+    Memory per task: the histogram holds at most ``mantissa_buckets`` rows per
+    binary exponent per group, and the second pass holds the distinct values
+    of one bucket, a relative range of 1/``mantissa_buckets`` (for counts
+    around a million, at most about 4,000 integers). A column whose values
+    crowd into one narrow range can raise ``mantissa_buckets`` to keep that
+    second pass small.
     """
     by = list(by)
     names = list(names) if names else [f"p{int(round(p * 100))}" for p in probs]
     value_col = F.col(value) if isinstance(value, str) else value
     vals = (df.select(*by, value_col.cast("double").alias(_V))
               .where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V))))
-    keyed = vals.select(*by, F.col(_V), *_bucket_key(F.col(_V)))
+    keyed = vals.select(*by, F.col(_V), *_bucket_key(F.col(_V), mantissa_buckets))
 
     # Pass 1: histogram of buckets, then running counts within each group.
     hist = keyed.groupBy(*by, *_BUCKET).agg(F.count(F.lit(1)).alias("_q_c"),
