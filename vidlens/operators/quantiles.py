@@ -45,6 +45,17 @@ def _bucket_key(v: Column, mantissa_buckets: int = MANTISSA_BUCKETS) -> list[Col
 
 
 _BUCKET = ["_q_s", "_q_e", "_q_m"]
+# Extra mantissa bits that split one bucket into sub-buckets in the second pass.
+SUB_BUCKET_BITS = 16
+
+
+def _sub_bucket(v: Column, mantissa_buckets: int) -> Column:
+    """Position of ``v`` within its bucket, at SUB_BUCKET_BITS more bits; monotone inside a bucket."""
+    a = F.abs(v)
+    infinite = a == F.lit(float("inf"))
+    e = F.floor(F.log2(a))
+    fine = F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * (mantissa_buckets << SUB_BUCKET_BITS))
+    return F.when((v == 0) | infinite, F.lit(0)).otherwise(fine * F.signum(v)).cast("long")
 
 
 def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float],
@@ -59,11 +70,9 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     is ignored like null.
 
     Memory per task: the histogram holds at most ``mantissa_buckets`` rows per
-    binary exponent per group, and the second pass holds the distinct values
-    of one bucket, a relative range of 1/``mantissa_buckets`` (for counts
-    around a million, at most about 4,000 integers). A column whose values
-    crowd into one narrow range can raise ``mantissa_buckets`` to keep that
-    second pass small.
+    binary exponent per group; the second pass orders at most 2**16 sub-bucket
+    totals per wanted rank, then the distinct values of one sub-bucket (a
+    relative range of 1/(``mantissa_buckets`` * 2**16)).
     """
     by = list(by)
     names = list(names) if names else [f"p{int(round(p * 100))}" for p in probs]
@@ -97,15 +106,28 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
                            (F.col("_q_t.r") - F.col("_q_before")).alias("_q_r")))
 
     # Pass 2: only rows in a target bucket, counted per distinct value and target
-    # rank (a bucket holds at most a few targets), then running counts per target.
+    # rank (a bucket holds at most a few targets). The value counts are rolled up into
+    # sub-buckets (the next SUB_BUCKET_BITS mantissa bits) to find the sub-bucket holding
+    # each rank, and only that sub-bucket's distinct values are ordered, so no window
+    # holds more than a sliver of one bucket whatever the distribution.
     in_targets = keyed.join(targets, on=[*by, *_BUCKET])
-    counts = in_targets.groupBy(*by, *_BUCKET, "_q_n", "_q_k", "_q_side", "_q_r", _V).agg(
-        F.count(F.lit(1)).alias("_q_vc"))
+    target = [*by, *_BUCKET, "_q_n", "_q_k", "_q_side", "_q_r"]
+    counts = in_targets.groupBy(*target, _V).agg(F.count(F.lit(1)).alias("_q_vc"))
+    counts = counts.withColumn("_q_sub", _sub_bucket(F.col(_V), mantissa_buckets))
+    subs = counts.groupBy(*target, "_q_sub").agg(F.sum("_q_vc").alias("_q_sc"),
+                                                 F.min(_V).alias("_q_slo"))
+    sub_w = (Window.partitionBy(*by, *_BUCKET, "_q_k", "_q_side").orderBy("_q_slo")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    subs = subs.withColumn("_q_sbefore", F.coalesce(F.sum("_q_sc").over(sub_w), F.lit(0)))
+    hit = (subs.where((F.col("_q_r") >= F.col("_q_sbefore"))
+                      & (F.col("_q_r") < F.col("_q_sbefore") + F.col("_q_sc")))
+               .select(*target, "_q_sub", (F.col("_q_r") - F.col("_q_sbefore")).alias("_q_sr")))
+    in_sub = counts.join(hit, on=[*target, "_q_sub"])
     value_w = (Window.partitionBy(*by, *_BUCKET, "_q_k", "_q_side").orderBy(_V)
                .rowsBetween(Window.unboundedPreceding, -1))
-    counts = counts.withColumn("_q_vbefore", F.coalesce(F.sum("_q_vc").over(value_w), F.lit(0)))
-    picked = (counts.where((F.col("_q_r") >= F.col("_q_vbefore"))
-                           & (F.col("_q_r") < F.col("_q_vbefore") + F.col("_q_vc")))
+    in_sub = in_sub.withColumn("_q_vbefore", F.coalesce(F.sum("_q_vc").over(value_w), F.lit(0)))
+    picked = (in_sub.where((F.col("_q_sr") >= F.col("_q_vbefore"))
+                           & (F.col("_q_sr") < F.col("_q_vbefore") + F.col("_q_vc")))
                     .select(*by, "_q_n", "_q_k", "_q_side", F.col(_V)))
 
     aggs = [F.max("_q_n").alias("rows")]
