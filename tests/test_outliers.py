@@ -99,3 +99,12 @@ def test_finer_buckets_give_the_same_answer(spark):
     a = exact_percentiles(df, "v", [0.25, 0.5, 0.75]).collect()
     b = exact_percentiles(df, "v", [0.25, 0.5, 0.75], mantissa_buckets=1 << 16).collect()
     assert a == b
+
+
+def test_values_crowded_into_one_bucket(spark):
+    vals = [1.0 + i * 1e-9 for i in range(4000)] + [1.0 + i * 1e-12 for i in range(3000)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    got = exact_percentiles(df, "v", probs).collect()[0]
+    want = np.quantile(np.array(vals), probs, method="linear")
+    assert [got[f"p{int(round(p * 100))}"] for p in probs] == pytest.approx(list(want), rel=1e-15)
