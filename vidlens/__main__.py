@@ -2,7 +2,7 @@
 
     python -m vidlens transform --videos PATH --channels PATH --out PATH [--format csv]
     python -m vidlens refresh --videos PATH --channels PATH --warehouse PATH [--format csv]
-    python -m vidlens weekly --responses PATH --landing PATH --warehouse PATH
+    python -m vidlens weekly --responses PATH --landing PATH --warehouse PATH [--strict]
     python -m vidlens stream-videos --landing PATH --state PATH --checkpoint PATH
     python -m vidlens stream-snapshots --landing PATH --history PATH --checkpoint PATH
     python -m vidlens report NAME --data DIR --out PATH
@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--responses", required=True)
     p.add_argument("--landing", required=True)
     p.add_argument("--warehouse", required=True)
+    p.add_argument("--strict", action="store_true", help="stop when any channel response fails")
     for name, target in (("stream-videos", "--state"), ("stream-snapshots", "--history")):
         p = sub.add_parser(name, help="consume newly landed files and stop")
         p.add_argument("--landing", required=True)
@@ -76,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
             df.show(truncate=False)
     elif args.command == "weekly":
         result = weekly.weekly_run(spark, lambda: spark.read.parquet(args.responses),
-                                   args.landing, args.warehouse)
+                                   args.landing, args.warehouse, strict=args.strict)
         result.reports["videos_per_channel"].show(truncate=False)
     elif args.command == "stream-videos":
         state = ingest.VideoState(spark, args.state, seed=args.seed)
