@@ -96,3 +96,19 @@ def test_entity_json_export_round_trips(spark):
     back = exported.select(F.from_json("json", creatures.schema).alias("r")).select("r.*")
     assert back.exceptAll(creatures).count() == 0 and creatures.exceptAll(back).count() == 0
     assert all('"height":null' in r.json for r in exported.where("json LIKE '%height%' AND NOT json RLIKE '\"height\":[0-9]'").collect())
+
+
+def test_approx_view_fences_rank_bound_on_stored_videos(spark):
+    from tests.conftest import data_root
+    from vidlens.plans import reports as report_queries
+    for folder in ("sf0.01", "odd"):
+        d = os.path.join(data_root(), folder)
+        got = report_queries.approx_view_fences(spark, d).first()
+        views = [r.v or 0 for r in spark.read.parquet(os.path.join(d, "stored_videos.parquet"))
+                 .selectExpr("view_count AS v").collect()]
+        n = len(views)
+        assert got.rows == n
+        for p, q in ((0.25, got.q1), (0.75, got.q3)):
+            assert sum(v < q for v in views) <= (p + 0.01) * n
+            assert sum(v <= q for v in views) >= (p - 0.01) * n
+        assert abs(got.lower - (got.q1 - 1.5 * (got.q3 - got.q1))) < 1e-9
