@@ -86,6 +86,9 @@ def test_refresh_rejects_null_channel_and_writes_nothing(spark, scratch):
     with pytest.raises(quality.ConstraintError):
         load.refresh(spark, _raw_videos(spark, bad), _raw_log(spark, LOG_ROWS), videos, snaps)
     assert videos.versions() == [] and snaps.parts() == []
+    for root in ("wh/videos/_staging", "wh/snapshots/_staging"):
+        staged = os.path.join(scratch, root)
+        assert not os.path.exists(staged) or os.listdir(staged) == []
 
 
 def _land(spark, df, folder, name):

@@ -98,12 +98,19 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
     if not snapshots.has_part(batch_id):
         staged_snapshots = snapshots.stage(merge.new_snapshots(history, clean_log), batch_id)
 
-    new_videos = videos.read_staged(staged_videos)
-    quality.check_constraints(video_checks(new_videos), "videos")
-    all_snapshots = history
-    if staged_snapshots:
-        all_snapshots = history.unionByName(snapshots.read_staged(staged_snapshots))
-    quality.check_constraints(snapshot_checks(all_snapshots), "snapshots")
+    try:
+        new_videos = videos.read_staged(staged_videos)
+        quality.check_constraints(video_checks(new_videos), "videos")
+        all_snapshots = history
+        if staged_snapshots:
+            all_snapshots = history.unionByName(snapshots.read_staged(staged_snapshots))
+        quality.check_constraints(snapshot_checks(all_snapshots), "snapshots")
+    except quality.ConstraintError:
+        # Nothing is published; the staged folders this run wrote are dropped.
+        videos.discard(staged_videos)
+        if staged_snapshots:
+            snapshots.discard(staged_snapshots)
+        raise
 
     videos.publish(staged_videos, version)
     if staged_snapshots:

@@ -54,6 +54,10 @@ class _FS:
     def exists(self, *parts: str) -> bool:
         return self.fs.exists(self.path(*parts))
 
+    def delete_staged(self, staging: str) -> None:
+        """Remove one staged folder this run wrote and will not publish."""
+        self.fs.delete(self.path("_staging", staging), True)
+
     def move_into_place(self, staging: str, final: str) -> None:
         self.fs.mkdirs(self.root)
         if not self.fs.rename(self.path("_staging", staging), self.path(final)):
@@ -107,6 +111,10 @@ class VersionedTable:
     def publish(self, name: str, version: int) -> None:
         self._fs.move_into_place(name, f"v={version:09d}")
 
+    def discard(self, name: str) -> None:
+        """Drop a version staged in this run that failed its checks."""
+        self._fs.delete_staged(name)
+
 
 class AppendOnlyTable:
     """A table that only grows by committed parts, one per applied batch."""
@@ -141,3 +149,7 @@ class AppendOnlyTable:
 
     def publish(self, name: str, part_id: str) -> None:
         self._fs.move_into_place(name, f"part={part_id}")
+
+    def discard(self, name: str) -> None:
+        """Drop a part staged in this run that failed its checks."""
+        self._fs.delete_staged(name)
