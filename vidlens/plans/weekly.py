@@ -49,13 +49,15 @@ def weekly_run(spark: SparkSession, fetch: Callable[[], DataFrame], landing_root
     if strict:
         _stage("fetch", lambda: require_channels(responses))
     raw_path, log_path = f"{landing_root}/raw_videos", f"{landing_root}/channel_log"
-    _stage("land", lambda: extract.land_extract(responses, raw_path, log_path,
-                                                f"{landing_root}/rejected"))
+    landed = _stage("land", lambda: extract.land_extract(responses, raw_path, log_path,
+                                                         f"{landing_root}/rejected"))
     raw = read_csv(spark, raw_path, RAW_VIDEOS)
     log = read_csv(spark, log_path, RAW_CHANNEL_LOG)
     videos = VersionedTable(spark, f"{warehouse_root}/videos", seed=seed_videos)
     snaps = AppendOnlyTable(spark, f"{warehouse_root}/snapshots", seed=seed_snapshots)
-    return _stage("load", lambda: load.refresh(spark, raw, log, videos, snaps))
+    result = _stage("load", lambda: load.refresh(spark, raw, log, videos, snaps))
+    result.reports["rejected_responses"] = landed["rejected"]
+    return result
 
 
 def weekly_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
