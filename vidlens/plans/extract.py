@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlens.session import materialize, read_table, use_utc
+from vidlens.session import materialize, use_utc
 from vidlens.sources import responses as r
-from vidlens.sources.files import write_csv
+from vidlens.schemas import RESPONSES
+from vidlens.sources.files import read_landed, write_csv
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses, read with the explicit responses schema."""
     use_utc(spark)
-    return read_table(spark, data_dir, "api_responses")
+    return read_landed(spark, f"{data_dir.rstrip('/')}/api_responses.parquet", RESPONSES)
 
 
 def split_responses(spark: SparkSession, data_dir: str) -> DataFrame:
