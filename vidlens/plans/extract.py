@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlens.plans.transform import DURATION_SECONDS_EXPR
+from vidlens.schemas import RESPONSES
 from vidlens.session import materialize, use_utc
 from vidlens.sources import responses as r
-from vidlens.schemas import RESPONSES
 from vidlens.sources.files import read_landed, write_csv
 
 
@@ -192,8 +193,6 @@ SELECT r.extracted_at, c.channel_title, c.subscriber_count, c.video_count, c.vie
 FROM c JOIN runs r ON CAST(c.extracted_at AS DATE) = r.d
 """
 
-from vidlens.plans.transform import DURATION_SECONDS_EXPR  # reused duration rule
-
 _FIELDS = ("channel_title NULLS FIRST, published_at NULLS FIRST, title NULLS FIRST, view_count NULLS FIRST, "
            "like_count NULLS FIRST, comment_count NULLS FIRST, duration NULLS FIRST")
 
