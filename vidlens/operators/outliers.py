@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlens.operators.quantiles import iqr_fences
+from vidlens.session import materialize
 
 # Labels for values above the upper fence, inside the fences and below the lower fence.
 VIRAL, NORMAL, LOW = "viral", "normal", "bajo"
@@ -20,13 +21,20 @@ def label(value, lower, upper):
              .otherwise(F.lit(NORMAL)))
 
 
+# Most fence rows (one per group) that are broadcast; a larger fence table is joined by shuffle.
+MAX_BROADCAST_FENCES = 1_000_000
+
+
 def classify_outliers(df: DataFrame, fences: DataFrame, by: Sequence[str] = (),
                       column: str = "view_count", out: str = "performance_class") -> DataFrame:
     """Add ``out``: viral above the upper fence, bajo below the lower, else normal.
 
     With no grouping the fences are one row and are attached as a scalar
-    subquery; per group they join on the group columns, a table as small as
-    the number of groups, which adaptive execution broadcasts once measured.
+    subquery. Per group, the fences (one row per group) are written once and
+    counted: up to :data:`MAX_BROADCAST_FENCES` rows they are broadcast, so
+    the labelled rows are never shuffled by group and a hot group costs
+    nothing extra. Beyond that the join shuffles, and adaptive execution
+    splits a hot group's partition.
     """
     value = F.coalesce(F.col(column), F.lit(0))
     if not by:
@@ -35,7 +43,10 @@ def classify_outliers(df: DataFrame, fences: DataFrame, by: Sequence[str] = (),
         with_bounds = df.withColumn("_fences", bounds)
         return (with_bounds.withColumn(out, label(value, F.col("_fences.lower"), F.col("_fences.upper")))
                            .drop("_fences"))
-    f = fences.select(*[F.col(c).alias(f"_f_{c}") for c in by], "lower", "upper")
+    f = materialize(fences.select(*[F.col(c).alias(f"_f_{c}") for c in by], "lower", "upper"),
+                    "group-fences")
+    if f.count() <= MAX_BROADCAST_FENCES:
+        f = F.broadcast(f)
     cond = [df[c].eqNullSafe(f[f"_f_{c}"]) for c in by]
     joined = df.join(f, on=cond, how="left")
     return (joined.withColumn(out, label(value, F.col("lower"), F.col("upper")))
