@@ -23,11 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlens.session import materialize
-
 MANTISSA_BUCKETS = 256
-# Most target rows (two per wanted rank per group) that are broadcast in the second pass.
-MAX_BROADCAST_TARGETS = 1_000_000
 _V = "_q_value"
 
 
@@ -114,11 +110,8 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     # sub-buckets (the next SUB_BUCKET_BITS mantissa bits) to find the sub-bucket holding
     # each rank, and only that sub-bucket's distinct values are ordered, so no window
     # holds more than a sliver of one bucket whatever the distribution.
-    # The targets hold at most two rows per wanted rank per group: written once, counted,
-    # and broadcast below a bound, so the rows of a hot group are never shuffled to find them.
-    targets = materialize(targets, "quantile-targets")
-    if targets.count() <= MAX_BROADCAST_TARGETS:
-        targets = F.broadcast(targets)
+    # The targets hold at most two rows per wanted rank per group; adaptive execution
+    # measures them and broadcasts them, so the rows of a hot group stay where they are.
     in_targets = keyed.join(targets, on=[*by, *_BUCKET])
     target = [*by, *_BUCKET, "_q_n", "_q_k", "_q_side", "_q_r"]
     counts = in_targets.groupBy(*target, _V).agg(F.count(F.lit(1)).alias("_q_vc"))

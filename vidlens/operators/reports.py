@@ -40,25 +40,21 @@ def with_publish_date(videos: DataFrame) -> DataFrame:
     return videos.withColumn("publish_date", F.to_date("published_at"))
 
 
-# Most calendar days broadcast to the fact rows (about 2,700 years).
-MAX_BROADCAST_DAYS = 1_000_000
-
-
 def star_join(videos: DataFrame, calendar: DataFrame | None = None,
               key: str = "channel_title") -> DataFrame:
     """Relate each video to the calendar by UTC publication date; every video stays once.
 
     The channel dimension is keyed by the title each video already carries,
     so relating to it needs no join. The calendar has one row per day of the
-    publication span; it is counted and broadcast below a bound.
+    publication span. Counting it up front would cost a scan of every
+    publication time, so the join is left to adaptive execution, which
+    broadcasts the calendar once its size is measured.
     """
     calendar = calendar if calendar is not None else calendar_dimension(videos)
     facts = with_publish_date(videos.select("video_id", key, "published_at", "view_count"))
     cal = calendar.select(F.col("date").alias("publish_date"), "year", "month_name", "weekday_name")
-    # One row per day of the span: counted, and broadcast below a bound so a busy
-    # publication date never gathers its videos in one shuffle partition.
-    if cal.count() <= MAX_BROADCAST_DAYS:
-        cal = F.broadcast(cal)
+    # One row per day of the span; adaptive execution measures it and broadcasts it, so
+    # a busy publication date never gathers its videos in one shuffle partition.
     out = facts.join(cal, on="publish_date", how="left")
     return out.select("video_id", key, "published_at", "publish_date", "year", "month_name",
                       "weekday_name", "view_count")
