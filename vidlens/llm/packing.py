@@ -15,6 +15,7 @@ import json
 import os
 import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ GROUP_PIECES = 100_000
 PIECES = "row_no long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+@lru_cache(maxsize=1)  # Spark's Python workers serve many tasks and keep what they have looked up
 def word_encoder(tokenizer_json: str) -> Memo:
     """Token ids, as little-endian 32-bit numbers, of the text between two spaces.
 
@@ -54,7 +56,7 @@ def word_encoder(tokenizer_json: str) -> Memo:
         clean = chunk.lower() if chunk.isascii() else normal.normalize_str(chunk)
         return b"".join([by_part[part] for part in parts(clean)])
 
-    return Memo(encode)
+    return Memo(encode, 700_000)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, sequence: int = SEQUENCE) -> DataFrame:
