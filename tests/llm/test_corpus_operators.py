@@ -88,7 +88,7 @@ def test_unseen_misspellings_are_toxic(spark):
         texts.append(" ".join(text))
         toxic.append(int(i % 3 == 0))
     model = toxicity.train(texts[:450], toxic[:450])
-    score = model.scorer()
+    score = model.score
     held = np.array([score(t) for t in texts[450:]])
     assert ((held >= 0.7) == np.array(toxic[450:], bool)).mean() > 0.95
     assert score(" ".join([*words(rng, 50, 400), "Gromblatt,", "snorfigg"])) > 0.7 > score(" ".join(words(rng, 50, 400)))

@@ -8,7 +8,9 @@ cuts with equal scores the one whose last piece starts earlier wins, as in the t
 
 from __future__ import annotations
 
+import os
 import re
+from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
@@ -71,6 +73,11 @@ class UnigramCounter:
         return sum(map(self.by_chunk.__getitem__, self.chunks(SPACE + text.replace(" ", SPACE))))
 
 
+@lru_cache(maxsize=1)  # Spark's Python workers serve many tasks and keep what they have solved
+def shared_counter(pieces: tuple[tuple[str, float], ...], byte_fallback: bool) -> UnigramCounter:
+    return UnigramCounter(list(pieces), byte_fallback)
+
+
 def read_pieces(model_file: str) -> list[tuple[str, float]]:
     """The matchable pieces and scores of a sentencepiece model file."""
     from sentencepiece import SentencePieceProcessor
@@ -86,10 +93,10 @@ def token_counts(docs: DataFrame, pieces: list[tuple[str, float]], byte_fallback
     Null and empty texts have 0 tokens. Repeated rows and null ids are counted as they are; other
     columns are ignored. The vocabulary travels to each task once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
 
     def make():
-        counter = UnigramCounter(shared.value, byte_fallback)
+        counter = shared_counter(shared.value, byte_fallback)
         return lambda batch: pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": batch["text"].map(counter.count, na_action=None)})
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -98,7 +105,5 @@ def token_counts(docs: DataFrame, pieces: list[tuple[str, float]], byte_fallback
 
 def document_token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """How many tokens each document has, for budgeting a training run."""
-    import os
-
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts(read_table(spark, data_dir, "documents"), read_pieces(model_file))

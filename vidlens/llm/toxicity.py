@@ -12,8 +12,9 @@ scoring needs one lookup per word.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -52,7 +53,8 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def scorer(self):
+    @cached_property  # a broadcast model keeps its known words from one task of a worker to the next
+    def score(self) -> Callable[[str | None], float]:
         by_word = Memo(lambda word: float(self.weights[subwords(word)].mean()))
 
         def score(text: str | None) -> float:
@@ -142,7 +144,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        of = shared.value.scorer()
+        of = shared.value.score
         for texts in batches:
             yield pd.Series([of(t) for t in texts], dtype="float64")
 
