@@ -53,6 +53,9 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def __getstate__(self) -> dict:
+        return {"weights": self.weights, "bias": self.bias}
+
     @cached_property  # a broadcast model keeps its known words from one task of a worker to the next
     def score(self) -> Callable[[str | None], float]:
         by_word = Memo(lambda word: float(self.weights[subwords(word)].mean()))
