@@ -12,7 +12,7 @@ be later than every register's first, which leaves little more than one arrival
 *Candidates.* Texts whose signatures agree in a whole band share a bucket. A bucket can hold a third
 of all documents, so its members are not paired with each other: they are compared with one leader.
 Members outside the leader's class then lead in turn, against members of other classes only, a few
-at first and sixteen times as many each round, until no bucket has two classes that were not
+at first and eight times as many each round, until no bucket has two classes that were not
 compared. No link between bucket members is lost, and large groups of copies cost one comparison each.
 """
 
@@ -118,7 +118,7 @@ def content_links(signed: DataFrame) -> DataFrame:
     """Links between different contents that connect every near-duplicate class."""
     contents = signed.groupBy("content").agg(F.any_value("bands").alias("bands"))
     buckets = contents.select("content", F.explode("bands").alias("bucket"))
-    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min_by("content", F.xxhash64("content", "bucket")).alias("leader"))
+    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min_by("content", F.xxhash64("content")).alias("leader"))
               .where("members > 1"))
     members = materialize(buckets.join(shared, "bucket"), "bucket-members")
     near = members.select("content").distinct()
@@ -126,9 +126,10 @@ def content_links(signed: DataFrame) -> DataFrame:
                         .groupBy("content").agg(F.any_value("text").alias("text")), "candidate-texts")
     pairs = members.where("content <> leader").select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b"))
     links = materialize(verified(pairs.distinct(), texts), "links")
-    # A member's turn to lead comes in the first round whose reach is above its place from 0 to 1.
-    place = (F.xxhash64("bucket", "content").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)) * F.col("members")
-    done, reach = 0, 16
+    # A member leads in the first round whose reach is above its place. Places depend on the content
+    # alone, so a large group that shares many buckets has the same few leaders in all of them.
+    place = (F.xxhash64(F.lit(1), "content").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)) * F.col("members")
+    done, reach = 0, 4
     while True:
         roots = connected_components(links)
         named = (members.join(roots.withColumnRenamed("node", "content"), "content", "left")
@@ -143,7 +144,7 @@ def content_links(signed: DataFrame) -> DataFrame:
         pairs = (named.where("content <> leader").join(turn, "bucket").where("root <> lead_root")
                  .select(F.least("content", "lead").alias("a"), F.greatest("content", "lead").alias("b")).distinct())
         links = materialize(links.union(verified(pairs, texts)), "links")
-        done, reach = reach, reach * 16
+        done, reach = reach, reach * 8
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
