@@ -107,7 +107,7 @@ def train(runs: DataFrame, counts: np.ndarray) -> RecurrentModel:
                 parts = np.array_split(own.flat(), 16)
                 yield pd.DataFrame({"part": range(16), "values": [p.astype("<f4").tobytes() for p in parts]})
 
-        mine = runs.where(F.col("round") == number).select("run").repartition(tasks, F.xxhash64("run", F.lit(1)))
+        mine = runs.where(F.col("round") == number).select("run").coalesce(tasks)
         trained = materialize(mine.mapInPandas(run, "part int, values binary"), "trained")
         if not trained.isEmpty():
             model.set_flat(average_weights(trained))
