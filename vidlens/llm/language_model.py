@@ -24,8 +24,8 @@ from vidlens.session import materialize, read_table
 
 END = b""  # the token after the last word; no word is empty
 VOCABULARY = 4095  # words that the network knows, besides the entry for all others
-LOOKUP = 300_000  # words whose counts travel to the tasks; the counts of others are joined
-RUN, EVERY = 64, 1024  # words in a training run, and from the start of one to the next
+LOOKUP = 200_000  # words whose counts travel to the tasks; the counts of others are joined
+RUN, EVERY = 64, 2048  # words in a training run, and from the start of one to the next
 ROUNDS, TASK_RUNS = 3, 20_000
 SMOOTHING = 0.1
 

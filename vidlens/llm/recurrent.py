@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-STATE = 24
+STATE = 16
 PADDING = -1
 
 
