@@ -120,6 +120,18 @@ def test_streams_equal_batch_across_restarts(spark, scratch):
     assert sorted(state.read().collect()) == sorted(batch_videos.collect())
 
 
+def test_video_stream_continues_under_a_new_checkpoint(spark, scratch):
+    state = ingest.VideoState(spark, os.path.join(scratch, "state"))
+    for i, name in enumerate(("f1", "f2")):
+        landing = os.path.join(scratch, f"landing{i}")
+        os.makedirs(landing)
+        _land(spark, _raw_videos(spark, [r for r in VIDEO_ROWS if r[-1] == name]), landing, "batch")
+        for checkpoint in (f"c{i}", f"again{i}"):  # the second run replays the same files
+            ingest.ingest_videos_stream(spark, landing + "/*", state, os.path.join(scratch, checkpoint)).awaitTermination()
+    whole = merge.upsert_videos(spark.createDataFrame([], VIDEOS), cleaning.clean_videos(_raw_videos(spark, VIDEO_ROWS)).rows)
+    assert sorted(state.read().collect()) == sorted(whole.collect())
+
+
 def test_unparseable_publication_time_is_quarantined(spark):
     cleaned = cleaning.clean_videos(_raw_videos(spark, VIDEO_ROWS))
     assert [(r.video_id, r.reason) for r in cleaned.quarantined.collect()] == [("v3", "unparseable published_at")]

@@ -65,3 +65,11 @@ def test_relative_change_and_periods(spark):
     assert weeks == [dt.date(2024, 1, 1), dt.date(2024, 1, 8)]
     months = [r.m for r in d.select(period_start(F.col("t"), "month").alias("m")).collect()]
     assert months == [dt.date(2024, 1, 1)] * 2
+
+
+def test_text_parsers_reject_what_only_looks_valid(spark):
+    from vidlens import functions as fn
+    frame = spark.createDataFrame([("PT299.99999999999999S", "2024-01-06 10:30:60", "2024-01-06T10:30:00Z\n"),
+                                   ("PT5M\n", "2024-01-06 10:30:00\n", "2024-01-06T10:30:60Z")], "d string, w string, i string")
+    got = frame.select(fn.duration_seconds("d"), fn.parse_wall_clock("w"), fn.parse_instant("i")).collect()
+    assert [tuple(x) for x in got] == [(299, None, None), (None, None, None)]

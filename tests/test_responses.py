@@ -89,3 +89,27 @@ def test_strict_mode_raises_on_a_failed_channel(spark):
     bad = spark.createDataFrame([_resp("channels", "UC1", 1, ok), _resp("channels", "UC2", 1, None, 403)], RESPONSES)
     with pytest.raises(r.ChannelFailure):
         r.require_channels(bad)
+
+
+def test_listing_fetched_twice_in_a_day(spark):
+    later = T + dt.timedelta(hours=2)
+    rows = [_resp("playlistItems", "UU1", page, _playlist(ids), at=at)
+            for at in (T, later) for page, ids in ((1, ["a", "b"]), (2, ["c"]))]
+    got = r.playlist_entries(spark.createDataFrame(rows, RESPONSES)).orderBy("entry_no").collect()
+    assert [(e.entry_no, e.page_no, e.video_id) for e in got] == [
+        (1, 1, "a"), (2, 1, "b"), (3, 1, "a"), (4, 1, "b"), (5, 2, "c"), (6, 2, "c")]
+
+
+def test_json_objects_with_white_space_and_repeated_keys(spark):
+    bodies = ["\n\t" + json.dumps({"items": [1]}), '{"a": 1, "a": 2, "items": [1]}', "[1]", '"{"', "{"]
+    rows = [_resp("videos", str(i), 1, body) for i, body in enumerate(bodies)]
+    got = r.mark_responses(spark.createDataFrame(rows, RESPONSES)).orderBy("seed").collect()
+    assert [x.reason for x in got] == [None, None, "bad_json", "bad_json", "bad_json"]
+
+
+def test_parsers_do_not_shuffle_bodies(spark):
+    frame = spark.createDataFrame([_resp("videos", "x", 1, "{}")], RESPONSES)
+    for parsed in (r.video_records(frame), r.playlist_entries(frame), r.parse_channel_responses(frame).rows):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        shuffled = [line for line in plan.splitlines() if "Aggregate" in line]
+        assert shuffled and not any("body#" in line for line in shuffled)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Validity of the whole text; the amounts are then read unit by unit.
 DURATION_PATTERN = (r"^P(?=\d|T\d)(?:\d+W)?(?:\d+D)?"
-                    r"(?:T(?=\d)(?:\d+H)?(?:\d+M)?(?:\d+(?:\.\d+)?S)?)?$")
+                    r"(?:T(?=\d)(?:\d+H)?(?:\d+M)?(?:\d+(?:\.\d+)?S)?)?\z")
 UNIT_AMOUNT = r"\d+(?:\.\d+)?[WDHMS]"
 # Seconds per unit letter; in a valid text M can only mean minutes.
 UNIT_SECONDS = {"W": 604800, "D": 86400, "H": 3600, "M": 60, "S": 1}
@@ -23,7 +23,7 @@ def _seconds_of(amount: Column) -> Column:
     """Whole seconds of one ``<number><unit>`` piece such as ``5M`` or ``30.5S``."""
     unit = F.substring(amount, -1, 1)
     number = F.translate(amount, "WDHMS", "")
-    whole = F.coalesce(number.try_cast("bigint"), F.floor(number.try_cast("decimal(38,9)")).try_cast("bigint"))
+    whole = F.substring_index(number, ".", 1).try_cast("bigint")  # the fraction is cut off, never rounded
     weight = F.lit(0).cast("bigint")
     for letter, secs in UNIT_SECONDS.items():
         weight = F.when(unit == letter, F.lit(secs).cast("bigint")).otherwise(weight)

@@ -87,6 +87,9 @@ def land_extract(responses: DataFrame, raw_batch_path: str, channel_log_path: st
     write_csv(snapshots, channel_log_path, mode="append")
     rejected = r.mark_responses(responses).where(~F.col("usable")).select(
         "endpoint", "seed", "page_no", "fetched_at", "status", "attempts", "reason")
+    # Channels without usable counters are left out of the log too, so they are reported here.
+    uncounted = r.parse_channel_responses(responses).rejected.where("reason = 'bad_counters'")
+    rejected = rejected.unionByName(uncounted.withColumn("endpoint", F.lit("channels")), allowMissingColumns=True)
     if rejected_path:
         write_csv(rejected, rejected_path, mode="append")
     return {"batch": batch, "snapshots": snapshots, "rejected": rejected}

@@ -12,13 +12,13 @@ from vidlens.functions import (
 from vidlens.operators import cleaning
 from vidlens.operators.quantiles import iqr_fences
 from vidlens.schemas import CLEAN_CHANNEL_LOG, CLEAN_VIDEOS, RAW_CHANNEL_LOG, RAW_VIDEOS
-from vidlens.session import new_run_folder, read_table, spread, use_utc
+from vidlens.session import new_run_folder, read_table, use_utc
 from vidlens.sources.files import read_csv, read_landed, write_csv
 
 
 def raw_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed weekly extracts, read with the all-text raw schema."""
-    return spread(cleaning.as_raw_videos(read_table(spark, data_dir, "video_extracts")))
+    return cleaning.as_raw_videos(read_table(spark, data_dir, "video_extracts"))
 
 
 def clean_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def run_transform(spark: SparkSession, videos_path: str, channel_log_path: str,
     reason. Returns the written tables read back.
     """
     use_utc(spark)
-    raw = spread(read_landed(spark, videos_path, RAW_VIDEOS, fmt))
+    raw = read_landed(spark, videos_path, RAW_VIDEOS, fmt)
     log = read_landed(spark, channel_log_path, RAW_CHANNEL_LOG, fmt)
     videos = cleaning.clean_videos(raw)
     channels = cleaning.clean_channel_log(log)

@@ -92,24 +92,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a table that arrives in fewer splits than the cluster can run at once.
-
-    A large input is already split across many files and row groups and is
-    returned unchanged, so this costs nothing at scale. A small table landed
-    as one file would otherwise be parsed by a single task; one cheap
-    exchange spreads it, and a plan that reads it several times reuses that
-    exchange instead of rescanning.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if current < target else df
-
-
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 

@@ -139,8 +139,6 @@ def _walk(seed: str, fixed: dict, transport: Transport, endpoint: str, paging: P
             cont = doc.get(paging.next_key)
             if not cont:
                 return
-        elif len(items) < page_size:
-            return
         page_no += 1
 
 

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vidlens.functions import counter_from_text, duration_seconds_or_zero
 from vidlens.schemas import CHANNEL_PAYLOAD, PLAYLIST_PAYLOAD, RESPONSE_COLUMNS, VIDEO_PAYLOAD
@@ -38,14 +39,22 @@ def _variant() -> Column:
     return F.try_parse_json(F.col("body"))
 
 
+def _is_object(v: Column) -> Column:
+    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+
+
+def _accept_repeated_keys(responses: DataFrame) -> None:
+    """Let JSON objects that name a key twice parse; the last value counts."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def rejection_reason() -> Column:
     """First failing check: ``http_error``, ``bad_json`` or ``no_items``; null when usable."""
     v = _variant()
-    is_object = v.isNotNull() & F.ltrim(F.col("body")).startswith("{")
     items = F.try_variant_get(v, "$.items", "array<variant>")
     return (F.when((F.col("status") != 200) | F.col("status").isNull() | F.col("body").isNull(),
                    F.lit("http_error"))
-             .when(~is_object, F.lit("bad_json"))
+             .when(~_is_object(v), F.lit("bad_json"))
              .when(items.isNull() | (F.size(items) == 0), F.lit("no_items")))
 
 
@@ -57,27 +66,28 @@ def mark_responses(responses: DataFrame) -> DataFrame:
     """
     if "reason" in responses.columns and "usable" in responses.columns:
         return responses
+    _accept_repeated_keys(responses)
     marked = responses.withColumn("reason", rejection_reason())
     return marked.withColumn("usable", F.col("reason").isNull())
 
 
-def _distinct_responses(responses: DataFrame) -> DataFrame:
-    """Identical repeated responses count once; marks, if present, are kept."""
-    if "reason" in responses.columns:
-        return responses.dropDuplicates(RESPONSE_COLUMNS)
-    return responses.select(*RESPONSE_COLUMNS).dropDuplicates()
-
-
 def split_responses(responses: DataFrame) -> Parsed:
     """Usable responses and rejected ones (the side output), each with its reason."""
     marked = mark_responses(responses)
     return Parsed(marked.where("usable"), marked.where(~F.col("usable")))
 
 
-def _usable(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Usable responses of one endpoint; identical repeated responses count once."""
-    one = _distinct_responses(responses.where(F.col("endpoint") == endpoint))
-    return mark_responses(one).where("usable")
+def _parsed(responses: DataFrame, endpoint: str, payload: StructType) -> DataFrame:
+    """Marked responses of one endpoint with their ``_items``; identical repeated ones count once.
+
+    Bodies are parsed where they are read. Repeats are told by the request and a hash of the body,
+    so only the parsed fields are shuffled. ``_body_hash`` also tells apart two fetches of one page.
+    """
+    marked = mark_responses(responses.where(F.col("endpoint") == endpoint))
+    request = [c for c in RESPONSE_COLUMNS if c != "body"]
+    items = F.when(F.col("usable"), F.from_json("body", payload)["items"])
+    rows = marked.select(*request, "reason", "usable", F.xxhash64("body").alias("_body_hash"), items.alias("_items"))
+    return rows.dropDuplicates([*request, "_body_hash"])
 
 
 def _integer(text: Column) -> Column:
@@ -90,9 +100,8 @@ def parse_channel_responses(responses: DataFrame) -> Parsed:
     One row per distinct ``(seed, fetched_at)``. Responses that are unusable
     or lack a counter are returned as rejected with the reason.
     """
-    chans = _distinct_responses(responses.where(F.col("endpoint") == "channels"))
-    marked = mark_responses(chans)
-    item = F.get(F.from_json("body", CHANNEL_PAYLOAD)["items"], 0)
+    marked = _parsed(responses, "channels", CHANNEL_PAYLOAD)
+    item = F.get("_items", 0)
     parsed = marked.select(
         "seed", "fetched_at", "reason",
         item["snippet"]["title"].alias("channel_title"),
@@ -115,27 +124,27 @@ def parse_channel_responses(responses: DataFrame) -> Parsed:
 
 def _listing_pages(responses: DataFrame) -> DataFrame:
     """Usable playlist pages with their listing and item array."""
-    pages = _usable(responses, "playlistItems")
+    pages = _parsed(responses, "playlistItems", PLAYLIST_PAYLOAD).where("usable")
     return pages.select(F.col("seed").alias("playlist_id"), F.to_date("fetched_at").alias("listing_date"),
-                        "page_no", F.from_json("body", PLAYLIST_PAYLOAD)["items"].alias("_items"))
+                        "page_no", F.struct("fetched_at", "_body_hash").alias("_fetch"), "_items")
 
 
 def _number_entries(pages: DataFrame) -> DataFrame:
     """One row per entry, numbered across the listing's pages in (page, position) order.
 
     Each entry's number is the count of entries on earlier pages plus its
-    position. The running count is a window over the pages of a listing (one
+    position. A page that was fetched twice on one date counts twice, the earlier fetch first.
+    The running count is a window over the pages of a listing (one
     row per page), and the entries only join their page's offset, so no
     task ever holds a whole listing's entries, however long the listing.
     """
-    sizes = pages.select("playlist_id", "listing_date", "page_no", F.size("_items").alias("_n"))
-    w = (Window.partitionBy("playlist_id", "listing_date").orderBy("page_no")
+    page = ["playlist_id", "listing_date", "page_no", "_fetch"]
+    sizes = pages.select(*page, F.size("_items").alias("_n"))
+    w = (Window.partitionBy("playlist_id", "listing_date").orderBy("page_no", "_fetch")
          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("playlist_id", "listing_date", "page_no",
-                           F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    entries = pages.select("playlist_id", "listing_date", "page_no",
-                           F.posexplode("_items").alias("pos", "item"))
-    numbered = entries.join(offsets, on=["playlist_id", "listing_date", "page_no"])
+    offsets = sizes.select(*page, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    entries = pages.select(*page, F.posexplode("_items").alias("pos", "item"))
+    numbered = entries.join(offsets, on=page)
     return numbered.select("playlist_id", "listing_date", "page_no", F.col("pos").cast("int"),
                            (F.col("_offset") + F.col("pos") + 1).cast("int").alias("entry_no"),
                            F.col("item.snippet.resourceId.videoId").alias("video_id"))
@@ -155,7 +164,7 @@ def latest_uploads(responses: DataFrame, n: int = MAX_LISTING_ITEMS) -> DataFram
     Listing order is the source's (newest first); nothing is re-sorted. With
     numbering by page offsets, the cap is a plain filter.
     """
-    pages = mark_responses(_distinct_responses(responses.where(F.col("endpoint") == "playlistItems")))
+    pages = mark_responses(responses.where(F.col("endpoint") == "playlistItems"))
     stops = (pages.where(~F.col("usable"))
                   .groupBy(F.col("seed").alias("playlist_id"),
                            F.to_date("fetched_at").alias("listing_date"))
@@ -183,8 +192,8 @@ def video_records(responses: DataFrame) -> DataFrame:
     Absent leaves are null, except counters, which default to 0; quoted and
     unquoted numbers both parse.
     """
-    pages = _usable(responses, "videos")
-    items = pages.select("fetched_at", F.explode(F.from_json("body", VIDEO_PAYLOAD)["items"]).alias("i"))
+    pages = _parsed(responses, "videos", VIDEO_PAYLOAD).where("usable")
+    items = pages.select("fetched_at", F.explode("_items").alias("i"))
     return items.select(
         F.col("fetched_at").alias("extracted_at"),
         F.col("i.snippet.channelTitle").alias("channel_title"),
@@ -251,8 +260,9 @@ def _value_type(v: Column) -> Column:
 
 def json_key_profile(responses: DataFrame) -> DataFrame:
     """Bodies per (endpoint, top-level key, value type), over bodies that are JSON objects."""
+    _accept_repeated_keys(responses)
     v = _variant()
-    objects = responses.where(v.isNotNull() & F.ltrim(F.col("body")).startswith("{"))
+    objects = responses.where(_is_object(v))
     entries = objects.select("endpoint", F.explode(F.try_variant_get(v, "$", "map<string,variant>"))
                              .alias("key", "value"))
     return (entries.groupBy("endpoint", "key", _value_type(F.col("value")).alias("value_type"))

@@ -3,7 +3,7 @@
 Both jobs read a landing folder as a file stream with an explicit schema,
 record progress in a checkpoint folder, and apply every micro-batch through
 ``foreachBatch`` idempotently: a micro-batch that Spark replays after a
-failure finds its output already committed and does nothing. There is no
+failure changes nothing. There is no
 watermark: a late row of any age is accepted, and the target table itself
 is the state.
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vidlens.operators import cleaning, merge
-from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEO_COLUMNS
+from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEO_COLUMNS, VIDEOS
 from vidlens.session import use_utc
 from vidlens.sources.files import CSV_OPTIONS, READ_ONLY
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
@@ -83,7 +83,7 @@ class VideoState:
     def read_state(self, version: int | None = None) -> DataFrame:
         if self.table.latest() is None and version is None:
             if self.seed is None:
-                raise FileNotFoundError("video state has neither versions nor a seed")
+                return merge.as_video_state(self.spark.createDataFrame([], VIDEOS))
             return merge.as_video_state(self.spark.read.parquet(self.seed).select(*VIDEO_COLUMNS))
         return self.table.read(version)
 
@@ -99,22 +99,19 @@ def ingest_videos_stream(spark: SparkSession, landing: str, state: VideoState, c
 
     Every landed file is one batch for cleaning, so outlier fences are
     computed per file and never depend on how files group into micro-batches.
-    Micro-batch ``b`` reads the state as of version ``b`` and writes version
-    ``b + 1``; a replayed micro-batch finds ``b + 1`` committed and skips. The
-    merge is order-independent, so a late file with older extraction times
-    never rolls metrics back past a newer row.
+    Every micro-batch adds a version to the table, whatever its number, so a
+    stream with a new checkpoint folder continues an existing table. The merge
+    is idempotent and independent of order: a replayed micro-batch changes
+    nothing, and a late file never rolls metrics back past a newer row.
     """
     use_utc(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in state.table.versions():
-            return
         cleaned = cleaning.clean_videos(batch)
         _write_quarantine(cleaned.quarantined, quarantine, batch_id)
-        previous = [v for v in state.table.versions() if v < version]
-        current = state.read_state(previous[-1] if previous else None)
-        merged = merge.merge_video_state(current, cleaned.rows)
+        latest = state.table.latest()
+        version = 0 if latest is None else latest + 1
+        merged = merge.merge_video_state(state.read_state(latest), cleaned.rows)
         state.table.publish(state.table.stage(merged, version, sort_within=["channel_title", "published_at"]),
                             version)
 
