@@ -48,7 +48,13 @@ def word_encoder(tokenizer_json: str) -> Memo:
     parts = regex.compile(pattern).findall
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     as_bytes = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
-    by_part = Memo(lambda part: as_bytes([token.id for piece, _ in split.pre_tokenize_str(part) for token in model.tokenize(piece)]))
+
+    def encode_part(part: str) -> bytes:
+        # Printable ASCII stands for itself in a byte-level vocabulary.
+        pieces = [part] if part.isascii() and part.isprintable() else [piece for piece, _ in split.pre_tokenize_str(part)]
+        return as_bytes([token.id for piece in pieces for token in model.tokenize(piece)])
+
+    by_part = Memo(encode_part)
 
     def encode(chunk: str) -> bytes:
         if "<" in chunk and any(token in chunk for token in special):
