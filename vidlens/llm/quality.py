@@ -20,7 +20,7 @@ LEAST_WORDS, MOST_REPEATED = 20, 30  # words; percent
 KEPT_SHARE = 0.75  # of a group, from which its norm is estimated
 CONSISTENCY = 1.49  # makes the covariance of the closest 75 % right for normal data in 4 dimensions
 STEPS = 3
-DISTANCE = 60.0  # squared; normal data in 4 dimensions exceed it about once in 10^12
+DISTANCE = 18.47  # squared; the 99.9 % quantile of chi-squared with 4 degrees of freedom
 # Statistics, with the spread below which differences say nothing about quality.
 STATISTICS = {"word_length": 0.15, "symbols": 0.1, "repeated_lines": 0.1, "repeated_words": 0.1}
 
