@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidlens.session import materialize
+
 MANTISSA_BUCKETS = 256
 _V = "_q_value"
 
@@ -47,6 +49,8 @@ def _bucket_key(v: Column, mantissa_buckets: int = MANTISSA_BUCKETS) -> list[Col
 _BUCKET = ["_q_s", "_q_e", "_q_m"]
 # Extra mantissa bits that split one bucket into sub-buckets in the second pass.
 SUB_BUCKET_BITS = 16
+# Most target rows (two per wanted rank per group) that are broadcast.
+MAX_BROADCAST_TARGETS = 1_000_000
 
 
 def _sub_bucket(v: Column, mantissa_buckets: int) -> Column:
@@ -110,11 +114,16 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     # sub-buckets (the next SUB_BUCKET_BITS mantissa bits) to find the sub-bucket holding
     # each rank, and only that sub-bucket's distinct values are ordered, so no window
     # holds more than a sliver of one bucket whatever the distribution.
-    # The targets hold at most two rows per wanted rank per group; adaptive execution
-    # measures them and broadcasts them, so the rows of a hot group stay where they are.
+    # The targets hold at most two rows per wanted rank per group. They are broadcast (grouped
+    # ones behind a count), so rows are counted where they are and a hot group is never moved;
+    # beyond the limit the join shuffles. The counts are read twice below, so they are written.
+    if by:
+        targets = materialize(targets, "quantile-targets")
+    if not by or targets.count() <= MAX_BROADCAST_TARGETS:
+        targets = F.broadcast(targets)
     in_targets = keyed.join(targets, on=[*by, *_BUCKET])
     target = [*by, *_BUCKET, "_q_n", "_q_k", "_q_side", "_q_r"]
-    counts = in_targets.groupBy(*target, _V).agg(F.count(F.lit(1)).alias("_q_vc"))
+    counts = materialize(in_targets.groupBy(*target, _V).agg(F.count(F.lit(1)).alias("_q_vc")), "quantile-counts")
     counts = counts.withColumn("_q_sub", _sub_bucket(F.col(_V), mantissa_buckets))
     subs = counts.groupBy(*target, "_q_sub").agg(F.sum("_q_vc").alias("_q_sc"),
                                                  F.min(_V).alias("_q_slo"))
