@@ -10,6 +10,8 @@ read accents correctly; Spark's reader skips it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,3 +87,32 @@ CHANNEL_CSV_NAMES = {"timestamp_canal": "extracted_at", "title": "channel_title"
 def canonical_names(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename the columns present in ``mapping``; others are kept as they are."""
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def read_named_csv(spark: SparkSession, path: str, names: dict[str, str], schema: T.StructType) -> DataFrame:
+    """Read CSV files by their header names, whatever their column order.
+
+    ``names`` maps header names to those of ``schema``; a header may use either. ``source_file`` is the
+    file that each row came from, relative to ``path`` (its name alone if ``path`` is no folder). Empty
+    text and null both read as null. Every file must have all columns but ``source_file``.
+    """
+    wanted = [f for f in schema.fields if f.name != "source_file"]
+    columns = [f"c{i}" for i in range(len(wanted))]
+    text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    # Paths come percent-encoded; a plus sign stands for itself there.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = re.sub(r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/") + "/"
+    below = F.instr(decoded, F.lit(folder))
+    file_name = F.when(below > 0, F.substring(decoded, below + len(folder), F.length(decoded))).otherwise(F.substring_index(decoded, "/", -1))
+    rows = (spark.read.schema(text).options(**CSV_OPTIONS | READ_ONLY | {"header": "false", "recursiveFileLookup": "true"}).csv(path)
+            .select(F.array(*columns).alias("values"), file_name.alias("source_file")))
+    plain = F.transform("values", lambda v: F.ltrim(v, F.lit(BOM)))
+    renamed = F.transform(plain, lambda v: F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), v), v))
+    is_header = F.array_sort(renamed) == F.array(*[F.lit(n) for n in sorted(f.name for f in wanted)])
+    # One header a file, so the rows stay where they are when this side is small.
+    headers = rows.where(is_header).select("source_file", renamed.alias("header")).distinct()
+    value = lambda f: F.nullif(F.get("values", F.array_position("header", F.lit(f.name)).cast("int") - 1), F.lit(""))
+    found = rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "source_file", "left")
+    header = F.coalesce("header", F.raise_error(F.concat(F.lit("no known header in "), "source_file")).cast("array<string>"))
+    found = found.withColumn("header", header)
+    return found.select(*[F.col("source_file") if f.name == "source_file" else value(f).cast(f.dataType).alias(f.name) for f in schema.fields])
