@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from vidlens.operators import cleaning, merge, quality
 from vidlens.plans import load
 from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEOS
-from vidlens.sources.files import read_csv, write_csv
+from vidlens.sources.files import VIDEO_CSV_NAMES, read_csv, read_named_csv, write_csv
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 from vidlens.streaming import ingest
 
@@ -86,7 +86,7 @@ def test_refresh_rejects_null_channel_and_writes_nothing(spark, scratch):
     with pytest.raises(quality.ConstraintError):
         load.refresh(spark, _raw_videos(spark, bad), _raw_log(spark, LOG_ROWS), videos, snaps)
     assert videos.versions() == [] and snaps.parts() == []
-    for root in ("wh/videos/_staging", "wh/snapshots/_staging"):
+    for root in ("wh/videos", "wh/snapshots"):
         staged = os.path.join(scratch, root)
         assert not os.path.exists(staged) or os.listdir(staged) == []
 
@@ -101,7 +101,7 @@ def test_streams_equal_batch_across_restarts(spark, scratch):
     os.makedirs(landing_s)
     stored = spark.createDataFrame([], VIDEOS)
     state = ingest.VideoState(spark, os.path.join(scratch, "state"))
-    state.table.publish(state.table.stage(merge.as_video_state(stored), 0), 0)
+    state.table.publish(state.table.stage(merge.as_video_state(stored), 0))
     history = AppendOnlyTable(spark, os.path.join(scratch, "history"))
     files = [[r for r in VIDEO_ROWS if r[-1] == f] for f in ("f2", "f1")]   # late file lands last
     logs = [[r for r in LOG_ROWS if r[-1] == f] for f in ("f1", "f2")]
@@ -151,3 +151,18 @@ def test_transform_job_exports_with_bom_and_quarantine(spark, scratch):
     with_reason = StructType(RAW_CHANNEL_LOG.fields + [StructField("reason", StringType())])
     q = read_csv(spark, os.path.join(scratch, "out", "quarantine", "channel_log"), with_reason)
     assert [r.extracted_at for r in q.collect()] == ["2024-13-40 99:00:00"]
+
+
+def test_csv_under_api_names_reads_in_any_column_order(spark, scratch):
+    first = "timestamp,channelTitle,id,publishedAt,title,viewCount,likeCount,commentCount,duration"
+    with open(os.path.join(scratch, "one week.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("\ufeff" + first + '\n2024-01-06 10:30:00,c,v1,2024-01-01T00:00:00Z," a ""b"",\n\\ NA",5,,1,PT10M\n')
+    with open(os.path.join(scratch, "two.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(",".join(reversed(first.split(","))) + "\nPT6M,0,1,7,NA,2024-01-02T00:00:00Z,v2,c,2024-01-13 10:30:00\n")
+    got = read_named_csv(spark, scratch, VIDEO_CSV_NAMES, RAW_VIDEOS)
+    assert got.columns == RAW_VIDEOS.names
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("2024-01-06 10:30:00", "c", "v1", "2024-01-01T00:00:00Z", ' a "b",\n\\ NA', "5", None, "1", "PT10M", "one week.csv"),
+        ("2024-01-13 10:30:00", "c", "v2", "2024-01-02T00:00:00Z", "NA", "7", "1", "0", "PT6M", "two.csv")]
+    tables = VersionedTable(spark, os.path.join(scratch, "wh/videos")), AppendOnlyTable(spark, os.path.join(scratch, "wh/snapshots"))
+    assert load.refresh(spark, got, _raw_log(spark, LOG_ROWS), *tables).videos.count() == 2

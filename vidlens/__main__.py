@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import argparse
 
-from vidlens.plans import entities, explore, extract, load, reports, transform, weekly
+from vidlens.plans import entities, explore, extract, history, load, reports, transform, weekly
 from vidlens.session import build_session
 from vidlens.sources.warehouse import AppendOnlyTable
 from vidlens.streaming import ingest
 
-REPORT_MODULES = (reports, load, transform, extract, entities, explore)
+REPORT_MODULES = (reports, load, transform, extract, entities, explore, history)
 
 
 def _report(name: str):
@@ -34,6 +34,7 @@ def _report(name: str):
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run one job or report."""
     parser = argparse.ArgumentParser(prog="vidlens")
+    parser.add_argument("--cluster", action="store_true", help="settings for inputs of many terabytes")
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("transform", help="clean one landed batch and export it as CSV")
     p.add_argument("--videos", required=True)
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    spark = build_session(cluster=args.cluster)
     if args.command == "transform":
         for name, df in transform.run_transform(spark, args.videos, args.channels, args.out,
                                                 args.format).items():
@@ -83,8 +84,8 @@ def main(argv: list[str] | None = None) -> None:
         state = ingest.VideoState(spark, args.state, seed=args.seed)
         ingest.ingest_videos_stream(spark, args.landing, state, args.checkpoint).awaitTermination()
     elif args.command == "stream-snapshots":
-        history = AppendOnlyTable(spark, args.history, seed=args.seed)
-        ingest.ingest_snapshots_stream(spark, args.landing, history, args.checkpoint).awaitTermination()
+        snapshots = AppendOnlyTable(spark, args.history, seed=args.seed)
+        ingest.ingest_snapshots_stream(spark, args.landing, snapshots, args.checkpoint).awaitTermination()
     else:
         _report(args.name)(spark, args.data).write.mode("errorifexists").parquet(args.out)
 

@@ -82,11 +82,12 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
     """
     use_utc(spark)
     batch_id = batch_id or uuid.uuid4().hex
-    # The labelled batch is read by the emptiness check and the merge: write it once, so the
+    clean_log = cleaning.clean_channel_log(raw_channel_log).rows
+    quality.require_rows({"videos": cleaning.type_videos(raw_video_batch).rows, "channel_log": clean_log})
+    # The labelled batch is read more than once by the merge: write it once, so the
     # fences run as their own job rather than inside the merge.
     clean_videos = materialize(cleaning.clean_videos(raw_video_batch).rows, "clean-videos")
-    clean_log = materialize(cleaning.clean_channel_log(raw_channel_log).rows, "clean-channel-log")
-    quality.require_rows({"videos": clean_videos, "channel_log": clean_log})
+    clean_log = materialize(clean_log, "clean-channel-log")
 
     current = videos.read(schema=VIDEOS)
     merged = merge.upsert_videos(current.select(*VIDEO_COLUMNS), clean_videos)
@@ -112,9 +113,9 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
             snapshots.discard(staged_snapshots)
         raise
 
-    videos.publish(staged_videos, version)
+    videos.publish(staged_videos)
     if staged_snapshots:
-        snapshots.publish(staged_snapshots, batch_id)
+        snapshots.publish(staged_snapshots)
 
     table = videos.read(version)
     history = snapshots.read(schema=SNAPSHOTS)
@@ -173,7 +174,7 @@ def upsert_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = cleaning.clean_videos(raw_videos(spark, data_dir)).rows
     merged = merge.upsert_videos(table.read().select(*VIDEO_COLUMNS), batch)
     staged = table.stage(merged, 1, sort_within=VIDEO_FILE_ORDER)
-    table.publish(staged, 1)
+    table.publish(staged)
     return table.read(1).select(*VIDEO_COLUMNS)
 
 

@@ -4,17 +4,19 @@ Parquet has no ``MERGE``, and a job must never overwrite the folder it is
 reading. So:
 
 * A **versioned table** (the current-state videos) writes every merge to a
-  new ``v=<n>`` folder. The version is written under ``_staging`` first and
-  moved into place only once complete and validated; readers take the
-  highest committed version.
-* An **append-only table** (the channel history) adds one ``part=<id>``
-  folder per applied batch, with the same staging step. A batch id that is
-  already committed is skipped, so replays are no-ops.
+  new folder, where it stays. It counts only once it is complete, validated
+  and named by an empty marker file under ``_published``; readers take the
+  highest published version.
+* An **append-only table** (the channel history) adds one folder per applied
+  batch in the same way. A batch id that is already published is skipped, so
+  replays are no-ops.
+
+Publishing never moves data, so it is one small write on any storage.
 
 Both may start from a *seed*: an existing table (for example a previous
 warehouse export) that is read as version 0 or as the first part.
 
-Folder listing and moves go through Hadoop's FileSystem API, so the same code
+Markers and folder listings go through Hadoop's FileSystem API, so the same code
 works on a local disk, HDFS or an object store.
 """
 
@@ -24,7 +26,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-COMMIT_MARKER = "_SUCCESS"
+PUBLISHED = "_published"
 
 
 class _FS:
@@ -40,28 +42,19 @@ class _FS:
             p = self._Path(p, part)
         return p
 
-    def children(self, prefix: str) -> list[str]:
-        if not self.fs.exists(self.root):
-            return []
-        names = []
-        for status in self.fs.listStatus(self.root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
-                if self.fs.exists(self._Path(status.getPath(), COMMIT_MARKER)):
-                    names.append(name)
-        return names
-
-    def exists(self, *parts: str) -> bool:
-        return self.fs.exists(self.path(*parts))
+    def published(self, prefix: str) -> dict[str, str]:
+        """Folder by published name, for names such as ``v=000000001``."""
+        if not self.fs.exists(self.path(PUBLISHED)):
+            return {}
+        folders = [status.getPath().getName() for status in self.fs.listStatus(self.path(PUBLISHED))]
+        return {f.rsplit(".", 1)[0]: f for f in sorted(folders) if f.startswith(prefix)}
 
-    def delete_staged(self, staging: str) -> None:
-        """Remove one staged folder this run wrote and will not publish."""
-        self.fs.delete(self.path("_staging", staging), True)
+    def publish(self, folder: str) -> None:
+        self.fs.create(self.path(PUBLISHED, folder), False).close()
 
-    def move_into_place(self, staging: str, final: str) -> None:
-        self.fs.mkdirs(self.root)
-        if not self.fs.rename(self.path("_staging", staging), self.path(final)):
-            raise RuntimeError(f"could not publish {final} under {self.root}")
+    def delete_unpublished(self, folder: str) -> None:
+        """Remove one folder that this run wrote and will not publish."""
+        self.fs.delete(self.path(folder), True)
 
 
 class VersionedTable:
@@ -72,7 +65,7 @@ class VersionedTable:
         self._fs = _FS(spark, self.root)
 
     def versions(self) -> list[int]:
-        return sorted(int(n.split("=", 1)[1]) for n in self._fs.children("v="))
+        return sorted(int(n.split("=", 1)[1]) for n in self._fs.published("v="))
 
     def latest(self) -> int | None:
         v = self.versions()
@@ -91,29 +84,29 @@ class VersionedTable:
                     raise FileNotFoundError(f"no committed version under {self.root}")
                 return self.spark.createDataFrame([], schema)
             return self.spark.read.parquet(self.seed)
-        return self.spark.read.parquet(f"{self.root}/v={version:09d}")
+        return self.read_staged(self._fs.published("v=")[f"v={version:09d}"])
 
     def stage(self, df: DataFrame, version: int, sort_within: list[str] | None = None) -> str:
-        """Write ``df`` as an unpublished version; returns the staging name.
+        """Write ``df`` as an unpublished version; returns its folder.
 
         ``sort_within`` sorts each file by those columns (a local sort, no
         shuffle), so Parquet statistics let filters on them skip row groups.
         """
-        name = f"v={version:09d}-{uuid.uuid4().hex[:8]}"
+        name = f"v={version:09d}.{uuid.uuid4().hex[:8]}"
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        df.write.mode("errorifexists").parquet(f"{self.root}/_staging/{name}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
         return name
 
     def read_staged(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/_staging/{name}")
+        return self.spark.read.parquet(f"{self.root}/{name}")
 
-    def publish(self, name: str, version: int) -> None:
-        self._fs.move_into_place(name, f"v={version:09d}")
+    def publish(self, name: str) -> None:
+        self._fs.publish(name)
 
     def discard(self, name: str) -> None:
         """Drop a version staged in this run that failed its checks."""
-        self._fs.delete_staged(name)
+        self._fs.delete_unpublished(name)
 
 
 class AppendOnlyTable:
@@ -124,14 +117,14 @@ class AppendOnlyTable:
         self._fs = _FS(spark, self.root)
 
     def parts(self) -> list[str]:
-        return sorted(self._fs.children("part="))
+        return sorted(self._fs.published("part="))
 
     def has_part(self, part_id: str) -> bool:
         return f"part={part_id}" in self.parts()
 
     def read(self, schema=None) -> DataFrame:
         """Seed plus every committed part."""
-        paths = ([self.seed] if self.seed else []) + [f"{self.root}/{p}" for p in self.parts()]
+        paths = ([self.seed] if self.seed else []) + [f"{self.root}/{p}" for p in self._fs.published("part=").values()]
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"nothing committed under {self.root}")
@@ -140,16 +133,16 @@ class AppendOnlyTable:
         return reader.parquet(*paths)
 
     def stage(self, df: DataFrame, part_id: str) -> str:
-        name = f"part={part_id}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/_staging/{name}")
+        name = f"part={part_id}.{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
         return name
 
     def read_staged(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/_staging/{name}")
+        return self.spark.read.parquet(f"{self.root}/{name}")
 
-    def publish(self, name: str, part_id: str) -> None:
-        self._fs.move_into_place(name, f"part={part_id}")
+    def publish(self, name: str) -> None:
+        self._fs.publish(name)
 
     def discard(self, name: str) -> None:
         """Drop a part staged in this run that failed its checks."""
-        self._fs.delete_staged(name)
+        self._fs.delete_unpublished(name)

@@ -65,7 +65,7 @@ def ingest_snapshots_stream(spark: SparkSession, landing: str, history: AppendOn
         cleaned = cleaning.clean_channel_log(batch)
         _write_quarantine(cleaned.quarantined, quarantine, batch_id)
         new = merge.new_snapshots(history.read(schema=SNAPSHOTS), cleaned.rows)
-        history.publish(history.stage(new, part), part)
+        history.publish(history.stage(new, part))
 
     stream = _read_landing(spark, landing, RAW_CHANNEL_LOG, fmt, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(apply)
@@ -112,8 +112,7 @@ def ingest_videos_stream(spark: SparkSession, landing: str, state: VideoState, c
         latest = state.table.latest()
         version = 0 if latest is None else latest + 1
         merged = merge.merge_video_state(state.read_state(latest), cleaned.rows)
-        state.table.publish(state.table.stage(merged, version, sort_within=["channel_title", "published_at"]),
-                            version)
+        state.table.publish(state.table.stage(merged, version, sort_within=["channel_title", "published_at"]))
 
     stream = _read_landing(spark, landing, RAW_VIDEOS, fmt, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(apply)
