@@ -216,6 +216,16 @@ def test_gradients_match_differences():
         assert back["states"][at] == pytest.approx(change, abs=0.02)
 
 
+def test_every_word_is_in_one_training_run(spark):
+    rng = random.Random(14)
+    texts = [" ".join(words(rng, n, 50)) for n in (0, 1, 63, 64, 500, 5000)]
+    number = {w.encode(): i for i, w in enumerate(sorted({w for t in texts for w in t.split()} - {"w7"}))}
+    runs = language_model.training_runs(table(spark, texts).coalesce(1), spark.sparkContext.broadcast(number)).collect()
+    learned = np.concatenate([np.frombuffer(r.run, "<i2") for r in runs])
+    expected = [number.get(w, len(number)) for t in texts for w in language_model.tokens(t)]
+    assert sorted(learned[learned != recurrent.PADDING]) == sorted(expected)
+
+
 def test_language_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "VOCABULARY", 20)
     monkeypatch.setattr(language_model, "LOOKUP", 50)

@@ -4,12 +4,11 @@ Word counts cover every training text. The most frequent words are the network's
 others are one entry, within which a word has its share of the smoothed counts; so every text has
 a proper probability. The network trains where the data is: each task starts from the same weights,
 passes over runs of words from its own texts, and the weights are averaged over tasks. This repeats a
-few times. Runs are taken from every text at even distances, so training grows with the corpus.
+few times. Every text is cut into runs from its first word to its last, and each run is learned once.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from itertools import repeat
 
@@ -25,7 +24,7 @@ from vidlens.session import materialize, read_table
 END = b""  # the token after the last word; no word is empty
 VOCABULARY = 4095  # words that the network knows, besides the entry for all others
 LOOKUP = 200_000  # words whose counts travel to the tasks; the counts of others are joined
-RUN, EVERY = 64, 2048  # words in a training run, and from the start of one to the next
+RUN = 64  # words in a training run
 ROUNDS, TASK_RUNS = 3, 20_000
 SMOOTHING = 0.1
 
@@ -53,7 +52,7 @@ def token_totals(docs: DataFrame) -> DataFrame:
 
 
 def training_runs(docs: DataFrame, numbers) -> DataFrame:
-    """``run``: ``RUN`` word numbers from every ``EVERY`` words of each text, padded at the end."""
+    """``run``: the word numbers of each text, ``RUN`` at a time, the last run padded at the end."""
 
     def make():
         known, other = numbers.value, min(VOCABULARY, len(numbers.value))
@@ -61,13 +60,9 @@ def training_runs(docs: DataFrame, numbers) -> DataFrame:
         def work(batch: pd.DataFrame) -> pd.DataFrame:
             out = []
             for text in batch["text"]:
-                words = tokens(text)
-                shift = zlib.crc32(text.encode("utf-8", "surrogatepass")) % EVERY if text and len(words) > EVERY else 0
-                for at in range(shift, max(len(words) - shift, 1) + shift, EVERY):
-                    part = words[at:at + RUN]
-                    if part:
-                        ids = [min(known.get(w, other), other) for w in part]
-                        out.append(np.array(ids + [PADDING] * (RUN - len(ids)), "<i2").tobytes())
+                ids = [min(known.get(w, other), other) for w in tokens(text)]
+                ids += [PADDING] * (-len(ids) % RUN)
+                out += [run.tobytes() for run in np.array(ids, "<i2").reshape(-1, RUN)]
             return pd.DataFrame({"run": out})
         return work
 

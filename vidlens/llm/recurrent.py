@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-STATE = 16
+STATE = 24
 PADDING = -1
 
 
@@ -145,15 +145,25 @@ class RecurrentModel:
                     on_own = np.concatenate([on_keep, on_reset, on_fresh * reset], axis=1)
                     back["state_in"] += old.T @ on_own
                     later = later * keep + on_own @ self.weights["state_in"].T + on_states[t]
-                np.add.at(back["word_in"], read[::-1].reshape(-1), np.concatenate(inputs))
+                spots = read[::-1].reshape(-1)
+                order = np.argsort(spots, kind="stable")
+                edges = np.flatnonzero(np.diff(spots[order], prepend=-1))
+                back["word_in"][spots[order[edges]]] = np.add.reduceat(np.concatenate(inputs)[order], edges)
                 step += 1
                 slow = rate * min(1.0, step / 20)
                 for name, gradient in back.items():
-                    gradient = np.clip(gradient / real.sum(), -0.1, 0.1)
+                    gradient /= float(real.sum())
+                    np.clip(gradient, -0.1, 0.1, out=gradient)
                     mean, square = moments[name]
                     mean += 0.1 * (gradient - mean)
-                    square += 0.01 * (gradient * gradient - square)
-                    self.weights[name] -= slow * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                    gradient *= gradient
+                    square += 0.01 * (gradient - square)
+                    change = np.sqrt(square)
+                    change *= (1 - 0.99**step) ** -0.5
+                    change += 1e-6
+                    np.divide(mean, change, out=change)
+                    change *= slow / (1 - 0.9**step)
+                    self.weights[name] -= change
 
     def flat(self) -> np.ndarray:
         return np.concatenate([x.reshape(-1) for x in self.weights.values()])
