@@ -188,6 +188,15 @@ def test_outliers_are_rejected_and_the_rest_kept(spark):
     assert quality.quality_verdicts(odd_table(spark).limit(0)).count() == 0
 
 
+def test_lists_full_of_separators_are_rejected(spark):
+    rng = random.Random(15)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 9)))
+    texts = [" ".join(word() for _ in range(rng.randint(40, 200))) for _ in range(300)]
+    lists = [" ".join(f"{word()} {word()} {word()}|" for _ in range(40)) for _ in range(30)]  # made up for the test
+    out = {r.doc_id: r.kept for r in quality.quality_verdicts(table(spark, texts + lists)).collect()}
+    assert sum(out[i] for i in range(300)) >= 297 and not any(out[i] for i in range(300, 330))
+
+
 def test_network_is_a_distribution_and_learns():
     rng = np.random.default_rng(2)
     text = lambda n: np.cumsum(rng.integers(1, 3, n)) % 9

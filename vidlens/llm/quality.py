@@ -21,8 +21,8 @@ KEPT_SHARE = 0.75  # of a group, from which its norm is estimated
 CONSISTENCY = 1.49  # makes the covariance of the closest 75 % right for normal data in 4 dimensions
 STEPS = 3
 DISTANCE = 18.47  # squared; the 99.9 % quantile of chi-squared with 4 degrees of freedom
-# Statistics, with the spread below which differences say nothing about quality.
-STATISTICS = {"word_length": 0.15, "symbols": 0.1, "repeated_lines": 0.1, "repeated_words": 0.1}
+STATISTICS = ("word_length", "symbols", "repeated_lines", "repeated_words")
+NORMAL = 1.4826  # turns the median deviation of normal data into its standard deviation
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -64,16 +64,34 @@ def statistic_vector() -> dict[str, Column]:
             "repeated_lines": F.log1p(F.col("n_dup_lines")) / F.log1p(F.col("n_words") + 1), "repeated_words": share("n_repeat_words", "n_words")}
 
 
-def norms(rows: DataFrame, by: list[str]) -> DataFrame:
+def least_steps() -> dict[str, Column]:
+    """How far a statistic moves by one more character, symbol, equal line or window that occurs twice."""
+    n = F.col("n_words")
+    return {"word_length": 1 / (n + F.col("word_chars")), "symbols": F.sqrt(1 / F.col("word_chars")),
+            "repeated_lines": F.log(F.lit(2.0)) / F.log1p(n + 1), "repeated_words": 2 * WINDOW / n}
+
+
+def usual_spreads(rows: DataFrame) -> dict[str, float]:
+    """The spread of each statistic below which differences say nothing about quality.
+
+    That is its usual deviation from the group's median ``mid_...``, over all groups, or the least step that a
+    text of usual length can make, where most texts do not deviate at all.
+    """
+    found = rows.agg(*(F.greatest(NORMAL * F.percentile_approx(F.abs(F.col(x) - F.col(f"mid_{x}")), 0.5),
+                                  F.percentile_approx(step, 0.5)).alias(x) for x, step in least_steps().items())).first()
+    return {x: found[x] or 1.0 for x in STATISTICS}
+
+
+def norms(rows: DataFrame, by: list[str], spreads: dict[str, float]) -> DataFrame:
     """Per group: ``n``, the mean ``m_i`` of each statistic, and ``w_i_j``, the rows of a triangular
     matrix that turns deviations into independent ones of spread 1 (the inverse Cholesky factor)."""
-    names = list(STATISTICS)
+    names = STATISTICS
     size = range(len(names))
     found = rows.groupBy(*by).agg(F.count("*").alias("n"), *(F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)),
                                   *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)))
     for i in size:
         for j in range(i + 1):
-            floor = STATISTICS[names[i]] ** 2 if i == j else 0.0
+            floor = spreads[names[i]] ** 2 if i == j else 0.0
             left = F.col(f"c_{i}_{j}") * CONSISTENCY + floor - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
             found = found.withColumn(f"l_{i}_{j}", F.sqrt(left) if i == j else left / F.col(f"l_{j}_{j}"))
     for i in size:
@@ -98,17 +116,19 @@ def robust_norms(rows: DataFrame, by: list[str]) -> DataFrame:
     enlarges the determinant. The start that ends with the smaller one wins.
     """
     medians = rows.groupBy(*by).agg(*(F.percentile_approx(x, 0.5).alias(f"mid_{x}") for x in STATISTICS))
-    off = sum((F.pow((F.col(x) - F.col(f"mid_{x}")) / spread, F.lit(2.0)) for x, spread in STATISTICS.items()), F.lit(0.0))
-    rows = rows.join(medians, by).withColumn("off", off).drop(*(f"mid_{x}" for x in STATISTICS))
+    rows = rows.join(medians, by)
+    spreads = usual_spreads(rows)
+    off = sum((F.pow((F.col(x) - F.col(f"mid_{x}")) / spread, F.lit(2.0)) for x, spread in spreads.items()), F.lit(0.0))
+    rows = rows.select(*by, *STATISTICS, off.alias("off"))
     edge = rows.groupBy(*by).agg(F.percentile_approx("off", KEPT_SHARE).alias("edge"))
     both = materialize(rows.join(edge, by).withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
                        .withColumn("first", (F.col("start") == 1) | (F.col("off") <= F.col("edge"))).drop("off", "edge"), "quality-starts")
     key = [*by, "start"]
-    found = materialize(norms(both.where("first"), key), "quality-norms")
+    found = materialize(norms(both.where("first"), key, spreads), "quality-norms")
     for _ in range(STEPS):
         near = both.join(found, key).withColumn("d", distance())
         edge = near.groupBy(*key).agg(F.percentile_approx("d", KEPT_SHARE).alias("edge"))
-        found = materialize(norms(near.select(*key, *STATISTICS, "d").join(edge, key).where("d <= edge"), key), "quality-norms")
+        found = materialize(norms(near.select(*key, *STATISTICS, "d").join(edge, key).where("d <= edge"), key, spreads), "quality-norms")
     best = found.groupBy(*by).agg(F.min_by("start", F.struct("log_volume", "start")).alias("start"))
     return found.join(best, key).drop("start", "log_volume")
 
@@ -123,7 +143,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     group = F.to_json(F.array("lang", "source"))
     rows = materialize(text_statistics(docs).withColumn("base_failed", base_failed).withColumns(statistic_vector()).withColumn("_group", group), "quality")
-    norm = robust_norms(rows.where("not base_failed").select("_group", *STATISTICS), ["_group"])
+    norm = robust_norms(rows.where("not base_failed").select("_group", "n_words", "word_chars", *STATISTICS), ["_group"])
     judged = rows.join(norm, "_group", "left").withColumn("distance", F.when(~F.col("base_failed"), F.sqrt(distance())))
     kept = ~F.col("base_failed") & (F.col("distance") <= DISTANCE**0.5)
     return judged.withColumn("kept", F.coalesce(kept, F.lit(False))).select(
