@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from vidlens.llm import language_model, mixing, near_duplicates, packing, quality, recurrent, toxicity
@@ -76,6 +77,17 @@ def test_signatures_estimate_probability_jaccard():
     assert (signs[0] == signs[1]).mean() == pytest.approx(exact, abs=0.04)
 
 
+def test_texts_that_differ_in_repeated_lines_share_a_bucket():
+    rng = random.Random(16)
+    for _ in range(15):
+        shared = words(rng, 130)
+        pair = [" ".join(shared + words(rng, 10) * 100) for _ in range(2)]
+        a, b = ({tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, pair))
+        assert len(a & b) >= 0.8 * len(a | b)
+        (found,) = near_duplicates.signature_of.func(iter([pd.Series(pair)]))
+        assert set(found["bands"][0]) & set(found["bands"][1])
+
+
 def test_unseen_misspellings_are_toxic(spark):
     rng = random.Random(3)
     insults = ["gromblat", "gromblet", "snorfig", "snorfick"]  # invented insults

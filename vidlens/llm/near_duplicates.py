@@ -3,11 +3,13 @@
 Texts are compared as sets of five-word shingles; two texts are linked if their Jaccard similarity
 is at least 0.8, and documents that are linked directly or through others form one class.
 
-*Signatures.* Each shingle of a text sends arrivals at exponential intervals, faster the more
-often it occurs (by the logarithm), and each arrival falls on one of the registers. A register
-keeps the shingle that arrives first, so two texts agree in a register with the probability
-Jaccard similarity of their weighted shingles. A shingle stops as soon as its next arrival would
-be later than every register's first, which leaves little more than one arrival a shingle.
+*Signatures.* Each shingle of a text sends arrivals at exponential intervals, faster the more it
+weighs, and each arrival falls on one of the registers. A register keeps the shingle that arrives
+first, so two texts agree in a register with the probability Jaccard similarity of their weighted
+shingles. A shingle stops as soon as its next arrival would be later than every register's first,
+which leaves little more than one arrival a shingle. All shingles weigh the same, as in the
+similarity that defines links. Texts that repeat shingles have a second signature, in which a
+shingle weighs more the more often it occurs (by the logarithm).
 
 *Candidates.* Texts whose signatures agree in a whole band share a bucket. A bucket can hold a third
 of all documents, so its members are not paired with each other: they are compared with one leader.
@@ -72,6 +74,15 @@ def signatures(texts: list[np.ndarray], weights: list[np.ndarray], registers: in
     return holder
 
 
+def band_keys(texts: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """The hash of each band of the signature, a row for each text."""
+    signs = signatures(texts, weights)
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(texts), 1))
+    for row in range(ROWS):
+        keys = mixed(keys * np.uint64(31) + signs[:, row::ROWS])
+    return keys.view(np.int64)
+
+
 @F.pandas_udf(SIGNATURE)
 def signature_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Content digest of the words, and the hash of each band; null and empty texts have no bands."""
@@ -83,12 +94,12 @@ def signature_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bands: list = [[] for _ in words]
         if full:
             counted = [np.unique(shingles(words[i], hashes), return_counts=True) for i in full]
-            signs = signatures([x for x, _ in counted], [1 + np.log(n) for _, n in counted])
-            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
-            for row in range(ROWS):
-                keys = mixed(keys * np.uint64(31) + signs[:, row::ROWS])
-            for i, key in zip(full, keys.view(np.int64)):
-                bands[i] = key
+            for i, keys in zip(full, band_keys([x for x, _ in counted], [np.ones(len(x)) for x, _ in counted])):
+                bands[i] = keys
+            repeating = [(i, x, n) for i, (x, n) in zip(full, counted) if n.max() > 1]
+            if repeating:
+                for (i, _, _), keys in zip(repeating, band_keys([x for _, x, _ in repeating], [1 + np.log(n) for _, _, n in repeating])):
+                    bands[i] = np.union1d(bands[i], keys)
         yield pd.DataFrame({"content": content, "bands": bands})
 
 
