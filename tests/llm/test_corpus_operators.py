@@ -108,6 +108,23 @@ def test_unseen_misspellings_are_toxic(spark):
     assert len(got) == 6 and all(0 <= r.score <= 1 for r in got)
 
 
+def test_insults_deep_in_unspaced_text_are_toxic():
+    rng = random.Random(17)
+    texts, toxic = [], []
+    for i in range(400):
+        text = "".join(rng.choices("klmn", k=200))
+        if i % 2:
+            for at in (50, 90, 130, 170):  # an invented insult
+                text = text[:at] + "gromblat" + text[at + 8:]
+        texts.append(text)
+        toxic.append(i % 2)
+    score = toxicity.train(texts[:300], toxic[:300]).score
+    assert np.mean([(score(t) >= 0.5) == bool(bad) for t, bad in zip(texts[300:], toxic[300:])]) > 0.95
+    for n in (1, 40, 41, 75, 76, 200):
+        whole, parts = texts[0][:n], toxicity.split_words(texts[0][:n])
+        assert parts[0] + "".join(p[toxicity.OVERLAP:] for p in parts[1:]) == whole and max(map(len, parts)) <= 40
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     texts = [" ".join(words(rng, rng.randint(0, 200))) for _ in range(900)]

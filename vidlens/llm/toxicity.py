@@ -25,14 +25,23 @@ from vidlens.llm.common import Memo, fold, small_batches
 from vidlens.session import read_table
 
 BUCKETS = 1 << 16
+LONGEST, OVERLAP = 40, 5  # characters of a word; so many are shared that every n-gram is whole in one part
 PASSAGE = 24
 TOXIC_AT = 0.7
 
 
+def split_words(text: str | None) -> list[str]:
+    """Words between white space. Longer runs, as in scripts without spaces, are cut into parts that each count as a word."""
+    words = (text or "").split()
+    if all(len(w) <= LONGEST for w in words):
+        return words
+    return [w[at:at + LONGEST] for w in words for at in range(0, max(1, len(w) - OVERLAP), LONGEST - OVERLAP)]
+
+
 def subwords(word: str) -> np.ndarray:
     """Bucket numbers of the character 3- to 6-grams of a word, without outer punctuation or case."""
     core = word.lower().strip(".,;:!?\"'()[]{}<>|*#$%&") or word
-    marked = f"<{core[:40]}>"
+    marked = f"<{core}>"
     grams = {marked, *(marked[i:i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1))}
     return np.fromiter((zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in sorted(grams)), np.int64, len(grams))
 
@@ -61,7 +70,7 @@ class ToxicityModel:
         by_word = Memo(lambda word: float(self.weights[subwords(word)].mean()))
 
         def score(text: str | None) -> float:
-            words = (text or "").split()
+            words = split_words(text)
             worst, _ = worst_passage(np.fromiter(map(by_word.__getitem__, words), np.float64, len(words)))
             return float(1 / (1 + np.exp(-np.clip(worst + self.bias, -30, 30))))
 
@@ -78,7 +87,7 @@ def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 8, ra
     """
     rng = np.random.default_rng(seed)
     numbers: dict[str, int] = {}
-    docs = [np.array([numbers.setdefault(w, len(numbers)) for w in (t or "").split()], np.int64) for t in texts]
+    docs = [np.array([numbers.setdefault(w, len(numbers)) for w in split_words(t)], np.int64) for t in texts]
     grams = [subwords(w) for w in numbers]
     lengths = np.array([len(g) for g in grams] or [1])
     starts = np.concatenate([[0], np.cumsum(lengths)])
