@@ -97,6 +97,20 @@ def test_turns_are_located_in_any_template():
     assert [x[3] for x in chat_format.turn_pieces(last_only, iter(turns[:2]))] == [False, True]
 
 
+def test_templates_see_long_conversations_from_the_first_turn():
+    turns = [("assistant" if i % 2 else "user", f"text {i}") for i in range(80)]
+
+    def numbered(rows):
+        assert rows[0][0] == "user"
+        return "".join(f"{i}. {role}: {text}\n" for i, (role, text) in enumerate(rows))
+
+    found = list(chat_format.turn_pieces(numbered, iter(turns)))
+    assert [piece for piece, *_ in found] == [f"{i}. {role}: {text}\n" for i, (role, text) in enumerate(turns)]
+    assert [piece[start:end] for piece, start, end, _ in found] == [text for _, text in turns]
+    late = lambda rows: "".join(f"{'...' if i == 0 and len(rows) > 60 else text};" for i, (_, text) in enumerate(rows))
+    assert [i for i, x in enumerate(chat_format.turn_pieces(late, iter(turns))) if x[3]] == [60]
+
+
 def test_conversations_stay_together(spark):
     rows = [(c, t, "assistant" if t % 2 else "user", f"text {c} {t}") for c in range(30) for t in range(90 if c == 3 else 3)]
     rows += [(None, 0, None, None), (50, 0, "user", None), (50, 0, "user", None)]

@@ -20,7 +20,6 @@ from vidlens.llm.common import small_batches
 
 Turn = tuple[str, str]  # role, text
 PLACEHOLDER = "\ue000"
-LOOK_BACK = 32
 CONTROL = re.compile(r"(\[|<)(/?INST\]|/?ROLE|/?s>|</?SYS>>)")
 AROUND = {"user": ("[INST] ", " [/INST]"), "assistant": (" ", " </s>"), "system": ("<<SYS>> ", " <</SYS>>")}
 
@@ -52,11 +51,12 @@ def read_piece(piece: str) -> Turn:
     return unescape(role), unescape(text)
 
 
-def turn_pieces(render: Callable[[list[Turn]], str], turns: Iterator[Turn], look_back: int = LOOK_BACK) -> Iterator[tuple[str, int, int, bool]]:
+def turn_pieces(render: Callable[[list[Turn]], str], turns: Iterator[Turn], look_back: int | None = None) -> Iterator[tuple[str, int, int, bool]]:
     """For each turn: its piece, where its text starts and ends in it, and whether history was rewritten.
 
-    Up to ``look_back`` earlier turns are rendered with each turn, so a long conversation takes
-    time in proportion to its length. If history was rewritten, the piece is the whole output.
+    All earlier turns are rendered with each turn, which takes time by the square of a conversation's
+    length. For a template that looks back at no more than so many turns, ``look_back`` limits them without
+    changing the result. If history was rewritten, the piece is the whole output.
     """
     window: list[Turn] = []
     before = ""
@@ -69,21 +69,23 @@ def turn_pieces(render: Callable[[list[Turn]], str], turns: Iterator[Turn], look
         yield piece, len(head), max(len(head), len(piece) - len(tail)), not kept
         window.append((role, text))
         before = after
-        if len(window) > look_back:
+        if look_back is not None and len(window) > look_back:
             del window[0]
             before = render(window)
 
 
 def format_conversations(conversations: DataFrame, render: Callable[[list[Turn]], str] = instruction_template,
-                         learn: tuple[str, ...] = ("assistant",), look_back: int = LOOK_BACK) -> DataFrame:
+                         learn: tuple[str, ...] = ("assistant",), look_back: int | None = None) -> DataFrame:
     """One row per turn, conversations together and turns in order within each partition.
 
     ``piece`` is what the turn adds to the formatted conversation, ``loss_start`` and ``loss_end``
     the characters of it that are learned (null for other roles), ``rewritten`` whether the template
     changed earlier output. Null roles and texts are empty; turns with equal numbers are ordered by
-    role and text; null ids form one conversation. Rows stream through: however long a conversation
-    is, a task holds ``look_back`` turns of it.
+    role and text; null ids form one conversation. Rows stream through; a task holds the earlier turns
+    of one conversation, ``look_back`` at most if that is given. ``instruction_template`` needs none.
     """
+    if look_back is None and render is instruction_template:
+        look_back = 0
     rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     small_batches(rows.sparkSession)
