@@ -14,13 +14,16 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 class Memo(dict):
     """Values by key, made on first use. When it holds ``most`` keys, the later half goes: what was
-    met first tends to be what is most frequent."""
+    met first tends to be what is most frequent. Keys of over ``longest`` characters are not kept: in
+    texts without spaces a word can be a whole text."""
 
-    def __init__(self, make: Callable, most: int = 400_000):
+    def __init__(self, make: Callable, most: int = 400_000, longest: int = 100):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.longest = make, most, longest
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.make(key)
         if len(self) >= self.most:
             for old in list(self)[self.most // 2:]:
                 del self[old]
@@ -55,3 +58,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def fold(doc_id: str, folds: int) -> Column:
     """Which of ``folds`` parts a document belongs to, by a checksum of its id."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def most_frequent(table: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows of ``table`` whose ``count`` (1 or more) is highest: all above some limit, ``most`` rows at most.
+
+    The limit comes from a histogram with about 600 steps, so nothing is sorted and no partition sends rows
+    that are not used.
+    """
+    step = F.floor(F.log2(count) * 10)
+    sizes = table.groupBy(step.alias("step")).agg(F.count("*").alias("rows"), F.min(count).alias("least")).collect()
+    limit, rows = None, 0
+    for size in sorted(sizes, key=lambda size: -size["step"]):
+        rows += size["rows"]
+        if rows > most:
+            break
+        limit = size["least"]
+    return table.where(F.lit(False) if limit is None else F.col(count) >= limit)

@@ -46,7 +46,8 @@ def token_totals(docs: DataFrame) -> DataFrame:
             if len(counts) > 300_000:
                 yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
                 counts = Counter()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     return docs.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

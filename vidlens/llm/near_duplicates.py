@@ -11,11 +11,9 @@ which leaves little more than one arrival a shingle. All shingles weigh the same
 similarity that defines links. Texts that repeat shingles have a second signature, in which a
 shingle weighs more the more often it occurs (by the logarithm).
 
-*Candidates.* Texts whose signatures agree in a whole band share a bucket. A bucket can hold a third
-of all documents, so its members are not paired with each other: they are compared with one leader.
-Members outside the leader's class then lead in turn, against members of other classes only, a few
-at first and eight times as many each round, until no bucket has two classes that were not
-compared. No link between bucket members is lost, and large groups of copies cost one comparison each.
+*Candidates.* Texts whose signatures agree in a whole band share a bucket. Its members are compared with
+one leader, and those that are not linked with it lead in turn. No link between bucket members is lost,
+and large groups of copies cost one comparison each.
 """
 
 from __future__ import annotations
@@ -29,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
+from vidlens.llm.buckets import links_within
 from vidlens.llm.common import Memo, mixed, small_batches
 from vidlens.operators.components import connected_components
 from vidlens.session import materialize, read_table
@@ -107,7 +106,7 @@ def signature_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 def similarity(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Jaccard similarity of the shingle sets of two texts."""
     hashes = word_hashes()
-    sets = Memo(lambda text: np.unique(shingles(text.split(), hashes)), 64)
+    sets = Memo(lambda text: np.unique(shingles(text.split(), hashes)), 64, longest=1 << 40)
     for left, right in pairs:
         found = []
         for a, b in zip(map(sets.__getitem__, left), map(sets.__getitem__, right)):
@@ -128,34 +127,13 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def content_links(signed: DataFrame) -> DataFrame:
     """Links between different contents that connect every near-duplicate class."""
     contents = signed.groupBy("content").agg(F.any_value("bands").alias("bands"))
-    buckets = contents.select("content", F.explode("bands").alias("bucket"))
-    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min_by("content", F.xxhash64("content")).alias("leader"))
-              .where("members > 1"))
-    members = materialize(buckets.join(shared, "bucket"), "bucket-members")
-    near = members.select("content").distinct()
-    texts = materialize(signed.select("content", "text").join(near, "content", "left_semi")
-                        .groupBy("content").agg(F.any_value("text").alias("text")), "candidate-texts")
-    pairs = members.where("content <> leader").select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b"))
-    links = materialize(verified(pairs.distinct(), texts), "links")
-    # A member leads in the first round whose reach is above its place. Places depend on the content
-    # alone, so a large group that shares many buckets has the same few leaders in all of them.
-    place = (F.xxhash64(F.lit(1), "content").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)) * F.col("members")
-    done, reach = 0, 4
-    while True:
-        roots = connected_components(links)
-        named = (members.join(roots.withColumnRenamed("node", "content"), "content", "left")
-                 .select("bucket", "content", "members", "leader", F.coalesce("root", "content").alias("root")))
-        homes = named.where("content = leader").select("bucket", F.col("root").alias("home"))
-        strays = named.where("content <> leader").join(homes, "bucket").where("root <> home")
-        strays = materialize(strays.select("bucket", "content", "root", place.alias("place")), "strays")
-        left = strays.where(F.col("place") >= done)
-        if left.isEmpty():
-            return links
-        turn = left.where(F.col("place") < reach).select("bucket", F.col("content").alias("lead"), F.col("root").alias("lead_root"))
-        pairs = (named.where("content <> leader").join(turn, "bucket").where("root <> lead_root")
-                 .select(F.least("content", "lead").alias("a"), F.greatest("content", "lead").alias("b")).distinct())
-        links = materialize(links.union(verified(pairs, texts)), "links")
-        done, reach = reach, reach * 8
+
+    def checker(near: DataFrame):
+        texts = materialize(signed.select("content", "text").join(near, "content", "left_semi")
+                            .groupBy("content").agg(F.any_value("text").alias("text")), "candidate-texts")
+        return lambda pairs: verified(pairs, texts)
+
+    return links_within(contents.select("content", F.explode("bands").alias("bucket")), checker)
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
