@@ -101,6 +101,16 @@ def test_offset_and_next_url_paging(spark):
     assert sorted(json.loads(r.body)["items"][0] for r in linked) == [1, 2, 3]
 
 
+def test_last_page_that_repeats_ends_the_listing(spark):
+    def stuck(endpoint, params):
+        """Made up for the test: pages after the second, which is full, show the second again."""
+        return 200, json.dumps({"items": [min(int(params["page"]), 2)] * 10})
+
+    seeds = spark.createDataFrame([("S",)], "seed string")
+    out = fetch_pages(seeds, stuck, "things", Paging("page_number"), max_items=None, page_size=10, wait=0.0).collect()
+    assert [json.loads(r.body)["items"][0] for r in sorted(out, key=lambda r: r.page_no)] == [1, 2, 2]
+
+
 def test_transport_errors_are_landed_not_raised(spark):
     def down(endpoint, params):
         raise OSError("connection refused")

@@ -73,6 +73,7 @@ CASES = {
     "parse_video_responses": (extract.parse_video_responses, extract.VIDEO_RECORDS_SQL),
     "extract_video_batch": (extract.extract_video_batch, extract.EXTRACTED_VIDEO_BATCH_SQL),
     "extract_channel_snapshots": (extract.extract_channel_snapshots, extract.CHANNEL_RUN_SNAPSHOTS_SQL),
+    "resume_fetch": (extract.resume_fetch, extract.SENDABLE_REQUESTS_SQL),
     "json_key_profile": (extract.json_key_profile, extract.JSON_KEY_PROFILE_SQL),
     "entity_fields": (entities.entity_fields, entities.ENTITY_FIELDS_SQL),
     "entity_stats": (entities.entity_stats, entities.ENTITY_STAT_ROWS_SQL),

@@ -10,6 +10,7 @@ from vidlens.schemas import RESPONSES
 from vidlens.session import materialize, use_utc
 from vidlens.sources import responses as r
 from vidlens.sources.files import read_landed, write_csv
+from vidlens.sources.rounds import next_requests
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,11 @@ def extract_channel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.extract_channel_snapshots(_responses(spark, data_dir))
 
 
+def resume_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request that can be sent now to complete the landed fetches."""
+    return next_requests(_responses(spark, data_dir))
+
+
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bodies per endpoint, top-level key and value type."""
     return r.json_key_profile(_responses(spark, data_dir))
@@ -191,9 +197,11 @@ FROM i
 CHANNEL_RUN_SNAPSHOTS_SQL = f"""
 WITH c AS ({CHANNEL_ROWS_SQL}),
 runs AS (SELECT CAST(fetched_at AS DATE) AS d, min(fetched_at) AS extracted_at
-         FROM api_responses WHERE endpoint = 'channels' GROUP BY ALL)
+         FROM api_responses WHERE endpoint = 'channels' GROUP BY ALL),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY CAST(extracted_at AS DATE), channel_title
+                                        ORDER BY extracted_at, subscriber_count, video_count, view_count) AS n FROM c)
 SELECT r.extracted_at, c.channel_title, c.subscriber_count, c.video_count, c.view_count
-FROM c JOIN runs r ON CAST(c.extracted_at AS DATE) = r.d
+FROM firsts c JOIN runs r ON CAST(c.extracted_at AS DATE) = r.d WHERE c.n = 1
 """
 
 _FIELDS = ("channel_title NULLS FIRST, published_at NULLS FIRST, title NULLS FIRST, view_count NULLS FIRST, "
@@ -226,6 +234,30 @@ SELECT endpoint, key,
 FROM k GROUP BY ALL
 """
 
+SENDABLE_REQUESTS_SQL = f"""
+WITH m AS (SELECT DISTINCT *, CAST(fetched_at AS DATE) AS fetch_date, coalesce(({_REASON}) = 'no_items', true) AS answered FROM api_responses),
+channels AS (SELECT fetch_date, 'channels' AS endpoint, seed AS target, 'contentDetails,statistics,snippet' AS part,
+                    CAST(NULL AS INTEGER) AS max_results, CAST(NULL AS VARCHAR) AS page_token
+             FROM m WHERE endpoint = 'channels' GROUP BY fetch_date, seed HAVING NOT bool_or(answered)),
+c AS ({CHANNEL_ROWS_SQL}),
+playlists AS (SELECT DISTINCT CAST(extracted_at AS DATE) AS fetch_date, uploads_playlist AS target FROM c WHERE uploads_playlist IS NOT NULL),
+pages AS (SELECT fetch_date, seed AS target, page_no, arg_max(coalesce(json_extract_string(body, '$.nextPageToken'), ''), fetched_at) AS token,
+                 arg_max(coalesce(json_array_length(body, '$.items'), 0), fetched_at) AS n
+          FROM m WHERE endpoint = 'playlistItems' AND answered GROUP BY ALL),
+gapless AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetch_date, target ORDER BY page_no) AS nth FROM pages) WHERE nth = page_no),
+before AS (SELECT fetch_date, target, sum(n) AS n, arg_max(token, page_no) AS token FROM gapless GROUP BY ALL),
+listings AS (SELECT p.fetch_date, 'playlistItems', p.target, 'snippet', CAST(least(50, 400 - coalesce(b.n, 0)) AS INTEGER), b.token
+             FROM playlists p LEFT JOIN before b USING (fetch_date, target) WHERE b.n IS NULL OR (b.token <> '' AND b.n < 400)),
+asked AS (SELECT DISTINCT fetch_date, unnest(string_split(seed, ',')) AS video_id FROM m WHERE endpoint = 'videos' AND answered),
+k AS ({KEPT_ENTRIES_SQL}),
+missing AS (SELECT listing_date AS fetch_date, playlist_id, video_id, min(entry_no) AS entry_no FROM k
+            WHERE video_id IS NOT NULL AND (listing_date, video_id) NOT IN (SELECT (fetch_date, video_id) FROM asked) GROUP BY ALL),
+dealt AS (SELECT *, (row_number() OVER (PARTITION BY fetch_date, playlist_id ORDER BY entry_no) - 1) // 50 AS row_no FROM missing),
+videos AS (SELECT fetch_date, 'videos', string_agg(video_id, ',' ORDER BY entry_no), 'contentDetails,snippet,statistics', NULL, NULL
+           FROM dealt GROUP BY fetch_date, playlist_id, row_no)
+SELECT * FROM channels UNION ALL SELECT * FROM listings UNION ALL SELECT * FROM videos
+"""
+
 REJECTED_RESPONSES_SQL = f"""
 SELECT endpoint, seed, page_no, fetched_at, status, attempts, {_REASON} AS reason
 FROM api_responses WHERE ({_REASON}) IS NOT NULL

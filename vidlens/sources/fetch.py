@@ -98,12 +98,12 @@ def _request(transport: Transport, endpoint: str, params: dict, attempts: int,
 
 def _walk(seed: str, fixed: dict, transport: Transport, endpoint: str, paging: Paging,
           max_items: int | None, page_size: int, attempts: int, wait: float,
-          pause: float = 0.0) -> Iterator[dict]:
-    got, page_no, cont = 0, 1, None
+          pause: float = 0.0, seed_param: str = "seed") -> Iterator[dict]:
+    got, page_no, cont, seen = 0, 1, None, []
     while True:
         if pause and page_no > 1:
             time.sleep(pause)
-        params = {**fixed, "seed": seed}
+        params = {**fixed, seed_param: seed}
         if paging.kind != "none":
             size = page_size if max_items is None else min(page_size, max_items - got)
             params[paging.size_param] = size
@@ -117,18 +117,22 @@ def _walk(seed: str, fixed: dict, transport: Transport, endpoint: str, paging: P
             params[paging.url_param] = cont
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         status, body, used, error = _request(transport, endpoint, params, attempts, wait)
-        yield {"endpoint": endpoint, "seed": seed, "page_no": page_no, "fetched_at": fetched_at,
-               "status": status, "attempts": used, "error": error, "body": body}
-        if status != 200 or paging.kind == "none":
-            return
         try:
-            doc = json.loads(body) if body else {}
+            doc = json.loads(body) if body and status == 200 else {}
         except ValueError:
-            return
+            doc = {}
         items = doc.get(paging.items_key) if isinstance(doc, dict) else None
-        if not isinstance(items, list) or not items:
+        # Where pages are only counted, the end shows as a shorter or an empty page, or as the same one again and again.
+        counted = status == 200 and page_no > 1 and paging.kind in ("offset", "page_number")
+        if counted and (not items or seen[-2:] == [items, items]):
+            return
+        yield {"endpoint": endpoint, "seed": seed, "page_no": page_no, "fetched_at": fetched_at,
+               "status": status, "attempts": used, "error": error, "body": body}
+        if status != 200 or paging.kind == "none" or not isinstance(items, list) or not items:
+            return
+        if counted and len(items) < len(seen[0]):
             return
-        got += len(items)
+        got, seen = got + len(items), [*seen[:1], *seen[-1:], items]
         if max_items is not None and got >= max_items:
             return
         if paging.kind == "token":
@@ -145,11 +149,12 @@ def _walk(seed: str, fixed: dict, transport: Transport, endpoint: str, paging: P
 def fetch_pages(seeds: DataFrame, transport: Transport, endpoint: str, paging: Paging = Paging(),
                 max_items: int | None = 400, page_size: int = 50, attempts: int = 3,
                 wait: float = 5.0, seed_col: str = "seed", partitions: int | None = None,
-                pause: float = 0.0) -> DataFrame:
+                pause: float = 0.0, seed_param: str | None = None) -> DataFrame:
     """Expand a table of seeds into landed responses, one row per request.
 
     Columns of ``seeds`` other than ``seed_col`` are sent as fixed request
-    parameters and carried, as text, onto every row landed for that seed.
+    parameters and carried, as text, onto every row landed for that seed. The seed
+    itself is sent as ``seed_param``, by default the name of its column.
     ``wait`` is the delay between attempts of one request; ``pause`` is the
     delay between consecutive requests of a task, which with ``partitions``
     bounds the request rate against the API quota.
@@ -170,7 +175,7 @@ def fetch_pages(seeds: DataFrame, transport: Transport, endpoint: str, paging: P
                     time.sleep(pause)
                 fixed = {c: (None if pd.isna(rec[c]) else str(rec[c])) for c in extra}
                 for landed in _walk(str(rec[seed_col]), fixed, transport, endpoint, paging,
-                                    max_items, page_size, attempts, wait, pause):
+                                    max_items, page_size, attempts, wait, pause, seed_param or seed_col):
                     rows.append({**landed, **fixed})
             out = pd.DataFrame(rows, columns=[*out_schema.fieldNames()])
             yield out.astype({"page_no": "Int32", "status": "Int32", "attempts": "Int32"})

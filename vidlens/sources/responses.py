@@ -238,17 +238,20 @@ def extract_video_batch(responses: DataFrame, n: int = MAX_LISTING_ITEMS,
 
 
 def extract_channel_snapshots(responses: DataFrame) -> DataFrame:
-    """One raw snapshot per channel per fetch date, timed once per run.
+    """One raw snapshot per channel title and fetch date, timed once per run.
 
     The run's time is the earliest ``fetched_at`` among that date's channel
-    responses, usable or not, so every channel of a run shares it.
+    responses, usable or not, so every channel of a run shares it. Of several
+    responses of a channel on one date the earliest counts, ties going to the
+    smallest counters.
     """
     chans = responses.where(F.col("endpoint") == "channels")
     run_time = chans.groupBy(F.to_date("fetched_at").alias("_d")).agg(
         F.min("fetched_at").alias("extracted_at"))
-    rows = parse_channel_responses(responses).rows.withColumn("_d", F.to_date("extracted_at"))
-    return rows.drop("extracted_at").join(run_time, on="_d").select(
-        "extracted_at", "channel_title", "subscriber_count", "video_count", "view_count")
+    counters = F.struct("subscriber_count", "video_count", "view_count")
+    rows = parse_channel_responses(responses).rows.groupBy(F.to_date("extracted_at").alias("_d"), "channel_title").agg(
+        F.min(F.struct("extracted_at", counters.alias("counters"))).alias("first"))
+    return rows.join(run_time, on="_d").select("extracted_at", "channel_title", "first.counters.*")
 
 
 def _value_type(v: Column) -> Column:
