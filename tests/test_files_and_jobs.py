@@ -100,8 +100,7 @@ def test_streams_equal_batch_across_restarts(spark, scratch):
     os.makedirs(landing_v)
     os.makedirs(landing_s)
     stored = spark.createDataFrame([], VIDEOS)
-    state = ingest.VideoState(spark, os.path.join(scratch, "state"))
-    state.table.publish(state.table.stage(merge.as_video_state(stored), 0))
+    state = VersionedTable(spark, os.path.join(scratch, "state"))
     history = AppendOnlyTable(spark, os.path.join(scratch, "history"))
     files = [[r for r in VIDEO_ROWS if r[-1] == f] for f in ("f2", "f1")]   # late file lands last
     logs = [[r for r in LOG_ROWS if r[-1] == f] for f in ("f1", "f2")]
@@ -111,17 +110,17 @@ def test_streams_equal_batch_across_restarts(spark, scratch):
         ingest.ingest_videos_stream(spark, landing_v + "/*", state, os.path.join(scratch, "cv")).awaitTermination()
         ingest.ingest_snapshots_stream(spark, landing_s + "/*", history, os.path.join(scratch, "cs")).awaitTermination()
     batch_videos = merge.upsert_videos(stored, cleaning.clean_videos(_raw_videos(spark, VIDEO_ROWS)).rows)
-    assert sorted(state.read().collect()) == sorted(batch_videos.collect())
+    assert sorted(merge.video_table(state.read()).collect()) == sorted(batch_videos.collect())
     batch_snaps = merge.append_snapshots(spark.createDataFrame([], SNAPSHOTS),
                                          cleaning.clean_channel_log(_raw_log(spark, LOG_ROWS)).rows)
     assert sorted(history.read(schema=SNAPSHOTS).collect()) == sorted(batch_snaps.collect())
     # A rerun with nothing new changes nothing.
     ingest.ingest_videos_stream(spark, landing_v + "/*", state, os.path.join(scratch, "cv")).awaitTermination()
-    assert sorted(state.read().collect()) == sorted(batch_videos.collect())
+    assert sorted(merge.video_table(state.read()).collect()) == sorted(batch_videos.collect())
 
 
 def test_video_stream_continues_under_a_new_checkpoint(spark, scratch):
-    state = ingest.VideoState(spark, os.path.join(scratch, "state"))
+    state = VersionedTable(spark, os.path.join(scratch, "state"))
     for i, name in enumerate(("f1", "f2")):
         landing = os.path.join(scratch, f"landing{i}")
         os.makedirs(landing)
@@ -129,7 +128,7 @@ def test_video_stream_continues_under_a_new_checkpoint(spark, scratch):
         for checkpoint in (f"c{i}", f"again{i}"):  # the second run replays the same files
             ingest.ingest_videos_stream(spark, landing + "/*", state, os.path.join(scratch, checkpoint)).awaitTermination()
     whole = merge.upsert_videos(spark.createDataFrame([], VIDEOS), cleaning.clean_videos(_raw_videos(spark, VIDEO_ROWS)).rows)
-    assert sorted(state.read().collect()) == sorted(whole.collect())
+    assert sorted(merge.video_table(state.read()).collect()) == sorted(whole.collect())
 
 
 def test_unparseable_publication_time_is_quarantined(spark):

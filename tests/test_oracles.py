@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.support import assert_same, duck
-from vidlens.plans import entities, explore, extract, load, reports, transform
+from vidlens.plans import entities, explore, extract, load, publish, reports, transform
 
 CASES = {
     "clean_videos": (transform.clean_videos, transform.CLEAN_VIDEOS_SQL),
@@ -23,6 +23,9 @@ CASES = {
     "refresh_warehouse": (load.refresh_warehouse, load.MERGED_VIDEOS_SQL),
     "append_snapshots": (load.append_snapshots, load.HISTORY_PLUS_NEW_SNAPSHOTS_SQL),
     "assign_snapshot_ids": (load.assign_snapshot_ids, load.SNAPSHOT_KEY_IDS_SQL),
+    "publish_reports": (publish.publish_reports, publish.PUBLISHED_FIGURES_SQL),
+    "report_changes": (publish.report_changes, publish.CHANGED_FIGURES_SQL),
+    "dashboard_totals": (publish.dashboard_totals, publish.VIDEO_TOTALS_SQL),
     "require_rows": (load.require_rows, load.BATCH_ROW_COUNTS_SQL),
     "video_null_audit": (load.video_null_audit, load.MISSING_VIDEO_FIELDS_SQL),
     "snapshot_null_audit": (load.snapshot_null_audit, load.MISSING_SNAPSHOT_FIELDS_SQL),

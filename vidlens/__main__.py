@@ -17,7 +17,7 @@ import argparse
 
 from vidlens.plans import entities, explore, extract, history, load, reports, transform, weekly
 from vidlens.session import build_session
-from vidlens.sources.warehouse import AppendOnlyTable
+from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 from vidlens.streaming import ingest
 
 REPORT_MODULES = (reports, load, transform, extract, entities, explore, history)
@@ -81,8 +81,8 @@ def main(argv: list[str] | None = None) -> None:
                                    args.landing, args.warehouse, strict=args.strict)
         result.reports["videos_per_channel"].show(truncate=False)
     elif args.command == "stream-videos":
-        state = ingest.VideoState(spark, args.state, seed=args.seed)
-        ingest.ingest_videos_stream(spark, args.landing, state, args.checkpoint).awaitTermination()
+        videos = VersionedTable(spark, args.state, seed=args.seed)
+        ingest.ingest_videos_stream(spark, args.landing, videos, args.checkpoint).awaitTermination()
     elif args.command == "stream-snapshots":
         snapshots = AppendOnlyTable(spark, args.history, seed=args.seed)
         ingest.ingest_snapshots_stream(spark, args.landing, snapshots, args.checkpoint).awaitTermination()

@@ -39,7 +39,9 @@ def batch_order_key() -> Column:
 
 
 def as_video_state(videos: DataFrame) -> DataFrame:
-    """A stored videos table as merge state: rows that predate every batch."""
+    """A stored videos table as merge state. Without order keys, its rows predate every batch."""
+    if set(_STATE_KEYS) <= set(videos.columns):
+        return videos.select(*VIDEO_COLUMNS, *_STATE_KEYS)
     order_type = "struct<t: timestamp_ntz, f: string, v: bigint, l: bigint, c: bigint>"
     return videos.select(*VIDEO_COLUMNS, *[F.lit(None).cast(order_type).alias(k) for k in _STATE_KEYS])
 

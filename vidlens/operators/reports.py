@@ -263,3 +263,27 @@ def heatmap_matrix(heatmap: DataFrame, metric: str = "videos", key: str = "chann
     return (heatmap.groupBy(key, "publish_weekday")
                    .pivot("publish_hour", list(range(24)))
                    .agg(F.first(metric)))
+
+
+GRAINS = ["hour", "day", "month", "year"]
+
+
+def dashboard_totals(videos: DataFrame) -> DataFrame:
+    """Sums and counts that add up: per channel and for all, by hour, day, month and year of publication, and altogether.
+
+    Any figure of the dashboard for any selection of channels and times is a sum of rows of one grain, or a quotient of two
+    sums. The videos are read once: hours are summed first, and everything coarser comes from those sums.
+    ``channel_title`` is null for all channels together, ``period`` (UTC) for the grain ``all``.
+    """
+    count = lambda condition: F.count(F.when(condition, 1))
+    measures = {"videos": F.count("*"), "viral_videos": count(F.col("performance_class") == "viral"), "views": F.sum("view_count"), "likes": F.sum("like_count"),
+                "comments": F.sum("comment_count"), "seconds": F.sum("duration_seconds"), "engagement_videos": F.count("engagement_rate"),
+                "engagement_sum": F.sum("engagement_rate")}
+    hours = videos.groupBy("channel_title", F.date_trunc("hour", "published_at").alias("hour")).agg(*[m.alias(name) for name, m in measures.items()])
+    periods = [F.date_trunc(grain, "hour").cast("timestamp_ntz").alias(grain) for grain in GRAINS]
+    hours = hours.select("channel_title", *periods, *measures)
+    channel, times = F.col("channel_title"), [F.col(grain) for grain in GRAINS]
+    sets = [[*scope, *time] for scope in ([channel], []) for time in ([], *([t] for t in times))]
+    grain = F.coalesce(*[F.when(F.grouping(g) == 0, F.lit(g)) for g in GRAINS], F.lit("all"))
+    summed = hours.groupingSets(sets, channel, *times).agg(grain.alias("grain"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
+    return summed.where("videos > 0").select("channel_title", "grain", F.coalesce(*times).alias("period"), *measures)

@@ -70,6 +70,36 @@ class RefreshResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def stage_merged(videos: VersionedTable, clean_batch: DataFrame) -> tuple[str, int]:
+    """Write the videos table with ``clean_batch`` folded in as an unpublished version: its folder and number.
+
+    The table keeps the order keys of what it was merged from, so batch loads and streams can take turns, and
+    files that arrive late, in any load, give the same table as in order.
+    """
+    latest = videos.latest()
+    version = 1 if latest is None else latest + 1
+    merged = merge.merge_video_state(merge.as_video_state(videos.read(latest, schema=VIDEOS)), clean_batch)
+    return videos.stage(merged, version, sort_within=VIDEO_FILE_ORDER), version
+
+
+def load_videos(raw_video_batch: DataFrame, videos: VersionedTable, quarantine: str | None = None) -> DataFrame:
+    """Clean one batch of landed video files, check the merged table and publish it; returns the videos table.
+
+    Rows whose publication time can't be read are written to ``quarantine`` with the reason.
+    """
+    cleaned = cleaning.clean_videos(raw_video_batch)
+    if quarantine:
+        cleaned.quarantined.write.mode("append").parquet(quarantine)
+    staged, version = stage_merged(videos, materialize(cleaned.rows, "clean-videos"))
+    try:
+        quality.check_constraints(video_checks(videos.read_staged(staged)), "videos")
+    except quality.ConstraintError:
+        videos.discard(staged)
+        raise
+    videos.publish(staged)
+    return merge.video_table(videos.read(version))
+
+
 def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: DataFrame,
             videos: VersionedTable, snapshots: AppendOnlyTable,
             batch_id: str | None = None) -> RefreshResult:
@@ -89,10 +119,7 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
     clean_videos = materialize(cleaning.clean_videos(raw_video_batch).rows, "clean-videos")
     clean_log = materialize(clean_log, "clean-channel-log")
 
-    current = videos.read(schema=VIDEOS)
-    merged = merge.upsert_videos(current.select(*VIDEO_COLUMNS), clean_videos)
-    version = (videos.latest() or 0) + 1
-    staged_videos = videos.stage(merged, version, sort_within=VIDEO_FILE_ORDER)
+    staged_videos, version = stage_merged(videos, clean_videos)
 
     history = snapshots.read(schema=SNAPSHOTS)
     staged_snapshots = None
@@ -117,7 +144,7 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
     if staged_snapshots:
         snapshots.publish(staged_snapshots)
 
-    table = videos.read(version)
+    table = merge.video_table(videos.read(version))
     history = snapshots.read(schema=SNAPSHOTS)
     reports = {
         "videos_per_channel": videos_per_channel_report(table),

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vidlens.operators import cleaning, merge
-from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEO_COLUMNS, VIDEOS
+from vidlens.plans.load import stage_merged
+from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS
 from vidlens.session import use_utc
 from vidlens.sources.files import CSV_OPTIONS, READ_ONLY
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
@@ -73,33 +74,15 @@ def ingest_snapshots_stream(spark: SparkSession, landing: str, history: AppendOn
                   .trigger(availableNow=True).start())
 
 
-class VideoState:
-    """The current-state videos table plus the order keys the stream's merge needs."""
-
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
-        self.table = VersionedTable(spark, root, seed=None)
-        self.spark, self.seed = spark, seed
-
-    def read_state(self, version: int | None = None) -> DataFrame:
-        if self.table.latest() is None and version is None:
-            if self.seed is None:
-                return merge.as_video_state(self.spark.createDataFrame([], VIDEOS))
-            return merge.as_video_state(self.spark.read.parquet(self.seed).select(*VIDEO_COLUMNS))
-        return self.table.read(version)
-
-    def read(self) -> DataFrame:
-        """The public videos table."""
-        return merge.video_table(self.read_state())
-
-
-def ingest_videos_stream(spark: SparkSession, landing: str, state: VideoState, checkpoint: str,
+def ingest_videos_stream(spark: SparkSession, landing: str, videos: VersionedTable, checkpoint: str,
                          quarantine: str | None = None, fmt: str = "csv",
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Fold newly landed extract files into the current-state videos table.
 
     Every landed file is one batch for cleaning, so outlier fences are
     computed per file and never depend on how files group into micro-batches.
-    Every micro-batch adds a version to the table, whatever its number, so a
+    The table is that of the batch load: each continues from what the other
+    left. Every micro-batch adds a version, whatever its number, so a
     stream with a new checkpoint folder continues an existing table. The merge
     is idempotent and independent of order: a replayed micro-batch changes
     nothing, and a late file never rolls metrics back past a newer row.
@@ -109,10 +92,8 @@ def ingest_videos_stream(spark: SparkSession, landing: str, state: VideoState, c
     def apply(batch: DataFrame, batch_id: int) -> None:
         cleaned = cleaning.clean_videos(batch)
         _write_quarantine(cleaned.quarantined, quarantine, batch_id)
-        latest = state.table.latest()
-        version = 0 if latest is None else latest + 1
-        merged = merge.merge_video_state(state.read_state(latest), cleaned.rows)
-        state.table.publish(state.table.stage(merged, version, sort_within=["channel_title", "published_at"]))
+        staged, _ = stage_merged(videos, cleaned.rows)
+        videos.publish(staged)
 
     stream = _read_landing(spark, landing, RAW_VIDEOS, fmt, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(apply)
