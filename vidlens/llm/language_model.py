@@ -10,6 +10,7 @@ few times. Every text is cut into runs from its first word to its last, and each
 from __future__ import annotations
 
 from collections import Counter
+from copy import deepcopy
 from itertools import repeat
 
 import numpy as np
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlens.llm.common import fold, map_batches, small_batches
+from vidlens.llm.common import fold, map_batches, most_frequent, small_batches
 from vidlens.llm.recurrent import PADDING, RecurrentModel
 from vidlens.session import materialize, read_table
 
@@ -98,7 +99,7 @@ def train(runs: DataFrame, counts: np.ndarray) -> RecurrentModel:
         def run(batches, start=start):
             found = [run for batch in batches for run in batch["run"]]
             if found:
-                own = start.value
+                own = deepcopy(start.value)  # a worker's next task must start from the same weights
                 own.train(np.frombuffer(b"".join(sorted(found)), "<i2").reshape(-1, RUN)[np.random.default_rng(0).permutation(len(found))].astype(np.int64))
                 parts = np.array_split(own.flat(), 16)
                 yield pd.DataFrame({"part": range(16), "values": [p.astype("<f4").tobytes() for p in parts]})
@@ -121,7 +122,7 @@ def language_scores(docs: DataFrame, training: DataFrame, batch_tokens: int = 2_
     spark = docs.sparkSession
     totals = materialize(token_totals(training), "token-totals")
     all_tokens, distinct = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = totals.orderBy(F.desc("n"), "word").limit(LOOKUP).toPandas()
+    top = most_frequent(totals, "n", LOOKUP).toPandas().sort_values(["n", "word"], ascending=[False, True])
     known = {word: i for i, word in enumerate(map(bytes, top["word"]))}
     counts = top["n"].to_numpy(np.float64)
     others = all_tokens - counts[:VOCABULARY].sum()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlens.llm.common import Memo, fold, small_batches
-from vidlens.session import read_table
+from vidlens.session import materialize, read_table
 
 BUCKETS = 1 << 16
 LONGEST, OVERLAP = 40, 5  # characters of a word; so many are shared that every n-gram is whole in one part
@@ -39,11 +39,11 @@ def split_words(text: str | None) -> list[str]:
 
 
 def subwords(word: str) -> np.ndarray:
-    """Bucket numbers of the character 3- to 6-grams of a word, without outer punctuation or case."""
+    """32-bit hashes of the character 3- to 6-grams of a word, without outer punctuation or case."""
     core = word.lower().strip(".,;:!?\"'()[]{}<>|*#$%&") or word
     marked = f"<{core}>"
     grams = {marked, *(marked[i:i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1))}
-    return np.fromiter((zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in sorted(grams)), np.int64, len(grams))
+    return np.fromiter((zlib.crc32(g.encode("utf-8", "surrogatepass")) for g in sorted(grams)), np.int64, len(grams))
 
 
 def worst_passage(words: np.ndarray) -> tuple[float, int]:
@@ -57,17 +57,27 @@ def worst_passage(words: np.ndarray) -> tuple[float, int]:
 
 @dataclass
 class ToxicityModel:
-    """``weights``: what each n-gram adds to the log-odds; ``bias``: the log-odds of an empty text."""
+    """``weights``: what each n-gram adds to the log-odds; ``bias``: the log-odds of an empty text.
+
+    ``known`` has the sorted hashes of the n-grams that were seen in training. Others share buckets with those, but
+    say nothing: a text made of unseen n-grams alone scores like an empty one.
+    """
 
     weights: np.ndarray
     bias: float
+    known: np.ndarray
 
     def __getstate__(self) -> dict:
-        return {"weights": self.weights, "bias": self.bias}
+        return {"weights": self.weights, "bias": self.bias, "known": self.known}
+
+    def weigh(self, word: str) -> float:
+        grams = subwords(word)
+        at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
+        return float((self.weights[grams % BUCKETS] * (self.known[at] == grams)).mean()) if len(self.known) else 0.0
 
     @cached_property  # a broadcast model keeps its known words from one task of a worker to the next
     def score(self) -> Callable[[str | None], float]:
-        by_word = Memo(lambda word: float(self.weights[subwords(word)].mean()))
+        by_word = Memo(self.weigh)
 
         def score(text: str | None) -> float:
             words = split_words(text)
@@ -83,8 +93,11 @@ def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 8, ra
 
     The vectors start along the softmax's own direction, by how much more common an n-gram is among
     toxic texts (log-odds, smoothed by 1 % of the texts, so rare n-grams start at zero). Every epoch
-    first finds each text's worst passage under the current model. Both classes weigh the same.
+    first finds each text's worst passage under the current model. Both classes weigh the same. Without texts of both
+    classes nothing can be told apart, and every text scores as if it were clean.
     """
+    if len(set(toxic)) < 2:
+        return ToxicityModel(np.zeros(BUCKETS), -30.0, np.zeros(0, np.int64))
     rng = np.random.default_rng(seed)
     numbers: dict[str, int] = {}
     docs = [np.array([numbers.setdefault(w, len(numbers)) for w in split_words(t)], np.int64) for t in texts]
@@ -92,6 +105,8 @@ def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 8, ra
     lengths = np.array([len(g) for g in grams] or [1])
     starts = np.concatenate([[0], np.cumsum(lengths)])
     flat = np.concatenate(grams or [np.zeros(1, np.int64)])
+    known, flat = np.unique(flat), flat % BUCKETS
+    grams = [g % BUCKETS for g in grams]
     target = np.asarray(toxic, np.float64)
     importance = np.where(target == 1, 0.5 / max(target.mean(), 1e-9), 0.5 / max(1 - target.mean(), 1e-9)) if len(target) else target
     soft, bias = rng.normal(0, 1, (size, 2)), np.array([1.0, -1.0])
@@ -130,11 +145,13 @@ def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 8, ra
             soft -= rate * bag.T @ error
             bias -= rate * error.sum(axis=0)
     slope = soft[:, 1] - soft[:, 0]
-    return ToxicityModel(vectors @ slope, float(bias[1] - bias[0]))
+    return ToxicityModel(vectors @ slope, float(bias[1] - bias[0]), known)
+
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of at most ``per_class`` texts of each label, chosen by a hash of the id.
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> tuple[list[str], list[int]]:
-    """At most ``per_class`` texts of each label, chosen by a hash of the id; this bounds training.
+    This bounds training.
 
     Rows without an id, a text or a label, and ids with more than one label, are left out.
     """
@@ -143,8 +160,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -
     chosen = [known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for value in (0, 1)]
     ids = chosen[0].union(chosen[1])
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-    rows = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic")).toPandas().sort_values("doc_id")
-    return rows["text"].tolist(), rows["toxic"].tolist()
+    return rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic"))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -165,9 +181,21 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def model_for(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model trained on labelled documents outside the held-out third."""
-    texts, toxic = sample_labelled(docs, labels.where(fold("doc_id", 3) != 1))
-    return train(texts, toxic)
+    """A model trained on labelled documents outside the held-out third.
+
+    One task reads the sample and trains; only the model's numbers come to the driver.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *batches]).sort_values("doc_id")
+        model = train(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias], "known": [model.known.tobytes()]})
+
+    sample = materialize(sample_labelled(docs, labels.where(fold("doc_id", 3) != 1)), "labelled-sample")
+    found = sample.coalesce(1).mapInPandas(run, "weights binary, bias double, known binary").first()
+    if found is None:
+        return train([], [])
+    return ToxicityModel(np.frombuffer(found["weights"]), found["bias"], np.frombuffer(found["known"], np.int64))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
