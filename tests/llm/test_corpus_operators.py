@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from vidlens.llm import language_model, mixing, near_duplicates, packing, quality, recurrent, toxicity
+from vidlens.llm import language_model, mixing, near_duplicates, packing, quality, recurrent, secret_scan, toxicity
 from vidlens.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -281,3 +281,35 @@ def test_language_scores(spark, monkeypatch):
         assert got[i].score == pytest.approx(base, rel=0.3)
     assert language_model.language_scores(odd_table(spark), docs).count() == 6
     assert language_model.language_scores(docs, docs.limit(0)).count() == len(texts)
+
+
+def test_columns_with_the_operators_own_names_are_kept(spark, scratch):
+    """Made up for the test: a password, and columns named like those that the operators work with."""
+    names = ["row_no", "kept", "score", "spans", "_blob", "_clean", "_row", "row", "lines", "words", "run", "content", "class_id"]
+    text = "one two three four five six seven password=letmein99 eight"
+    docs = spark.createDataFrame([(i, text, "en", None, *names) for i in (1, 2)], f"doc_id long, text string, lang string, source string, {', '.join(f'{n} string' for n in names)}")
+    own = lambda rows: {tuple(row[n] for n in names) for row in rows}
+    first, = near_duplicates.without_near_duplicates(docs).collect()
+    assert first["doc_id"] == 1 and own([first]) == {tuple(names)}
+    clean = secret_scan.redacted(docs, f"{scratch}/ledger").collect()
+    assert len(clean) == 2 and own(clean) == {tuple(names)} and "letmein" not in clean[0]["text"]
+    assert own(toxicity.without_toxic(docs, toxicity.train(["fine"], [0])).collect()) == {tuple(names)}
+    judged = quality.quality_verdicts(docs)
+    assert set(names) <= set(judged.columns) and judged.select("lines", "words", "run", "row").distinct().collect() == [("lines", "words", "run", "row")]
+
+
+def test_toxicity_of_unseen_letters_and_of_one_class():
+    """Made up for the test: invented insults, and words in letters that training never saw."""
+    clean, toxic = ["a calm walk by the river"] * 40, ["you utter blorghead"] * 40
+    model = toxicity.train(clean + toxic, [0] * 40 + [1] * 40)
+    assert model.score("you blorgheads") > 0.7 > model.score("a calm river")
+    assert {model.score("жук ёлка щука " * n) for n in (1, 5, 50)} == {model.score("")}
+    assert toxicity.train(clean, [0] * 40).score("anything at all") < 0.01
+
+
+def test_language_scores_do_not_depend_on_the_order_of_tasks(spark, monkeypatch):
+    """More training tasks than workers: each must start from the weights it was sent."""
+    monkeypatch.setattr(language_model, "TASK_RUNS", 2)
+    docs = spark.createDataFrame([(i, f"word{i % 7} is followed by word{i % 5} " * 40) for i in range(60)], "doc_id long, text string")
+    scores = [{r.doc_id: r.score for r in language_model.language_scores(docs.repartition(n, "doc_id"), docs).collect()} for n in (1, 4)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6)

@@ -48,6 +48,11 @@ def map_batches(df: DataFrame, make: Callable[[], Callable], schema: str) -> Dat
     return df.mapInPandas(run, schema)
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a row as one column ``_row``, so that their names can't clash with an operator's own."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: unsigned integers in, well-spread ones out."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from vidlens.llm.buckets import links_within
-from vidlens.llm.common import Memo, mixed, small_batches
+from vidlens.llm.common import Memo, mixed, small_batches, whole_row
 from vidlens.operators.components import connected_components
 from vidlens.session import materialize, read_table
 
@@ -162,7 +162,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = rows.groupBy("root").agg(F.min(first).alias("first"), F.count("*").alias("class_size"))
     found = rows.join(classes, "root").select("row_no", F.col("first.id").alias("class_id"), "class_size", "n_links",
                                               (F.col("row_no") == F.col("first.row_no")).alias("kept"))
-    return signed.select("row_no", "row.*").join(found, "row_no").drop("row_no")
+    return signed.join(found, "row_no").select("row.*", "class_id", "class_size", "n_links", "kept")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,4 +173,4 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each near-duplicate class, with the columns of ``docs``."""
-    return near_duplicate_classes(docs).where("kept").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return near_duplicate_classes(docs.select("doc_id", "text", whole_row(docs))).where("kept").select("_row.*")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlens.llm.common import whole_row
 from vidlens.session import materialize, read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -142,12 +143,14 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     group = F.to_json(F.array("lang", "source"))
+    added = ["text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"]
+    docs = docs.select("text", "lang", "source", whole_row(docs.drop(*added)))
     rows = materialize(text_statistics(docs).withColumn("base_failed", base_failed).withColumns(statistic_vector()).withColumn("_group", group), "quality")
     norm = robust_norms(rows.where("not base_failed").select("_group", "n_words", "word_chars", *STATISTICS), ["_group"])
     judged = rows.join(norm, "_group", "left").withColumn("distance", F.when(~F.col("base_failed"), F.sqrt(distance())))
     kept = ~F.col("base_failed") & (F.col("distance") <= DISTANCE**0.5)
     return judged.withColumn("kept", F.coalesce(kept, F.lit(False))).select(
-        *(c for c in rows.columns if c not in (*STATISTICS, "_group")), "distance", "kept")
+        "_row.*", *(c for c in rows.columns if c not in (*STATISTICS, "_group", "_row", "lang", "source")), "distance", "kept")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

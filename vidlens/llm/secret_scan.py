@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlens.llm.common import map_batches
+from vidlens.llm.common import map_batches, whole_row
 from vidlens.session import new_run_folder, read_table
 
 RULE_VERSION = 1
@@ -78,7 +78,7 @@ def redacted(docs: DataFrame, ledger: str) -> DataFrame:
 
     Overlapping secrets are replaced together. Rows without secrets, null texts included, are unchanged.
     """
-    marked = with_secrets(docs, ledger)
+    marked = with_secrets(docs.select("text", whole_row(docs)), ledger)
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def cut(done, span):
@@ -89,10 +89,11 @@ def redacted(docs: DataFrame, ledger: str) -> DataFrame:
     whole = F.aggregate("spans", start, cut, lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.char_length("text"))))
     has = F.size("spans") > 0
     out = marked.withColumn("_clean", F.when(has, whole).otherwise(F.col("text")))
+    row = lambda name: F.col(f"_row.`{name}`")
     changed = {"text": F.col("_clean")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(has, F.char_length("_clean")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return out.select(*(changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns))
+        changed["n_chars"] = F.when(has, F.char_length("_clean")).otherwise(row("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return out.select(*(changed.get(c, row(c)).alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

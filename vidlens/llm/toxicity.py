@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlens.llm.common import Memo, fold, small_batches
+from vidlens.llm.common import Memo, fold, small_batches, whole_row
 from vidlens.session import materialize, read_table
 
 BUCKETS = 1 << 16
@@ -180,6 +180,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score("text"))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` whose score is below ``TOXIC_AT``, unchanged."""
+    return toxicity_scores(docs.select("text", whole_row(docs)), model).where(F.col("score") < TOXIC_AT).select("_row.*")
+
+
 def model_for(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model trained on labelled documents outside the held-out third.
 
