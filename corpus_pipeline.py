@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage's result is written as Parquet and read again as the next one's input, so a stage that
-fails repeats alone and no plan grows across stages.
+fails repeats alone and no plan grows across stages. Null and empty texts are never toxic, hold no secrets and are copies
+of each other; repeated rows are copies too. Further columns, whatever their names, go through all but the last stage.
 """
 
 from __future__ import annotations
@@ -12,15 +13,13 @@ from vidlens.llm.mixing import mixed_documents
 from vidlens.llm.near_duplicates import without_near_duplicates
 from vidlens.llm.packing import pack, read_tokenizer
 from vidlens.llm.secret_scan import redacted
-from vidlens.llm.toxicity import TOXIC_AT, model_for, toxicity_scores
+from vidlens.llm.toxicity import model_for, without_toxic
 from vidlens.session import materialize, new_run_folder, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
-    model = model_for(docs, read_table(spark, data_dir, "labels"))
-    names = [f"`{c}`" for c in docs.columns]
-    return toxicity_scores(docs, model).where(f"score < {TOXIC_AT}").select(*names)
+    return without_toxic(docs, model_for(docs, read_table(spark, data_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
