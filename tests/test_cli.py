@@ -8,6 +8,7 @@ from tests.conftest import data_root
 from vidlens.__main__ import main
 from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS
 from vidlens.sources.files import write_csv
+from vidlens.sources.warehouse import VersionedTable
 
 
 def test_report_command_writes_parquet(spark, scratch):
@@ -25,3 +26,14 @@ def test_transform_command_exports_csv(spark, scratch):
     write_csv(log.select([f.name for f in RAW_CHANNEL_LOG.fields]), logs)
     main(["transform", "--videos", vids, "--channels", logs, "--out", os.path.join(scratch, "out")])
     assert os.path.isdir(os.path.join(scratch, "out", "clean_videos"))
+
+
+def test_refresh_reads_files_under_the_api_names(spark, scratch):
+    """Made up for the test: one video and one snapshot, headed as the API names its fields."""
+    for name, lines in {"v.csv": ["timestamp,channelTitle,id,publishedAt,title,viewCount,likeCount,commentCount,duration",
+                                  "2024-01-06 10:30:00,c,v1,2024-01-01T00:00:00Z,t,5,1,1,PT10M"],
+                        "c.csv": ["timestamp_canal,title,subscriberCount,videoCount,viewCount", "2024-01-06 10:30:00,c,10,2,30"]}.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    main(["refresh", "--videos", f"{scratch}/v.csv", "--channels", f"{scratch}/c.csv", "--warehouse", f"{scratch}/wh", "--format", "named-csv"])
+    assert [r.video_id for r in VersionedTable(spark, f"{scratch}/wh/videos").read().collect()] == ["v1"]

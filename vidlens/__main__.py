@@ -1,7 +1,8 @@
 """Command line: run the load job, the weekly run, the streams, or a named report.
 
     python -m vidlens transform --videos PATH --channels PATH --out PATH [--format csv]
-    python -m vidlens refresh --videos PATH --channels PATH --warehouse PATH [--format csv]
+    python -m vidlens fetch --handles FILE --url URL --out PATH [--key-variable NAME]
+    python -m vidlens refresh --videos PATH --channels PATH --warehouse PATH [--format csv|named-csv|parquet]
     python -m vidlens weekly --responses PATH --landing PATH --warehouse PATH [--strict]
     python -m vidlens stream-videos --landing PATH --state PATH --checkpoint PATH
     python -m vidlens stream-snapshots --landing PATH --history PATH --checkpoint PATH
@@ -14,13 +15,18 @@ The session comes from ``spark-submit`` (or a local one when run directly);
 from __future__ import annotations
 
 import argparse
+import os
 
-from vidlens.plans import entities, explore, extract, history, load, reports, transform, weekly
+from pyspark.sql import functions as F
+
+from vidlens.plans import entities, explore, extract, history, load, publish, reports, transform, weekly
 from vidlens.session import build_session
+from vidlens.sources import rounds
+from vidlens.sources.fetch import HttpTransport
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 from vidlens.streaming import ingest
 
-REPORT_MODULES = (reports, load, transform, extract, entities, explore, history)
+REPORT_MODULES = (reports, load, transform, extract, entities, explore, history, publish)
 
 
 def _report(name: str):
@@ -47,7 +53,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--warehouse", required=True)
     p.add_argument("--seed-videos")
     p.add_argument("--seed-snapshots")
-    p.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    p.add_argument("--format", default="csv", choices=["csv", "named-csv", "parquet"])
+    p = sub.add_parser("fetch", help="fetch channels, their uploads and videos from the API, and land the responses")
+    p.add_argument("--handles", required=True, help="text file with one channel handle a line")
+    p.add_argument("--url", required=True, help="the API's address, without the endpoint")
+    p.add_argument("--key-variable", default="API_KEY", help="environment variable that holds the API key")
+    p.add_argument("--out", required=True)
+    p.add_argument("--parallel", type=int, default=8, help="tasks that send requests at the same time")
     p = sub.add_parser("weekly", help="land, clean, merge and validate from landed responses")
     p.add_argument("--responses", required=True)
     p.add_argument("--landing", required=True)
@@ -70,6 +82,10 @@ def main(argv: list[str] | None = None) -> None:
         for name, df in transform.run_transform(spark, args.videos, args.channels, args.out,
                                                 args.format).items():
             print(f"{name}: {df.count()} rows")
+    elif args.command == "fetch":
+        handles = spark.read.text(args.handles).select(F.current_date().alias("fetch_date"), F.trim("value").alias("handle")).where("handle <> ''")
+        send = rounds.sender(HttpTransport(args.url, os.environ.get(args.key_variable)), parallel=args.parallel)
+        rounds.as_responses(rounds.fetch_from_handles(handles.distinct(), send)).write.mode("errorifexists").parquet(args.out)
     elif args.command == "refresh":
         result = load.refresh_warehouse_job(spark, args.videos, args.channels, args.warehouse,
                                             args.seed_videos, args.seed_snapshots, fmt=args.format)

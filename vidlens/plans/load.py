@@ -13,7 +13,7 @@ from vidlens.operators import cleaning, merge, quality
 from vidlens.plans.transform import CLEAN_CHANNEL_LOG_SQL, CLEAN_VIDEOS_SQL, raw_videos
 from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEO_COLUMNS, VIDEOS
 from vidlens.session import materialize, new_run_folder, read_table, use_utc
-from vidlens.sources.files import read_landed
+from vidlens.sources.files import CHANNEL_CSV_NAMES, VIDEO_CSV_NAMES, read_landed, read_named_csv
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 
 VIDEO_NOT_NULL = ["video_id", "extracted_at", "channel_title", "published_at"]
@@ -160,9 +160,14 @@ def refresh_warehouse_job(spark: SparkSession, video_batch_path: str, channel_lo
                           warehouse_root: str, seed_videos: str | None = None,
                           seed_snapshots: str | None = None, fmt: str = "parquet",
                           batch_id: str | None = None) -> RefreshResult:
-    """The load job's entry point: batch locations in, warehouse location to update."""
-    raw = read_landed(spark, video_batch_path, RAW_VIDEOS, fmt)
-    log = read_landed(spark, channel_log_path, RAW_CHANNEL_LOG, fmt)
+    """The load job's entry point: batch locations in, warehouse location to update.
+
+    ``fmt`` is ``parquet``, ``csv`` or ``named-csv``: CSV files under the API's own column names, in any order.
+    """
+    def landed(path: str, names: dict[str, str], schema) -> DataFrame:
+        return read_named_csv(spark, path, names, schema) if fmt == "named-csv" else read_landed(spark, path, schema, fmt)
+
+    raw, log = landed(video_batch_path, VIDEO_CSV_NAMES, RAW_VIDEOS), landed(channel_log_path, CHANNEL_CSV_NAMES, RAW_CHANNEL_LOG)
     videos = VersionedTable(spark, f"{warehouse_root}/videos", seed=seed_videos)
     snaps = AppendOnlyTable(spark, f"{warehouse_root}/snapshots", seed=seed_snapshots)
     return refresh(spark, raw, log, videos, snaps, batch_id)
