@@ -15,6 +15,8 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
+from math import fsum
 
 import numpy as np
 import pandas as pd
@@ -38,12 +40,12 @@ def split_words(text: str | None) -> list[str]:
     return [w[at:at + LONGEST] for w in words for at in range(0, max(1, len(w) - OVERLAP), LONGEST - OVERLAP)]
 
 
-def subwords(word: str) -> np.ndarray:
-    """32-bit hashes of the character 3- to 6-grams of a word, without outer punctuation or case."""
+def subwords(word: str) -> list[int]:
+    """32-bit hashes of the distinct character 3- to 6-grams of a word, without outer punctuation or case."""
     core = word.lower().strip(".,;:!?\"'()[]{}<>|*#$%&") or word
     marked = f"<{core}>"
     grams = {marked, *(marked[i:i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1))}
-    return np.fromiter((zlib.crc32(g.encode("utf-8", "surrogatepass")) for g in sorted(grams)), np.int64, len(grams))
+    return [zlib.crc32(g.encode("utf-8", "surrogatepass")) for g in grams]
 
 
 def worst_passage(words: np.ndarray) -> tuple[float, int]:
@@ -70,10 +72,13 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return {"weights": self.weights, "bias": self.bias, "known": self.known}
 
+    @cached_property
+    def by_gram(self) -> dict[int, float]:
+        return dict(zip(self.known.tolist(), self.weights[self.known % BUCKETS].tolist()))
+
     def weigh(self, word: str) -> float:
         grams = subwords(word)
-        at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        return float((self.weights[grams % BUCKETS] * (self.known[at] == grams)).mean()) if len(self.known) else 0.0
+        return fsum(map(self.by_gram.get, grams, repeat(0.0))) / len(grams)
 
     @cached_property  # a broadcast model keeps its known words from one task of a worker to the next
     def score(self) -> Callable[[str | None], float]:
@@ -101,7 +106,7 @@ def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 8, ra
     rng = np.random.default_rng(seed)
     numbers: dict[str, int] = {}
     docs = [np.array([numbers.setdefault(w, len(numbers)) for w in split_words(t)], np.int64) for t in texts]
-    grams = [subwords(w) for w in numbers]
+    grams = [np.array(sorted(subwords(w)), np.int64) for w in numbers]
     lengths = np.array([len(g) for g in grams] or [1])
     starts = np.concatenate([[0], np.cumsum(lengths)])
     flat = np.concatenate(grams or [np.zeros(1, np.int64)])
