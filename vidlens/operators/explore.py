@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidlens.operators.ranks import rows_between
+
+# Most rows up to the end of a page that one task gathers and sorts.
+TOP_ROWS = 100_000
+
 
 def where_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose ``column`` equals ``value`` exactly; a null never matches."""
@@ -24,8 +29,11 @@ def page(df: DataFrame, order: Sequence[Column], limit: int, offset: int = 0,
 
     Spark plans ``orderBy(...).limit(offset + limit)`` as a per-partition
     top-k, so no global sort of the table is needed; the window then numbers
-    only the rows kept.
+    only the rows kept. For a page that ends beyond :data:`TOP_ROWS` the table
+    is sorted by range instead, and only the page itself is gathered.
     """
+    if offset + limit > TOP_ROWS:
+        return rows_between(df, order, offset, limit, position)
     head = df.orderBy(*order).limit(offset + limit)
     numbered = head.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("long"))
     return numbered.where(F.col(position) > offset)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlens.functions import period_start
+from vidlens.operators.ranks import number_rows
 
 COUNTERS = [("subscriber_count", "subscribers"), ("video_count", "videos"),
             ("view_count", "views")]
@@ -112,12 +113,12 @@ def rank_movement(snapshots: DataFrame, key: str = "channel_title") -> DataFrame
     A run is one extraction time. Channels rank by subscribers, most first,
     ties by title in code-point order; snapshots without a subscriber count
     are not ranked. ``rank_change`` is previous rank minus current rank, so
-    climbing is positive; a channel's first ranked snapshot has nulls. Both
-    windows are small: one holds a run's channels, the other a channel's runs.
+    climbing is positive; a channel's first ranked snapshot has nulls. Runs are
+    ranked by range, so no task holds a whole run; the window holds a channel's runs.
     """
-    ranked = snapshots.where(F.col("subscriber_count").isNotNull()).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("extracted_at")
-                                    .orderBy(F.col("subscriber_count").desc(), F.col(key).asc())).cast("int"))
+    counted = snapshots.where(F.col("subscriber_count").isNotNull()).select("extracted_at", key, "subscriber_count")
+    ranked = number_rows(counted, [F.col("subscriber_count").desc(), F.col(key).asc()], "rank", by=["extracted_at"])
+    ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     prev = F.lag("rank").over(Window.partitionBy(key).orderBy("extracted_at"))
     return ranked.select("extracted_at", key, "subscriber_count", "rank", prev.alias("prev_rank"),
                          (prev - F.col("rank")).alias("rank_change"))

@@ -11,14 +11,16 @@ after a lost executor cheap.
 
 Order numbers come from sorting by path: arrays compare element by element
 as numbers and a prefix sorts first, which is exactly pre-order (depth
-first); ordering by depth and then path gives breadth-first order.
+first); ordering by depth and then path gives breadth-first order. The nodes of
+all trees are sorted by range, so no task has to hold a whole tree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlens.operators.ranks import number_rows
 from vidlens.schemas import TREE_NODE
 from vidlens.session import materialize
 
@@ -66,9 +68,8 @@ def flatten_tree(nodes: DataFrame, order: str = "bfs", key: str = "chain_id") ->
         sort = [F.col("path")]
     else:
         raise ValueError(f"unknown order: {order}")
-    w = Window.partitionBy(key).orderBy(*sort)
-    return nodes.select(key, F.row_number().over(w).cast("int").alias("order_no"),
-                        "name", "depth", "path")
+    numbered = number_rows(nodes.select(key, "name", "depth", "path"), sort, "order_no", by=[key])
+    return numbered.select(key, F.col("order_no").cast("int"), "name", "depth", "path")
 
 
 def tree_shape(nodes: DataFrame, key: str = "chain_id") -> DataFrame:
