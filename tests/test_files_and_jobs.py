@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vidlens.operators import cleaning, merge, quality
 from vidlens.plans import load
-from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEOS
+from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, STORED_SNAPSHOTS, VIDEOS
 from vidlens.sources.files import VIDEO_CSV_NAMES, read_csv, read_named_csv, write_csv
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 from vidlens.streaming import ingest
@@ -113,12 +113,27 @@ def test_streams_equal_batch_across_restarts(spark, scratch):
     assert sorted(merge.video_table(state.read()).collect()) == sorted(batch_videos.collect())
     batch_snaps = merge.append_snapshots(spark.createDataFrame([], SNAPSHOTS),
                                          cleaning.clean_channel_log(_raw_log(spark, LOG_ROWS)).rows)
-    assert sorted(history.read(schema=SNAPSHOTS).collect()) == sorted(batch_snaps.collect())
+    assert sorted(merge.snapshot_table(history.read(schema=STORED_SNAPSHOTS)).collect()) == sorted(batch_snaps.collect())
     # A rerun with nothing new changes nothing.
     ingest.ingest_videos_stream(spark, landing_v + "/*", state, os.path.join(scratch, "cv")).awaitTermination()
     assert sorted(merge.video_table(state.read()).collect()) == sorted(batch_videos.collect())
 
 
+def test_snapshot_stream_takes_the_earliest_file_in_any_landing_order(spark, scratch):
+    at = "2024-01-06 10:30:00"
+    logs = {f: [(at, "c", count, 1, None, f), (at, f"only {f}", count, 1, 1, f)] for f, count in (("f1", 50), ("f2", 10), ("f3", 30))}
+    log = _raw_log(spark, [row for rows in logs.values() for row in rows])
+    expected = merge.append_snapshots(spark.createDataFrame([], SNAPSHOTS), cleaning.clean_channel_log(log).rows).collect()
+    for order in (("f3", "f1", "f2"), ("f2", "f3", "f1")):
+        root = os.path.join(scratch, "".join(order))
+        history = AppendOnlyTable(spark, f"{root}/history")
+        for name in order:
+            os.makedirs(f"{root}/landing", exist_ok=True)
+            _land(spark, _raw_log(spark, logs[name]), f"{root}/landing", name)
+            ingest.ingest_snapshots_stream(spark, f"{root}/landing/*", history, f"{root}/checkpoint").awaitTermination()
+        assert sorted(merge.snapshot_table(history.read(schema=STORED_SNAPSHOTS)).collect()) == sorted(expected)
+
+
 def test_video_stream_continues_under_a_new_checkpoint(spark, scratch):
     state = VersionedTable(spark, os.path.join(scratch, "state"))
     for i, name in enumerate(("f1", "f2")):

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from vidlens.operators import quality
-from vidlens.operators.merge import video_table
+from vidlens.operators.merge import snapshot_table, video_table
 from vidlens.plans import load, publish
-from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS
+from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, STORED_SNAPSHOTS
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 from vidlens.streaming import ingest
 
@@ -56,6 +56,6 @@ def test_stored_figures_follow_every_load(spark, scratch):
     figures = VersionedTable(spark, f"{scratch}/figures")
     for day, count in ((6, 10), (20, 30), (13, 20), (13, 20)):
         changes = publish.load_and_update(spark, spark.createDataFrame(FILES[day], RAW_VIDEOS), snapshots(spark, (day, count)), videos, history, figures)
-        afresh = publish.report_figures(video_table(videos.read()), history.read())
+        afresh = publish.report_figures(video_table(videos.read()), snapshot_table(history.read(schema=STORED_SNAPSHOTS)))
         assert sorted(figures.read().collect(), key=str) == sorted(afresh.collect(), key=str)
     assert changes.isEmpty()  # the last load brought nothing new

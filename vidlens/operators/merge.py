@@ -17,7 +17,10 @@ Videos
 
 Snapshots
     Only unseen ``(extracted_at, channel_title)`` keys are added; the first
-    write wins, so replaying a batch changes nothing.
+    write wins, so replaying a batch changes nothing. Stored rows keep their
+    landing file, and the first write is the one from the earliest file,
+    also if that file arrives late: its row is added, and readers take the
+    earliest of each key (:func:`snapshot_table`).
 """
 
 from __future__ import annotations
@@ -126,6 +129,21 @@ def new_snapshots(history: DataFrame, batch: DataFrame) -> DataFrame:
     return unseen.select(snapshot_id().alias("snapshot_id"), *SNAPSHOT_COLUMNS[1:])
 
 
+def snapshot_table(stored: DataFrame) -> DataFrame:
+    """The public history: of the stored rows of each key, the one from the earliest landing file."""
+    first = F.min(F.struct("source_file", "subscriber_count", "video_count", "view_count", "snapshot_id")).alias("_r")
+    return stored.groupBy(*SNAPSHOT_KEY).agg(first).select("_r.snapshot_id", *SNAPSHOT_KEY, *(f"_r.{c}" for c in SNAPSHOT_COLUMNS[3:]))
+
+
+def snapshots_to_store(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows that the stored history lacks, or has only from later landing files, with id and file."""
+    order = F.struct("source_file", "subscriber_count", "video_count", "view_count")
+    known = stored.groupBy(*SNAPSHOT_KEY).agg(F.min(order).alias("_known"))
+    firsts = batch.groupBy(*SNAPSHOT_KEY).agg(F.min(order).alias("_r")).join(known, SNAPSHOT_KEY, "left")
+    return (firsts.where(F.col("_known").isNull() | (F.col("_r") < F.col("_known")))
+                  .select(snapshot_id().alias("snapshot_id"), *SNAPSHOT_KEY, *(f"_r.{c}" for c in SNAPSHOT_COLUMNS[3:]), "_r.source_file"))
+
+
 def append_snapshots(history: DataFrame, batch: DataFrame) -> DataFrame:
     """History unchanged plus one row per unseen key."""
     return history.select(*SNAPSHOT_COLUMNS).unionByName(new_snapshots(history, batch))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vidlens.functions import parse_wall_clock
 from vidlens.operators import cleaning, merge, quality
 from vidlens.plans.transform import CLEAN_CHANNEL_LOG_SQL, CLEAN_VIDEOS_SQL, raw_videos
-from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, VIDEO_COLUMNS, VIDEOS
+from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, STORED_SNAPSHOTS, VIDEO_COLUMNS, VIDEOS
 from vidlens.session import materialize, new_run_folder, read_table, use_utc
 from vidlens.sources.files import CHANNEL_CSV_NAMES, VIDEO_CSV_NAMES, read_landed, read_named_csv
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
@@ -121,10 +121,10 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
 
     staged_videos, version = stage_merged(videos, clean_videos)
 
-    history = snapshots.read(schema=SNAPSHOTS)
+    history = snapshots.read(schema=STORED_SNAPSHOTS)
     staged_snapshots = None
     if not snapshots.has_part(batch_id):
-        staged_snapshots = snapshots.stage(merge.new_snapshots(history, clean_log), batch_id)
+        staged_snapshots = snapshots.stage(merge.snapshots_to_store(history, clean_log), batch_id)
 
     try:
         new_videos = videos.read_staged(staged_videos)
@@ -132,7 +132,7 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
         all_snapshots = history
         if staged_snapshots:
             all_snapshots = history.unionByName(snapshots.read_staged(staged_snapshots))
-        quality.check_constraints(snapshot_checks(all_snapshots), "snapshots")
+        quality.check_constraints(snapshot_checks(merge.snapshot_table(all_snapshots)), "snapshots")
     except quality.ConstraintError:
         # Nothing is published; the staged folders this run wrote are dropped.
         videos.discard(staged_videos)
@@ -145,7 +145,7 @@ def refresh(spark: SparkSession, raw_video_batch: DataFrame, raw_channel_log: Da
         snapshots.publish(staged_snapshots)
 
     table = merge.video_table(videos.read(version))
-    history = snapshots.read(schema=SNAPSHOTS)
+    history = merge.snapshot_table(snapshots.read(schema=STORED_SNAPSHOTS))
     reports = {
         "videos_per_channel": videos_per_channel_report(table),
         "publication_range": quality.publication_range(table),

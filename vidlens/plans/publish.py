@@ -9,7 +9,7 @@ from vidlens.operators import growth, merge
 from vidlens.operators.reports import dashboard_totals as totals
 from vidlens.plans.load import HISTORY_PLUS_NEW_SNAPSHOTS_SQL, MERGED_VIDEOS_SQL, refresh
 from vidlens.plans.reports import CADENCE_VS_GROWTH_SQL, MONTHLY_PEAKS_SQL, WEEKLY_GROWTH_SQL
-from vidlens.schemas import SNAPSHOTS, VIDEOS
+from vidlens.schemas import STORED_SNAPSHOTS, VIDEOS
 from vidlens.session import materialize, new_run_folder, read_table, use_utc
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 
@@ -72,7 +72,7 @@ def load_and_update(spark: SparkSession, raw_videos: DataFrame, raw_log: DataFra
     The first load computes all figures that the tables had before it.
     """
     use_utc(spark)
-    old_videos, old_snapshots = merge.video_table(videos.read(schema=VIDEOS)), snapshots.read(schema=SNAPSHOTS)
+    old_videos, old_snapshots = merge.video_table(videos.read(schema=VIDEOS)), merge.snapshot_table(snapshots.read(schema=STORED_SNAPSHOTS))
     stored = figures.read() if figures.latest() is not None else report_figures(old_videos, old_snapshots)
     loaded = refresh(spark, raw_videos, raw_log, videos, snapshots)
     changes = materialize(figure_changes(old_videos, old_snapshots, loaded.videos, loaded.snapshots), "report-changes")

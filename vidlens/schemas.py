@@ -84,6 +84,9 @@ SNAPSHOTS = T.StructType([
     T.StructField("view_count", T.LongType()),
 ])
 
+# The history as it is kept: with the landing file of each row, null for rows from before any batch.
+STORED_SNAPSHOTS = T.StructType([*SNAPSHOTS.fields, T.StructField("source_file", T.StringType())])
+
 # Landed API responses, one row per request.
 RESPONSES = T.StructType([
     T.StructField("endpoint", T.StringType()),

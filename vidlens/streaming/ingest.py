@@ -21,13 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vidlens.operators import cleaning, merge
 from vidlens.plans.load import stage_merged
-from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS
+from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, STORED_SNAPSHOTS
 from vidlens.session import use_utc
 from vidlens.sources.files import CSV_OPTIONS, READ_ONLY
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 
 
-def _read_landing(spark: SparkSession, landing: str, schema, fmt: str,
+def read_landing(spark: SparkSession, landing: str, schema, fmt: str,
                   max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -37,7 +37,7 @@ def _read_landing(spark: SparkSession, landing: str, schema, fmt: str,
     return reader.parquet(landing)
 
 
-def _stream_tag(checkpoint: str) -> str:
+def stream_tag(checkpoint: str) -> str:
     """Parts written by one stream are named after its checkpoint, so two streams never collide."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
 
@@ -52,12 +52,12 @@ def ingest_snapshots_stream(spark: SparkSession, landing: str, history: AppendOn
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the snapshots of newly landed channel-log files, once per key.
 
-    Files are taken in landing order; within a micro-batch the earliest
-    landing file wins a key, across micro-batches the earlier batch does,
-    which is the same rule as the batch job.
+    The earliest landing file wins a key, as in the batch job, in whatever
+    order and grouping the files arrive. Read the result with
+    :func:`vidlens.operators.merge.snapshot_table`.
     """
     use_utc(spark)
-    tag = _stream_tag(checkpoint)
+    tag = stream_tag(checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         part = f"{tag}-{batch_id:09d}"
@@ -65,10 +65,10 @@ def ingest_snapshots_stream(spark: SparkSession, landing: str, history: AppendOn
             return
         cleaned = cleaning.clean_channel_log(batch)
         _write_quarantine(cleaned.quarantined, quarantine, batch_id)
-        new = merge.new_snapshots(history.read(schema=SNAPSHOTS), cleaned.rows)
+        new = merge.snapshots_to_store(history.read(schema=STORED_SNAPSHOTS), cleaned.rows)
         history.publish(history.stage(new, part))
 
-    stream = _read_landing(spark, landing, RAW_CHANNEL_LOG, fmt, max_files_per_trigger)
+    stream = read_landing(spark, landing, RAW_CHANNEL_LOG, fmt, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(apply)
                   .option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True).start())
@@ -95,7 +95,7 @@ def ingest_videos_stream(spark: SparkSession, landing: str, videos: VersionedTab
         staged, _ = stage_merged(videos, cleaned.rows)
         videos.publish(staged)
 
-    stream = _read_landing(spark, landing, RAW_VIDEOS, fmt, max_files_per_trigger)
+    stream = read_landing(spark, landing, RAW_VIDEOS, fmt, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(apply)
                   .option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True).start())
