@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlens.functions import parse_wall_clock
+from vidlens.operators import topics
 from vidlens.operators.cleaning import type_videos
 from vidlens.operators.components import connected_components
+from vidlens.operators.topics import WORD, topic_report
 from vidlens.plans.transform import CLEAN_VIDEOS_SQL, raw_videos
 from vidlens.session import read_table, use_utc
 
-# A letter or decimal digit, then letters, decimal digits and combining marks.
-TITLE_WORD = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
-
 
 def view_gains(videos: DataFrame) -> DataFrame:
     """Each video's views at every extraction, with the gain since its previous one, in all and per day.
@@ -96,7 +95,7 @@ def channel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_performance(videos: DataFrame) -> DataFrame:
     """Per lower-case title word: videos using it, how many are viral, mean views and engagement."""
-    words = F.array_distinct(F.transform(F.regexp_extract_all("title", F.lit(TITLE_WORD), F.lit(0)), F.lower))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("title", F.lit(WORD), F.lit(0)), F.lower))
     used = videos.select(F.explode(words).alias("word"), "performance_class", "view_count", "engagement_rate")
     return used.groupBy("word").agg(
         F.count("*").alias("videos"), F.count_if(F.col("performance_class") == "viral").alias("viral_videos"),
@@ -108,6 +107,12 @@ def title_word_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_performance(read_table(spark, data_dir, "stored_videos"))
 
 
+def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics of the stored videos by their titles, to find those with much engagement and few videos."""
+    videos = read_table(spark, data_dir, "stored_videos")
+    return topic_report(videos, *topics.title_topics(videos))
+
+
 VIDEO_VIEW_GAINS_SQL = f"""
 WITH clean AS ({CLEAN_VIDEOS_SQL}),
 ranked AS (
