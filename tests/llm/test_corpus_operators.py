@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from vidlens.llm import language_model, mixing, near_duplicates, packing, quality, recurrent, secret_scan, toxicity
 from vidlens.operators.components import connected_components
@@ -164,6 +165,30 @@ def test_mixed_documents_and_odd_rows(spark):
     assert mixing.mix(docs.limit(0).withColumn("size", mixing.word_count("text"))).count() == 0
 
 
+def test_mixed_documents_come_in_shards_and_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 3000)
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 300)
+    rng = random.Random(8)
+    docs = table(spark, [" ".join(words(rng, rng.randint(0, 90))) for _ in range(400)], ["a", "b", None])
+    places = {r.doc_id: r.places for r in mixing.mix(docs.select("doc_id", "source", mixing.word_count("text").alias("size"))).collect()}
+    expected = defaultdict(list)
+    for doc_id, taken in places.items():
+        for place in taken:
+            expected[place.shard].append((place.order, doc_id))
+    assert len(expected) > 3
+    found = defaultdict(list)
+    for r in mixing.mixed_documents(docs).select("doc_id", F.spark_partition_id().alias("part")).collect():
+        found[r.part].append(r.doc_id)
+    # Partitions may hold several shards, one after the other.
+    shards = [[doc_id for _, doc_id in sorted(rows)] for _, rows in sorted(expected.items())]
+    for rows in found.values():
+        while rows:
+            shard = next(s for s in shards if rows[:len(s)] == s)
+            shards.remove(shard)
+            rows = rows[len(shard):]
+    assert not shards
+
+
 def test_packing_is_gapless_and_whole(spark):
     tokenizer = packing.read_tokenizer()
     from tokenizers import Tokenizer

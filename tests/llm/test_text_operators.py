@@ -97,6 +97,16 @@ def test_turns_are_located_in_any_template():
     assert [x[3] for x in chat_format.turn_pieces(last_only, iter(turns[:2]))] == [False, True]
 
 
+def test_instructions_are_the_same_from_prefixes_as_turn_by_turn(spark):
+    # Made up for the test: short conversations of the template's own marks, with nulls and an unknown role.
+    texts = [None, *random_texts(MARKS, 60, 6)]
+    rows = [(i // 9, i % 9, ("user", "assistant", "tool", None)[i % 4], t) for i, t in enumerate(texts)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole = sorted(map(tuple, chat_format.format_conversations(turns).collect()))
+    assert whole == sorted(map(tuple, chat_format.format_conversations(turns, look_back=0).collect()))
+    assert len(whole) == len(rows) and not any(r[-1] for r in whole)
+
+
 def test_templates_see_long_conversations_from_the_first_turn():
     turns = [("assistant" if i % 2 else "user", f"text {i}") for i in range(80)]
 

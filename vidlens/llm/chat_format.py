@@ -82,10 +82,8 @@ def format_conversations(conversations: DataFrame, render: Callable[[list[Turn]]
     the characters of it that are learned (null for other roles), ``rewritten`` whether the template
     changed earlier output. Null roles and texts are empty; turns with equal numbers are ordered by
     role and text; null ids form one conversation. Rows stream through; a task holds the earlier turns
-    of one conversation, ``look_back`` at most if that is given. ``instruction_template`` needs none.
+    of one conversation, ``look_back`` at most if that is given. An empty table gives an empty one.
     """
-    if look_back is None and render is instruction_template:
-        look_back = 0
     rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     small_batches(rows.sparkSession)

@@ -120,14 +120,18 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the training mix takes."""
+    """How many words of every document the training mix takes, and in which shards and places."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     taken = (F.col("size") * F.size("places")).alias("taken")
-    return mix(docs).select("doc_id", "size", "source_size", "target", taken)
+    return mix(docs).select("doc_id", "size", "source_size", "target", taken, "places")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``: a row for each time that one is taken."""
+    """The documents of the mix, with the columns of ``docs``: a row for each time that one is taken.
+
+    Each shard lies in one partition, its rows shuffled by the order that the mix gives them.
+    """
     names = [F.col(f"_doc.`{c}`") for c in docs.columns]
     packed = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"))
-    return mix(packed).select("_doc", F.explode("places")).select(*names)
+    placed = mix(packed).select("_doc", F.explode("places").alias("_place"))
+    return placed.repartition("_place.shard").sortWithinPartitions("_place.shard", "_place.order").select(*names)
