@@ -72,8 +72,8 @@ def topic_report(videos: DataFrame, topics: DataFrame, words: DataFrame, top_wor
     place = F.row_number().over(Window.partitionBy("topic").orderBy(F.col("titles").desc(), "word"))
     top = (words.withColumn("place", place).where(F.col("place") <= top_words).groupBy("topic")
            .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]).alias("words")))
-    usual = per.agg(F.avg("videos").alias("usual_videos"),
-                    (F.sum(F.col("mean_engagement") * F.col("videos")) / F.sum("videos")).alias("usual_engagement"))
-    return (per.join(top, "topic").join(F.broadcast(usual)).select(
+    usual = per.agg(F.struct(F.avg("videos").alias("videos"), (F.sum(F.col("mean_engagement") * F.col("videos")) / F.sum("videos")).alias("engagement"))
+                    .alias("usual")).scalar()
+    return (per.join(top, "topic").withColumn("_usual", usual).select(
         "topic", "words", "videos", "viral_videos", "mean_views", "mean_engagement",
-        (F.col("mean_engagement") / F.nullif("usual_engagement", F.lit(0.0)) / (F.col("videos") / F.col("usual_videos"))).alias("opportunity")))
+        (F.col("mean_engagement") / F.nullif(F.col("_usual.engagement"), F.lit(0.0)) / (F.col("videos") / F.col("_usual.videos"))).alias("opportunity")))
