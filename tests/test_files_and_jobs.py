@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from vidlens.operators import cleaning, merge, quality
 from vidlens.plans import load
 from vidlens.schemas import RAW_CHANNEL_LOG, RAW_VIDEOS, SNAPSHOTS, STORED_SNAPSHOTS, VIDEOS
+from vidlens.sources import files
 from vidlens.sources.files import VIDEO_CSV_NAMES, read_csv, read_named_csv, write_csv
 from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 from vidlens.streaming import ingest
@@ -30,6 +31,15 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 4)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(TITLES)], "i int, title string").coalesce(1)
+    write_csv(df, f"{scratch}/out", bom=True)
+    parts = [f"{scratch}/out/{p}" for p in os.listdir(f"{scratch}/out") if p.startswith("part-")]
+    assert sorted(read_csv(spark, p, df.schema).count() for p in parts) == [1, 4, 4]
+    assert sorted(read_csv(spark, f"{scratch}/out", df.schema).collect()) == sorted(df.collect())
+
+
 def test_counter_written_as_float_reads_back(spark, scratch):
     path = os.path.join(scratch, "raw")
     with open(path + ".csv", "w", encoding="utf-8") as fh:

@@ -34,19 +34,21 @@ CSV_OPTIONS = {
 # marker is set, so only an unquoted empty field is null and "" stays an empty string.
 WRITE_ONLY = {"quoteAll": "false", "lineSep": "\n", "emptyValue": '""'}
 READ_ONLY = {"mode": "FAILFAST", "emptyValue": "", "nullValue": None}
+# Records may span lines, so a file can't be split: one task reads it whole. A file of so many video rows has about 50 MB.
+ROWS_PER_FILE = 250_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", bom: bool = False) -> None:
     """Write ``df`` as header CSV in its column order; ``bom`` prefixes a byte-order mark.
 
     The mark goes in front of the first header name, so every part file
-    starts with it.
+    starts with it. No part file has more than :data:`ROWS_PER_FILE` rows.
     """
     out = df
     if bom:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    out.write.mode(mode).options(**CSV_OPTIONS, **WRITE_ONLY).csv(path)
+    out.write.mode(mode).options(**CSV_OPTIONS, **WRITE_ONLY, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
