@@ -29,6 +29,11 @@ from vidlens.sources.warehouse import AppendOnlyTable, VersionedTable
 
 def read_landing(spark: SparkSession, landing: str, schema, fmt: str,
                   max_files_per_trigger: int | None) -> DataFrame:
+    """New files of ``landing`` as a stream.
+
+    Fences are computed per ``source_file``, so all its rows must come in one micro-batch. Where they are written as
+    several part files, leave ``max_files_per_trigger`` unset: a run then takes all that has landed in one step.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
