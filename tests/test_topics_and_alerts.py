@@ -42,6 +42,19 @@ def test_alerts_same_as_sql(spark):
     assert_same(alerts.viral_videos(read_table(spark, data_dir, "video_extracts")), duck(data_dir), alerts.FIRST_VIRAL_ROWS_SQL)
 
 
+def test_rows_of_a_large_file_are_not_gathered(spark):
+    rows = spark.createDataFrame([("2025-01-06 10:00:00", "c", f"v{n}", "2025-01-01T00:00:00Z", "t", str(n), "0", "0", "PT9M", "f") for n in range(9)], RAW_VIDEOS)
+    before = {c: spark.conf.get(c) for c in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for c, v in zip(before, ("false", "-1")):
+            spark.conf.set(c, v)
+        plan = alerts.viral_videos(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for c, v in before.items():
+            spark.conf.set(c, v)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(source_file" not in plan
+
+
 def test_every_video_is_announced_once(spark, scratch):
     def landed(file, day, views):
         return [(f"2025-01-{day:02} 10:00:00", "c", v, "2025-01-01T00:00:00Z", v, str(n), "0", "0", "PT9M", file) for v, n in views.items()]

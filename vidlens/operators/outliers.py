@@ -25,6 +25,15 @@ def label(value, lower, upper):
 MAX_BROADCAST_FENCES = 1_000_000
 
 
+def shared_fences(fences: DataFrame) -> DataFrame:
+    """``fences`` (one row per group) written once, and broadcast up to :data:`MAX_BROADCAST_FENCES` rows.
+
+    A join with them then leaves the other side's rows where they are, however large a group is.
+    """
+    written = materialize(fences, "group-fences")
+    return F.broadcast(written) if written.count() <= MAX_BROADCAST_FENCES else written
+
+
 def classify_outliers(df: DataFrame, fences: DataFrame, by: Sequence[str] = (),
                       column: str = "view_count", out: str = "performance_class") -> DataFrame:
     """Add ``out``: viral above the upper fence, bajo below the lower, else normal.
@@ -43,10 +52,7 @@ def classify_outliers(df: DataFrame, fences: DataFrame, by: Sequence[str] = (),
         with_bounds = df.withColumn("_fences", bounds)
         return (with_bounds.withColumn(out, label(value, F.col("_fences.lower"), F.col("_fences.upper")))
                            .drop("_fences"))
-    f = materialize(fences.select(*[F.col(c).alias(f"_f_{c}") for c in by], "lower", "upper"),
-                    "group-fences")
-    if f.count() <= MAX_BROADCAST_FENCES:
-        f = F.broadcast(f)
+    f = shared_fences(fences.select(*[F.col(c).alias(f"_f_{c}") for c in by], "lower", "upper"))
     cond = [df[c].eqNullSafe(f[f"_f_{c}"]) for c in by]
     joined = df.join(f, on=cond, how="left")
     return (joined.withColumn(out, label(value, F.col("lower"), F.col("upper")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vidlens.operators.cleaning import type_videos
+from vidlens.operators.outliers import shared_fences
 from vidlens.operators.quantiles import iqr_fences
 from vidlens.plans.transform import CLEAN_VIDEOS_SQL, BATCH_FENCES_SQL
 from vidlens.schemas import RAW_VIDEOS
@@ -24,7 +25,7 @@ def viral_videos(raw: DataFrame) -> DataFrame:
     The first such file counts, and in it the earliest extraction (null last), then the most views.
     """
     typed = materialize(type_videos(raw).rows, "typed-videos")
-    fences = iqr_fences(typed, "view_count", by=["source_file"]).select("source_file", F.col("upper").alias("upper_fence"))
+    fences = shared_fences(iqr_fences(typed, "view_count", by=["source_file"]).select("source_file", F.col("upper").alias("upper_fence")))
     order = F.struct("source_file", F.col("extracted_at").isNull().alias("undated"), "extracted_at", (-F.col("view_count")).alias("fewer"),
                      "channel_title", "title", "view_count", "upper_fence")
     viral = typed.join(fences, "source_file").where(F.col("view_count") > F.col("upper_fence"))
