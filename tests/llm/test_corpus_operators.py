@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -189,6 +190,25 @@ def test_mixed_documents_come_in_shards_and_order(spark, monkeypatch):
     assert not shards
 
 
+def test_mixing_moves_texts_only_to_their_shards(spark):
+    rng = random.Random(11)
+    path = f"{tempfile.mkdtemp(prefix='vidlens-test-')}/docs"
+    table(spark, [" ".join(words(rng, 60)) for _ in range(300)], ["a", "b", None]).write.parquet(path)
+    plan = mixing.mixed_documents(spark.read.parquet(path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Window" not in plan and "Aggregate" not in plan
+
+
+def test_mixing_takes_some_of_equal_rows(spark):
+    rows = spark.createDataFrame([(1, "a", 10)] * 1000 + [(None, "b", 10)] * 1000, "doc_id long, source string, size long")
+    taken = Counter()
+    for r in mixing.mix(rows).collect():
+        taken[r.source] += len(r.places)
+        assert abs(r.target - {"a": 20_000, "b": 10_000}[r.source]) < 1 and len(r.places) <= 2
+    assert taken == {"a": 2000, "b": 1000}
+    rows = spark.createDataFrame([(1, "a", 10)] * 1000, "doc_id long, source string, size long")
+    assert Counter(len(r.places) for r in mixing.mix(rows).collect()) == {1: 500, 2: 500}
+
+
 def test_packing_is_gapless_and_whole(spark):
     tokenizer = packing.read_tokenizer()
     from tokenizers import Tokenizer

@@ -6,6 +6,9 @@ shards by a splitting tree: at each node the draws of all sources are divided be
 of the shards by a multivariate hypergeometric draw. Quotas therefore add up exactly, shards are
 disjoint and each looks like a random sample of the mix. A shard follows its own path down the tree,
 so no process holds the whole tree, and the same seed gives the same mix.
+
+What to take is planned from the sizes alone. The plan has a row for each block, so it comes to the
+documents, and texts move only once: to their shards.
 """
 
 from __future__ import annotations
@@ -81,18 +84,20 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     Added columns: ``source_size``; ``target``, the words to take of the source; ``places``, an array
     with the shard and the order within it for each time that the row is taken. Words taken differ
     from the target by half a document at most. Null ids and repeated rows are ordinary rows; null
-    sizes count as 0. An empty table gives an empty one.
+    sizes count as 0. An empty table gives an empty one. ``docs`` is read more than once.
     """
     spark = docs.sparkSession
     plain = docs.drop("source_size", "target", "places").withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
-    rows = materialize(plain.withColumn("_mix", F.xxhash64(F.lit(seed), "doc_id", "size")), "mix-rows")
+    marked = plain.withColumn("_mix", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    rows = materialize(marked.select("source", "size", "_mix"), "mix-rows")
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     total = rows.agg(F.sum("size")).first()[0] or 0
     # A block holds a hundred-thousandth of all words at least: that bounds the table of blocks.
     blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / max(BLOCK_WORDS, total // 100_000)))
     sources = materialize(sources.withColumn("blocks", blocks), "mix-sources").withColumnRenamed("source", "_source")
-    named = rows.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    named = named.withColumn("block", F.pmod("_mix", "blocks"))
+    in_blocks = lambda rows: (rows.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+                              .withColumn("block", F.pmod("_mix", "blocks")))
+    named = in_blocks(rows)
 
     permuted = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed + 1), "block"), "block")
     whole = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0))
@@ -108,15 +113,27 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     each = plan.withColumn("time", F.explode(F.sequence(F.lit(0), F.greatest(F.col("times") - 1, F.lit(0))))).where("time < times")
     dealt = (each.withColumn("draw", (F.col("time") * F.col("last") + F.col("rank")).cast("long")).join(draws, ["source_no", "draw"])
              .groupBy("source_no", "block").agg(F.array_sort(F.collect_list(F.struct("time", "shard"))).alias("dealt")))
-    plan = plan.select("source_no", "block", "passes", "rest").join(dealt, ["source_no", "block"], "left")
-
-    inside = Window.partitionBy("source_no", "block").orderBy("_mix", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    # The last pass over a block takes its first rows only. ``last`` is where they end: rows with equal
+    # ``_mix`` are repeated ones (``rows``), of which it may take some (``more``).
+    inside = Window.partitionBy("source_no", "block").orderBy("_mix").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.sum("size").over(inside) - F.col("size") / 2
-    taken = F.col("passes") + (middle < F.col("rest")).cast("int")
+    last = (named.select("source_no", "block", "_mix", "size").join(plan.select("source_no", "block", "rest"), ["source_no", "block"])
+            .withColumn("more", (middle < F.col("rest")).cast("int"))
+            .groupBy("source_no", "block", "_mix").agg(F.count("*").alias("rows"), F.sum("more").alias("more")).where("more > 0")
+            .groupBy("source_no", "block").agg(F.max(F.struct("_mix", "rows", "more")).alias("last")))
+    plan = materialize(plan.select("source_no", "block", "passes").join(dealt, ["source_no", "block"], "left")
+                       .join(last, ["source_no", "block"], "left"), "mix-places")
+
+    placed = in_blocks(marked).join(plan, ["source_no", "block"])
+    whole = placed.withColumn("_more", F.coalesce(F.col("_mix") <= F.col("last._mix"), F.lit(False)))
+    if not plan.where("last.more < last.rows").isEmpty():
+        cut = F.coalesce((F.col("_mix") == F.col("last._mix")) & (F.col("last.more") < F.col("last.rows")), F.lit(False))
+        number = F.row_number().over(Window.partitionBy("source_no", "block").orderBy("doc_id"))
+        whole = whole.where(~cut).union(placed.where(cut).withColumn("_more", number <= F.col("last.more")))
+    taken = F.col("passes") + F.col("_more").cast("int")
     place = lambda d: F.struct(d["shard"].alias("shard"), F.xxhash64(F.col("_mix"), d["time"]).alias("order"))
-    placed = named.join(plan, ["source_no", "block"]).withColumn("_taken", taken)
     places = F.transform(F.filter(F.coalesce("dealt", F.array()), lambda d: d["time"] < F.col("_taken")), place)
-    return placed.select(*(F.col(f"`{c}`") for c in plain.columns), "source_size", "target", places.alias("places"))
+    return whole.withColumn("_taken", taken).select(*(F.col(f"`{c}`") for c in plain.columns), "source_size", "target", places.alias("places"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
