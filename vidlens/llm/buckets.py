@@ -11,6 +11,20 @@ from vidlens.operators.components import connected_components
 from vidlens.session import materialize
 
 
+def with_both_ends(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with ``row_a`` and ``row_b``: the other columns of ``contents`` for both ends.
+
+    Only rows that occur in a pair are moved, so that few pairs cost little beside many contents.
+    """
+    row = F.struct(*(c for c in contents.columns if c != "content"))
+
+    def side(end: str) -> DataFrame:
+        needed = contents.join(pairs.select(F.col(end).alias("content")), "content", "left_semi")
+        return needed.select(F.col("content").alias(end), row.alias(f"row_{end}"))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
 def links_within(buckets: DataFrame, checker: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Links (``a``, ``b``) that connect all linked members of each bucket, directly or through others.
 
@@ -20,12 +34,14 @@ def links_within(buckets: DataFrame, checker: Callable[[DataFrame], Callable[[Da
     component then lead in turn, against members of other components only, a few at first and eight times as
     many each round, until no bucket has two components that were not compared.
     """
-    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min_by("content", F.xxhash64("content")).alias("leader"))
-              .where("members > 1"))
-    members = materialize(buckets.join(shared, "bucket"), "bucket-members")
+    # Most buckets have one member. They are left out before any content moves.
+    shared = materialize(buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "shared-buckets")
+    inside = buckets.join(shared, "bucket")
+    leaders = inside.groupBy("bucket").agg(F.min_by("content", F.xxhash64("content")).alias("leader"))
+    members = materialize(inside.join(leaders, "bucket"), "bucket-members")
     linked = checker(members.select("content").distinct())
     pairs = members.where("content <> leader").select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b"))
-    links = materialize(linked(pairs.distinct()), "links")
+    links = materialize(linked(materialize(pairs.distinct(), "pairs")), "links")
     # A member leads in the first round whose reach is above its place. Places depend on the content
     # alone, so a large group that shares many buckets has the same few leaders in all of them.
     place = (F.xxhash64(F.lit(1), "content").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)) * F.col("members")
@@ -43,5 +59,5 @@ def links_within(buckets: DataFrame, checker: Callable[[DataFrame], Callable[[Da
         turn = left.where(F.col("place") < reach).select("bucket", F.col("content").alias("lead"), F.col("root").alias("lead_root"))
         pairs = (named.where("content <> leader").join(turn, "bucket").where("root <> lead_root")
                  .select(F.least("content", "lead").alias("a"), F.greatest("content", "lead").alias("b")).distinct())
-        links = materialize(links.union(linked(pairs)), "links")
+        links = materialize(links.union(linked(materialize(pairs, "pairs"))), "links")
         done, reach = reach, reach * 8

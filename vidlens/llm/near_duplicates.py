@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from vidlens.llm.buckets import links_within
+from vidlens.llm.buckets import links_within, with_both_ends
 from vidlens.llm.common import Memo, mixed, small_batches, whole_row
 from vidlens.operators.components import connected_components
 from vidlens.session import materialize, read_table
@@ -117,10 +117,7 @@ def similarity(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of contents whose texts are similar enough."""
-    left = texts.select(F.col("content").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("content").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", similarity("text_a", "text_b").alias("likeness"))
+    return (with_both_ends(pairs, texts).select("a", "b", similarity("row_a.text", "row_b.text").alias("likeness"))
             .where(F.col("likeness") >= SIMILARITY).select("a", "b"))
 
 

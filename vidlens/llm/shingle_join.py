@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from vidlens.llm.buckets import links_within
+from vidlens.llm.buckets import links_within, with_both_ends
 from vidlens.llm.common import Memo, mixed, small_batches
 from vidlens.operators.components import connected_components
 from vidlens.session import materialize, read_table
@@ -190,12 +190,11 @@ def linked_sets(sets: DataFrame) -> DataFrame:
 
     def checker(near: DataFrame):
         known = materialize(indexed.drop("keys").join(near, "content", "left_semi"), "candidate-sets")
-        side = lambda name: known.select(F.col("content").alias(name), F.struct("n_shingles", "shared").alias(f"{name}_set"))
 
         def linked(pairs: DataFrame) -> DataFrame:
-            size_a, size_b = F.col("a_set.n_shingles"), F.col("b_set.n_shingles")
-            near_sizes = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
-            counted = near_sizes.select("a", "b", (size_a + size_b).alias("sizes"), common_shingles("a_set.shared", "b_set.shared").alias("common"))
+            size_a, size_b = F.col("row_a.n_shingles"), F.col("row_b.n_shingles")
+            near_sizes = with_both_ends(pairs, known).where(100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
+            counted = near_sizes.select("a", "b", (size_a + size_b).alias("sizes"), common_shingles("row_a.shared", "row_b.shared").alias("common"))
             return counted.where(100 * F.col("common") >= PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b")
 
         return linked
