@@ -32,3 +32,18 @@ def test_both_ends_of_pairs(spark):
     pairs = spark.createDataFrame([(1, 2), (1, 3), (3, 8)], "a long, b long")
     found = with_both_ends(pairs, contents).select("a", "b", "row_a.text", F.col("row_b.text").alias("other")).collect()
     assert sorted(map(tuple, found)) == [(1, 2, "t1", "t2"), (1, 3, "t1", "t3"), (3, 8, "t3", "t8")]
+
+
+def test_only_members_within_each_others_reach_are_compared(spark):
+    # All share a bucket. Those of size 10 can be linked with each other and the largest ones with none.
+    rows = [(n, 0, 10, 12) if n < 20 else (n, 0, 20, 12) for n in range(300)]
+    compared = []
+
+    def linked(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    links = links_within(spark.createDataFrame(rows, "content long, bucket long, size long, most long"), lambda near: linked)
+    roots = {r.node: r.root for r in connected_components(links).collect()}
+    assert sorted(roots) == list(range(20)) and len(set(roots.values())) == 1
+    assert sum(compared) == 19

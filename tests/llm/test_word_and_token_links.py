@@ -10,6 +10,8 @@ import random
 import numpy as np
 import pytest
 
+from vidlens.llm import shingle_join
+from vidlens.llm.buckets import with_both_ends
 from vidlens.llm.shingle_join import similar_documents
 from vidlens.llm.spelling import RankIndex, near_words, spelling_variants, word_totals
 from vidlens.llm.token_alignment import align_tokens, common_ends
@@ -99,6 +101,28 @@ def test_shingle_join_equals_comparing_all_pairs(spark):
     assert found == components(rows)
 
 
+def test_versions_with_changes_of_their_own_are_not_paired(spark, monkeypatch):
+    """Made up for the test: 300 versions of one text, a third of them close to it and the others too different for links."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for n in range(300):
+        copy = list(base)
+        for place in rng.sample(range(200), 2 if n < 100 else 9):
+            copy[place] = f"new{rng.randrange(60)}"
+        rows.append((n, " ".join(copy)))
+    compared = []
+
+    def counted(pairs, contents):
+        compared.append(pairs.count())
+        return with_both_ends(pairs, contents)
+
+    monkeypatch.setattr(shingle_join, "with_both_ends", counted)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == components(rows)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_shingle_join_of_null_ids_repeats_and_nothing(spark):
     text = "the same ten words in a row for this test"
     table = spark.createDataFrame([(None, text), (7, text), (7, text), (None, None)], "doc_id long, text string")

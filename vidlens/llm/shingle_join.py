@@ -2,12 +2,13 @@
 
 Two documents are linked if they share at least 85 % of the distinct four-word shingles that either has.
 Then a set lacks few of the other's shingles, so that few of each set, taken in one order for all documents,
-must already have something in common: its prefix. Rare shingles come first in that order.
+must already have something in common: its prefix. Rare shingles come first in that order, and every shingle of a
+prefix is indexed.
 
 * A shingle that no other document has needs no index: a set with enough of those is linked with nothing.
-* Rare shingles are indexed one by one.
-* Frequent ones are dealt to classes by a hash, and a prefix is extended until so many are in it that two of one class
-  must be common. The pairs within a class are indexed: far fewer documents share both than one.
+* Two sets whose first common shingle comes late in one of them lack much of each other. How large the other set can
+  then still be is known from the place of the shingle, and only sets that are small enough are compared. So versions of
+  one text that each have changes of their own are not compared with each other, however many there are.
 
 How many documents have a shingle is counted without shuffling documents. Each batch of them sends its
 hashes to the tasks that own their ranges, and gets back those that others have too. These are also all that is
@@ -18,7 +19,7 @@ a batch is sent once, so that one in every document burdens no task.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,8 +39,8 @@ PERCENT = 85
 HASH_BITS = 48  # of a shared shingle
 BATCH_WORDS, BATCH_DOCS = 2_000_000, 50_000
 RANGE_CHARS = 25_000_000  # of the texts whose shingles one range of hashes holds
-FREQUENT = 3  # level of a shingle in 8 documents; levels are binary logarithms
-COMMON, HIGHEST = 64, 15  # a shingle in so many documents of a batch has the highest level at once
+LEVELS = 4  # steps in which shingles are ordered, for each doubling of their number of documents
+COMMON, HIGHEST = 64, 255  # a shingle in so many documents of a batch has the highest level at once
 SENT = "part long, batch long, hashes binary, docs binary, levels binary, about binary"
 ROWS = "doc_id long, n_shingles long, content binary, shared binary, keys array<long>"
 
@@ -54,6 +55,12 @@ def shingles(words: list[bytes], hashes: Memo) -> np.ndarray:
     return np.unique(mixed(runs))
 
 
+def text_shingles() -> Callable[[str | None], np.ndarray]:
+    """The function that gives the shingles of a text, A-Z in lower case."""
+    word_hashes = Memo(xxhash.xxh3_64_intdigest)
+    return lambda text: shingles((text or "").encode("utf-8", "surrogatepass").lower().split(), word_hashes)
+
+
 def packed(rising: np.ndarray) -> bytes:
     """Rising numbers as their differences, bytes of equal weight together: most are zero and compress away."""
     return np.diff(rising.astype("<u8"), prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -63,7 +70,7 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def send_shingles(docs: DataFrame, ranges: int) -> DataFrame:
+def send_shingles(docs: DataFrame, ranges: int, reader: Callable) -> DataFrame:
     """For each batch of documents, a row for every range of hashes and one that stays its own (a negative ``part``)."""
     width = np.uint64(-(-(1 << HASH_BITS) // ranges))
 
@@ -87,11 +94,11 @@ def send_shingles(docs: DataFrame, ranges: int) -> DataFrame:
         return pd.DataFrame(rows, columns=["part", "batch", "hashes", "docs", "levels", "about"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word_hashes = Memo(xxhash.xxh3_64_intdigest)
+        read = reader()
         batch, ids, contents, sets, held = TaskContext.get().partitionId() << 32, [], [], [], 0
         for frame in batches:
             for doc_id, text in zip(frame["doc_id"].astype(object).where(frame["doc_id"].notna(), None), frame["text"]):
-                found = shingles((text or "").encode("utf-8", "surrogatepass").lower().split(), word_hashes)
+                found = read(text)
                 ids.append(None if doc_id is None else int(doc_id))
                 contents.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else b"")
                 sets.append(found)
@@ -113,7 +120,7 @@ def find_shared(rows: pd.DataFrame) -> pd.DataFrame:
     each = list(map(unpacked, rows["hashes"]))
     levels = np.frombuffer(b"".join(rows["levels"]), "u1")
     hashes, where, times = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
-    level = np.minimum(np.log2(times), HIGHEST - 1).astype("u1")
+    level = np.minimum(LEVELS * np.log2(times), HIGHEST - 1).astype("u1")
     level[where[levels == HIGHEST]] = HIGHEST
     # A batch already knows those that are common in it.
     level, shared = level[where], (level[where] > 0) & (levels != HIGHEST)
@@ -126,40 +133,16 @@ def find_shared(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=rows.columns) if out else rows[:0]
 
 
-def index_keys(shared: np.ndarray, levels: np.ndarray, size: int) -> list[int]:
-    """What a set of ``size`` shingles is indexed by, given those that it shares with other documents.
+def index_keys(shared: np.ndarray, levels: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """The prefix of a set of ``size`` shingles, rarest first, without those that no other document has.
 
-    Any two linked sets have a key in common. Sets of similar sizes use the same number of classes; a set whose
-    partners can be in the next range of sizes has keys for both.
+    Any linked set has one of them.
     """
-    lacking = size - -(-PERCENT * size // 100)  # of a linked set, at most
-    needed = lacking + 1 - (size - len(shared))
-    if needed <= 0:
-        return []
-    order = np.lexsort((shared, levels))
-    shared, frequent = shared[order], levels[order] >= FREQUENT
-    keys = []
-    scale = size.bit_length()
-    for scale in range(scale, (size * 100 // PERCENT).bit_length() + 1):
-        classes = max(1, (3 << scale) // 80)  # about four shingles of a prefix in each
-        of = np.where(frequent, (mixed(shared) % np.uint64(classes)).astype(np.int64), -1)
-        adds = np.ones(len(shared), np.int64)
-        kinds, first = np.unique(of, return_index=True)
-        adds[first[kinds >= 0]] = 0  # the first of a class makes no pair
-        prefix = int(np.searchsorted(np.cumsum(adds), needed)) + 1
-        chosen, of = shared[:prefix], of[:prefix]
-        salt = mixed(np.array([scale], np.uint64))
-        keys.append(mixed(chosen[of < 0] ^ salt))
-        order = np.lexsort((chosen, of))
-        chosen, of = chosen[order], of[order]
-        apart = 1
-        while len(pairs := np.flatnonzero((of[apart:] == of[:-apart]) & (of[apart:] >= 0))):
-            keys.append(mixed(mixed(chosen[pairs] ^ salt) + chosen[pairs + apart]))
-            apart += 1
-    return np.unique(np.concatenate(keys)).view(np.int64).tolist()
-
-
-def gather_sets(rows: pd.DataFrame) -> pd.DataFrame:
+    lacking = size - -(-percent * size // 100)  # of a linked set, at most
+    return shared[np.lexsort((shared, levels))[:max(0, lacking + 1 - (size - len(shared)))]].view(np.int64)
+
+
+def gather_sets(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """The documents of one batch, each with its shared shingles and index keys."""
     about = pickle.loads(next(data for data in rows["about"] if data))
     hashes = np.concatenate(list(map(unpacked, rows["hashes"])))
@@ -169,8 +152,8 @@ def gather_sets(rows: pd.DataFrame) -> pd.DataFrame:
     stops = np.cumsum(np.bincount(owners, minlength=len(about["sizes"])))
     shared, keys = [], []
     for size, start, stop in zip(about["sizes"], [0, *stops[:-1].tolist()], stops.tolist()):
-        keys.append(index_keys(hashes[start:stop], levels[start:stop], size))
-        shared.append(packed(hashes[start:stop]) if keys[-1] else b"")
+        keys.append(index_keys(hashes[start:stop], levels[start:stop], size, percent))
+        shared.append(packed(hashes[start:stop]) if len(keys[-1]) else b"")
     out = pd.DataFrame({"doc_id": pd.array(about["ids"], "Int64"), "n_shingles": about["sizes"], "content": about["contents"]})
     return out.assign(shared=shared, keys=keys)
 
@@ -183,7 +166,17 @@ def common_shingles(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd
         yield pd.Series([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(left, right)], dtype="int64")
 
 
-def linked_sets(sets: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, reader: Callable, percent: int) -> DataFrame:
+    """The shingles of each row of ``docs`` (``doc_id``, ``text``) that others have too, and its prefix for links of ``percent``.
+
+    ``reader`` makes the function that gives the distinct hashes of a text, in rising order.
+    """
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    answered = send_shingles(docs, max(1, -(-characters // RANGE_CHARS)), reader).groupBy("part").applyInPandas(find_shared, SENT)
+    return materialize(answered.groupBy("batch").applyInPandas(lambda rows: gather_sets(rows, percent), ROWS), "shingle-sets")
+
+
+def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links between the different contents of ``sets`` that connect all that are linked."""
     indexed = sets.where(F.size("keys") > 0).groupBy("content").agg(F.any_value(F.struct("n_shingles", "shared", "keys")).alias("set"))
     indexed = materialize(indexed.select("content", "set.*"), "indexed-sets")
@@ -193,13 +186,17 @@ def linked_sets(sets: DataFrame) -> DataFrame:
 
         def linked(pairs: DataFrame) -> DataFrame:
             size_a, size_b = F.col("row_a.n_shingles"), F.col("row_b.n_shingles")
-            near_sizes = with_both_ends(pairs, known).where(100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
+            near_sizes = with_both_ends(pairs, known).where(100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
             counted = near_sizes.select("a", "b", (size_a + size_b).alias("sizes"), common_shingles("row_a.shared", "row_b.shared").alias("common"))
-            return counted.where(100 * F.col("common") >= PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b")
+            return counted.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
         return linked
 
-    return links_within(indexed.select("content", F.explode("keys").alias("bucket")), checker)
+    # A set whose first common shingle is this one has at most ``rest`` in common, which bounds the size of the other.
+    keys = indexed.select("content", F.col("n_shingles").alias("size"), (F.octet_length("shared") / 8).cast("long").alias("n_shared"), F.posexplode("keys").alias("place", "bucket"))
+    rest = F.col("n_shared") - F.col("place")
+    most = F.floor(rest * (100 + percent) / percent + 1e-6) - F.col("size")
+    return links_within(keys.select("content", "bucket", "size", most.alias("most")), checker)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -209,10 +206,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts without words have no shingles and are linked with nothing. Rows with equal sets are linked; null ids stay
     null and never name a component with other ids. Other columns are ignored; an empty table gives an empty one.
     """
-    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    answered = send_shingles(docs, max(1, -(-characters // RANGE_CHARS))).groupBy("part").applyInPandas(find_shared, SENT)
-    sets = materialize(answered.groupBy("batch").applyInPandas(gather_sets, ROWS), "shingle-sets")
-    roots = connected_components(linked_sets(sets)).withColumnRenamed("node", "content")
+    sets = shingle_sets(docs, text_shingles, PERCENT)
+    roots = connected_components(linked_sets(sets, PERCENT)).withColumnRenamed("node", "content")
     rows = sets.where("n_shingles > 0").select("doc_id", "n_shingles", "content").join(roots, "content", "left")
     rows = rows.select("doc_id", "n_shingles", F.coalesce("root", "content").alias("root"))
     least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
