@@ -11,29 +11,31 @@ which leaves little more than one arrival a shingle. All shingles weigh the same
 similarity that defines links. Texts that repeat shingles have a second signature, in which a
 shingle weighs more the more often it occurs (by the logarithm).
 
-*Candidates.* Texts whose signatures agree in a whole band share a bucket. Its members are compared with
-one leader, and those that are not linked with it lead in turn. No link between bucket members is lost,
-and large groups of copies cost one comparison each.
+*Candidates.* Texts whose signatures agree in a whole band with that of another text are candidates. Most texts
+that share a band are less alike than a link needs, and with many versions of one text their pairs grow with the
+square of the versions. So candidates are not paired by bands: the exact join of
+:mod:`vidlens.llm.shingle_join` links them, which pairs only texts that have rare shingles in common, and loses no link
+between candidates. Large groups of copies cost about one comparison each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from vidlens.llm.buckets import links_within, with_both_ends
 from vidlens.llm.common import Memo, mixed, small_batches, whole_row
+from vidlens.llm.shingle_join import linked_sets, shingle_sets
 from vidlens.operators.components import connected_components
 from vidlens.session import materialize, read_table
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+PERCENT = 80
 BANDS, ROWS = 20, 5  # a pair at 0.8 shares a bucket with probability 0.9997
 SIGNATURE = StructType([StructField("content", BinaryType()), StructField("bands", ArrayType(LongType()))])
 
@@ -102,35 +104,25 @@ def signature_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"content": content, "bands": bands})
 
 
-@F.pandas_udf(DoubleType())
-def similarity(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """Jaccard similarity of the shingle sets of two texts."""
+def text_shingles() -> Callable[[str | None], np.ndarray]:
+    """The function that gives the distinct shingles of a text."""
     hashes = word_hashes()
-    sets = Memo(lambda text: np.unique(shingles(text.split(), hashes)), 64, longest=1 << 40)
-    for left, right in pairs:
-        found = []
-        for a, b in zip(map(sets.__getitem__, left), map(sets.__getitem__, right)):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            found.append(shared / max(1, len(a) + len(b) - shared))
-        yield pd.Series(found, dtype="float64")
-
-
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of contents whose texts are similar enough."""
-    return (with_both_ends(pairs, texts).select("a", "b", similarity("row_a.text", "row_b.text").alias("likeness"))
-            .where(F.col("likeness") >= SIMILARITY).select("a", "b"))
+    return lambda text: np.unique(shingles((text or "").split(), hashes))
 
 
 def content_links(signed: DataFrame) -> DataFrame:
     """Links between different contents that connect every near-duplicate class."""
     contents = signed.groupBy("content").agg(F.any_value("bands").alias("bands"))
-
-    def checker(near: DataFrame):
-        texts = materialize(signed.select("content", "text").join(near, "content", "left_semi")
-                            .groupBy("content").agg(F.any_value("text").alias("text")), "candidate-texts")
-        return lambda pairs: verified(pairs, texts)
-
-    return links_within(contents.select("content", F.explode("bands").alias("bucket")), checker)
+    buckets = contents.select("content", F.explode("bands").alias("bucket"))
+    shared = materialize(buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket"), "shared-buckets")
+    near = buckets.join(shared, "bucket", "left_semi").select("content").distinct()
+    texts = signed.select("content", "text").join(near, "content", "left_semi").groupBy("content").agg(F.any_value("text").alias("text"))
+    texts = materialize(texts.withColumn("doc_id", F.monotonically_increasing_id()), "candidate-texts")
+    # Each text stays a content of its own here, also if another has the same shingles.
+    sets = shingle_sets(texts, text_shingles, PERCENT).withColumn("content", F.col("doc_id"))
+    a, b = (texts.select(F.col("doc_id").alias(end), F.col("content").alias(f"content_{end}")) for end in "ab")
+    links = linked_sets(sets, PERCENT).join(a, "a").join(b, "b")
+    return materialize(links.select(F.col("content_a").alias("a"), F.col("content_b").alias("b")), "content-links")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
