@@ -53,6 +53,17 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
 
 
+def other_columns(docs: DataFrame, *apart: str) -> Column:
+    """All columns but ``apart`` as one column ``_row``, so that long texts kept beside it are not carried twice."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in apart]
+    return F.struct(*(others or [F.lit(True).alias("none")])).alias("_row")
+
+
+def from_other_columns(docs: DataFrame, *apart: str) -> list[Column]:
+    """The columns of ``docs``, in order, from ``apart`` and the ``_row`` that :func:`other_columns` made."""
+    return [F.col(c) if c in apart else F.col(f"_row.`{c}`") for c in docs.columns]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: unsigned integers in, well-spread ones out."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

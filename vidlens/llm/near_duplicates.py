@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from vidlens.llm.common import Memo, mixed, small_batches, whole_row
+from vidlens.llm.common import Memo, from_other_columns, mixed, other_columns, small_batches
 from vidlens.llm.shingle_join import linked_sets, shingle_sets
 from vidlens.operators.components import connected_components
 from vidlens.session import materialize, read_table
@@ -162,4 +162,5 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each near-duplicate class, with the columns of ``docs``."""
-    return near_duplicate_classes(docs.select("doc_id", "text", whole_row(docs))).where("kept").select("_row.*")
+    apart = "doc_id", "text"
+    return near_duplicate_classes(docs.select(*apart, other_columns(docs, *apart))).where("kept").select(*from_other_columns(docs, *apart))
