@@ -9,12 +9,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vidlens.llm import shingle_join
 from vidlens.llm.buckets import with_both_ends
 from vidlens.llm.shingle_join import similar_documents
 from vidlens.llm.spelling import RankIndex, near_words, spelling_variants, word_totals
 from vidlens.llm.token_alignment import align_tokens, common_ends
+from vidlens.session import materialize
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -123,6 +125,18 @@ def test_versions_with_changes_of_their_own_are_not_paired(spark, monkeypatch):
     assert sum(compared) < 10 * len(rows)
 
 
+def test_no_task_gets_very_many_shingles(spark, monkeypatch):
+    """Made up for the test: eight long texts of different words."""
+    docs = spark.range(8, numPartitions=1).select(F.col("id").alias("doc_id"), F.expr("array_join(transform(sequence(1, 300000), i -> hex(i * 8 + id)), ' ')").alias("text"))
+    sent, send = [], shingle_join.send_shingles
+    monkeypatch.setattr(shingle_join, "send_shingles", lambda *args: sent.append(materialize(send(*args), "sent")) or sent[0])
+    assert similar_documents(docs).where("component_id = doc_id").count() == 8
+    size = F.sum(F.octet_length("hashes") / 8).alias("size")
+    own = sent[0].where("part >= 0")
+    assert own.agg(size).first()[0] == 8 * 299_997
+    assert max(own.groupBy(by).agg(size).agg(F.max("size")).first()[0] for by in ("part", "batch")) < 1_500_000
+
+
 def test_shingle_join_of_null_ids_repeats_and_nothing(spark):
     text = "the same ten words in a row for this test"
     table = spark.createDataFrame([(None, text), (7, text), (7, text), (None, None)], "doc_id long, text string")

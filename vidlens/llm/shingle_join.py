@@ -37,8 +37,8 @@ from vidlens.session import materialize, read_table
 SHINGLE_WORDS = 4
 PERCENT = 85
 HASH_BITS = 48  # of a shared shingle
-BATCH_WORDS, BATCH_DOCS = 2_000_000, 50_000
-RANGE_CHARS = 25_000_000  # of the texts whose shingles one range of hashes holds
+BATCH_WORDS, BATCH_DOCS = 1_000_000, 50_000
+RANGE_CHARS = 8_000_000  # of the texts whose shingles one range of hashes holds
 LEVELS = 4  # steps in which shingles are ordered, for each doubling of their number of documents
 COMMON, HIGHEST = 64, 255  # a shingle in so many documents of a batch has the highest level at once
 SENT = "part long, batch long, hashes binary, docs binary, levels binary, about binary"
