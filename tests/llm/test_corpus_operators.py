@@ -287,6 +287,23 @@ def test_network_is_a_distribution_and_learns():
     assert together == pytest.approx([model.log_probabilities([t])[0] for t in several], rel=1e-4)
 
 
+def test_token_arrays_equal_plain_tokens():
+    texts = ["", None, " \n", "One  two", "\x0b a\x0cÉ\u00a0b\u2003c \r\n", "x", "\x1c y\x85 \x00", "İ K"]
+    words, sizes = language_model.token_array(pd.Series(texts))
+    assert [list(map(bytes, part)) for part in np.split(np.array(words.to_pylist(), object), np.cumsum(sizes)[:-1])] == list(map(language_model.tokens, texts))
+
+
+def test_training_works_on_many_words_at_once():
+    """A pass over words costs little more than its array work: far less than a call for each word and class."""
+    calls, runs = [], np.random.default_rng(4).integers(0, 100, (512, 64))
+    model = recurrent.RecurrentModel(np.ones(100))
+    plain = recurrent.choose
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(recurrent, "choose", lambda *args: calls.append(len(args[3])) or plain(*args))
+        model.train(runs, window=32, batch=512)
+    assert sum(calls) == 2 * runs.size and len(calls) < runs.size / 500
+
+
 def test_gradients_match_differences():
     model = recurrent.RecurrentModel(np.array([5.0, 4, 3, 2, 1]), state=3)
     states, chosen = np.random.default_rng(0).normal(size=(6, 3)).astype(np.float32), np.array([0, 1, 2, 3, 4, 0])

@@ -9,12 +9,12 @@ few times. Every text is cut into runs from its first word to its last, and each
 
 from __future__ import annotations
 
-from collections import Counter
 from copy import deepcopy
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,20 +35,31 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
+def token_array(texts: pd.Series) -> tuple[pa.Array, np.ndarray]:
+    """The :func:`tokens` of all texts in one array, and how many each text has."""
+    bare = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(pa.array(texts, pa.string()), "")))
+    # A text that ends in one space splits into its words and an empty one, which is the end token.
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(bare, ""), bare, pc.binary_join_element_wise(bare, "", " ")))
+    return lists.flatten().cast(pa.binary()), pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+
+
 def token_totals(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``, its count in all texts. Each task sums before the shuffle."""
     small_batches(docs.sparkSession)
 
+    def counted(words: list[pa.Array]) -> pd.DataFrame:
+        found = pa.chunked_array(words).value_counts()
+        return pd.DataFrame({"word": found.field("values").to_pandas(), "n": found.field("counts").to_pandas()})
+
     def run(batches):
-        counts: Counter = Counter()
+        words: list[pa.Array] = []
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(tokens(text))
-            if len(counts) > 300_000:
-                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                counts = Counter()
-        if counts:
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+            words.append(token_array(batch["text"])[0])
+            if sum(map(len, words)) > 3_000_000:
+                yield counted(words)
+                words = []
+        if words:
+            yield counted(words)
 
     return docs.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -58,14 +69,15 @@ def training_runs(docs: DataFrame, numbers) -> DataFrame:
 
     def make():
         known, other = numbers.value, min(VOCABULARY, len(numbers.value))
+        frequent = pa.array(sorted(known, key=known.get)[:other], pa.binary())
 
         def work(batch: pd.DataFrame) -> pd.DataFrame:
-            out = []
-            for text in batch["text"]:
-                ids = [min(known.get(w, other), other) for w in tokens(text)]
-                ids += [PADDING] * (-len(ids) % RUN)
-                out += [run.tobytes() for run in np.array(ids, "<i2").reshape(-1, RUN)]
-            return pd.DataFrame({"run": out})
+            words, sizes = token_array(batch["text"])
+            padded = -(-sizes // RUN) * RUN
+            out = np.full(padded.sum(), PADDING, "<i2")
+            moved = np.cumsum(padded) - padded - (np.cumsum(sizes) - sizes)
+            out[np.arange(len(words)) + np.repeat(moved, sizes)] = pc.index_in(words, frequent).fill_null(other).to_numpy(zero_copy_only=False)
+            return pd.DataFrame({"run": [run.tobytes() for run in out.reshape(-1, RUN)]})
         return work
 
     return map_batches(docs.select("text"), make, "run binary")
@@ -135,30 +147,35 @@ def language_scores(docs: DataFrame, training: DataFrame, batch_tokens: int = 2_
     small_batches(spark)
 
     def run(batches):
-        of, (network, logs) = numbers.value, shared.value
+        network, logs = shared.value
+        frequent = pa.array(sorted(numbers.value, key=numbers.value.get), pa.binary())
         unknown, other = len(logs) - 1, min(VOCABULARY, len(logs) - 1)
-        rows, texts, held = [], [], 0
+        frames, texts, held = [], [], 0
 
         def flush():
-            found = network.log_probabilities([np.minimum(t, other) for t in texts]) / np.log(10)
-            frame = pd.DataFrame(rows, columns=["row_no", "doc_id", "n_tokens", "n_known", "base", "own", "rare"])
-            frame["own"] += found
+            frame = pd.concat(frames)
+            frame["own"] += network.log_probabilities(texts) / np.log(10)
             return frame.astype({"doc_id": "Int64"})
 
         for batch in batches:
-            for row_no, doc_id, text in zip(batch["row_no"], batch["doc_id"], batch["text"]):
-                words = tokens(text)
-                ids = np.fromiter(map(of.get, words, repeat(unknown)), np.int32, len(words))
-                each, missing = logs[ids], np.flatnonzero(ids == unknown)
-                outside = ids >= other
-                rows.append((row_no, doc_id, len(ids), len(ids) - len(missing), each.sum() - everything * len(ids),
-                             each[outside].sum() - rest * outside.sum(), [words[i] for i in missing]))
-                texts.append(ids)
-                held += len(ids)
-                if held >= batch_tokens:
-                    yield flush()
-                    rows, texts, held = [], [], 0
-        if rows:
+            if not len(batch):
+                continue
+            words, sizes = token_array(batch["text"])
+            ids = pc.index_in(words, frequent).fill_null(unknown).to_numpy(zero_copy_only=False)
+            ends = np.cumsum(sizes)
+            total = lambda values: np.add.reduceat(values, ends - sizes, dtype=values.dtype if values.dtype != bool else np.int64)
+            each, missing, outside = logs[ids], ids == unknown, ids >= other
+            n_missing, rare = total(missing), np.empty(len(sizes), object)
+            rare[:] = [words.slice(end - size, size).filter(pa.array(missing[end - size:end])).to_pylist() if n else [] for end, size, n in zip(ends, sizes, n_missing)]
+            frames.append(pd.DataFrame({
+                "row_no": batch["row_no"].to_numpy(), "doc_id": batch["doc_id"].to_numpy(), "n_tokens": sizes, "n_known": sizes - n_missing,
+                "base": total(each) - everything * sizes, "own": total(each * outside) - rest * total(outside), "rare": rare}))
+            texts += np.split(np.minimum(ids, other), ends[:-1])
+            held += len(ids)
+            if held >= batch_tokens:
+                yield flush()
+                frames, texts, held = [], [], 0
+        if frames:
             yield flush()
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long").alias("doc_id"), "text")
