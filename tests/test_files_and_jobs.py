@@ -156,6 +156,20 @@ def test_video_stream_continues_under_a_new_checkpoint(spark, scratch):
     assert sorted(merge.video_table(state.read()).collect()) == sorted(whole.collect())
 
 
+def test_batch_load_merges_the_labelled_rows_without_copying_them_first(spark, scratch, monkeypatch):
+    copies = []
+    monkeypatch.setattr(load, "materialize", lambda df, purpose: copies.append(purpose) or df)
+    # Rows made up for the test: one comes twice, one has neither counters nor file, one has an unreadable time.
+    rows = [*VIDEO_ROWS, VIDEO_ROWS[0], ("2024-01-20 10:30:00", "c", "v8", "2024-01-02T00:00:00Z", None, None, None, "", "PT10M", None)]
+    videos = VersionedTable(spark, f"{scratch}/videos")
+    expected = merge.upsert_videos(spark.createDataFrame([], VIDEOS), cleaning.clean_videos(_raw_videos(spark, rows)).rows).collect()
+    for batch in (rows, rows, []):  # a repeated load and an empty one change nothing
+        got = load.load_videos(_raw_videos(spark, batch), videos, f"{scratch}/quarantine")
+        assert sorted(got.collect(), key=str) == sorted(expected, key=str)
+    assert [r.video_id for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["v3", "v3"]
+    assert copies == []
+
+
 def test_unparseable_publication_time_is_quarantined(spark):
     cleaned = cleaning.clean_videos(_raw_videos(spark, VIDEO_ROWS))
     assert [(r.video_id, r.reason) for r in cleaned.quarantined.collect()] == [("v3", "unparseable published_at")]

@@ -90,7 +90,7 @@ def load_videos(raw_video_batch: DataFrame, videos: VersionedTable, quarantine:
     cleaned = cleaning.clean_videos(raw_video_batch)
     if quarantine:
         cleaned.quarantined.write.mode("append").parquet(quarantine)
-    staged, version = stage_merged(videos, materialize(cleaned.rows, "clean-videos"))
+    staged, version = stage_merged(videos, cleaned.rows)
     try:
         quality.check_constraints(video_checks(videos.read_staged(staged)), "videos")
     except quality.ConstraintError:
