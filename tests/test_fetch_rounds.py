@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from vidlens.schemas import RESPONSE_COLUMNS
-from vidlens.sources.rounds import as_responses, fetch_from_handles, next_requests, sender
+from vidlens.sources.rounds import ENDPOINTS, as_responses, fetch_from_handles, next_requests, sender
 
 PARTS = {"channels": "contentDetails,statistics,snippet", "playlistItems": "snippet", "videos": "contentDetails,snippet,statistics"}
 DAY = dt.date(2026, 1, 3)
@@ -50,6 +52,29 @@ def test_from_handles_to_videos(spark):
     assert as_responses(fetched).columns == RESPONSE_COLUMNS
 
 
+def test_each_round_asks_one_endpoint_that_the_optimizer_knows(spark):
+    channel = '{"items": [{"contentDetails": {"relatedPlaylists": {"uploads": "UU"}}}]}'
+    page = '{"items": [{"snippet": {"resourceId": {"videoId": "v"}}}, {"snippet": null}, {"snippet": {"resourceId": {"videoId": "v"}}}]'
+    rounds = []
+
+    def answer(requests):
+        """Made up for the test: every channel has one playlist of three pages, which lists one video again and again."""
+        other = [e for e in ENDPOINTS if "LocalRelation <empty>" in requests.where(F.col("endpoint") == e)._jdf.queryExecution().optimizedPlan().toString()]
+        rounds.append([e for e in ENDPOINTS if e not in other])
+        body = (F.when(F.col("endpoint") == "channels", F.when(F.col("target").isNotNull(), channel)).when(F.col("endpoint") == "videos", '{"items": [{"id": "v"}, {"id": "w"}]}')
+                .when(F.col("page_no") < 3, page + ', "nextPageToken": "more"}').otherwise(page + "}"))
+        return requests.withColumns({"body": body, "status": F.when(body.isNotNull(), 200).otherwise(404)})
+
+    handles = spark.createDataFrame([(DAY, "@a"), (None, "@a"), (DAY, None)], "fetch_date date, handle string")
+    fetched = fetch_from_handles(handles, answer).collect()
+    assert rounds == [["channels"], *[["playlistItems"]] * 3, ["videos"]]
+    found = {(date, handle): [(r.request_no, r.endpoint, r.target, r.page_token, r["items"]) for r in sorted(fetched, key=lambda r: r.request_no) if (r.fetch_date, r.handle) == (date, handle)]
+             for date, handle in ((DAY, "@a"), (None, "@a"), (DAY, None))}
+    whole = [(1, "channels", "@a", None, 1), (2, "playlistItems", "UU", None, 3), (3, "playlistItems", "UU", "more", 3), (4, "playlistItems", "UU", "more", 3),
+             (5, "videos", "v,v,v,v,v,v", None, 1)]
+    assert found == {(DAY, "@a"): whole, (None, "@a"): whole, (DAY, None): [(1, "channels", None, None, None)]}
+
+
 def test_what_is_left_after_an_interruption(spark):
     at = dt.datetime(2026, 1, 3, 10)
     landed = lambda endpoint, seed, page_no, params: (endpoint, seed, page_no, at, *(lambda a: (a[0], 1, None, a[1]))(made_up_api(endpoint, {**params, "part": PARTS[endpoint]})))

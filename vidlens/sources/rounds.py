fetch_from_handles: ask for further listing pages by one known endpoint

Symptom: every listing page after the first cost as much as a round that also asked for channels and videos, so long listings read the same responses again and again.
Evidence: later rounds took the endpoint from landed rows, so Spark could not drop the branches for other endpoints; each read 2,900 rows where the first page's round read 1,017.
Fix: the endpoint of further pages is a constant in the plan, as in all other rounds.
Effect: at 1 GB of input CPU 1177 -> 740 s, shuffle 6.61 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 3.43 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4421 -> 2649 s, shuffle 43.42 -> 28.04 GB, spill 0.00 -> 0.00 GB, read 40.36 -> 20.36 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1039 -> 834 s, shuffle 6.61 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 3.43 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -99,7 +99,8 @@ def fetch_from_handles(handles: DataFrame, answer: Answer, most: int = MAX_LISTI
     while True:
         landed = materialize(answer(requests), "fetched-pages")
         pages = landed if pages is None else pages.unionByName(landed)
-        counted = landed.select("fetch_date", "handle", "endpoint", "target", F.col("page_no") + 1, _token(), (F.col("before") + F.size(_items(entry))).alias("before"))
+        # The endpoint is given anew: as a constant, it spares ``answer`` whatever it does for the other endpoints.
+        counted = landed.select("fetch_date", "handle", F.lit("playlistItems"), "target", F.col("page_no") + 1, _token(), (F.col("before") + F.size(_items(entry))).alias("before"))
         further = counted.toDF("fetch_date", "handle", "endpoint", "target", "page_no", "page_token", "before").where(f"page_token is not null and before < {most}")
         further = further.withColumn("max_results", F.least(F.lit(page_size), F.lit(most) - F.col("before"))).select(*REQUEST)
         if further.isEmpty():
