@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
@@ -191,6 +193,33 @@ def test_transform_job_exports_with_bom_and_quarantine(spark, scratch):
     assert [r.extracted_at for r in q.collect()] == ["2024-13-40 99:00:00"]
 
 
+def test_named_csv_is_read_in_one_pass_with_odd_files(spark, scratch):
+    # Files made up for the test: odd names, a compressed one, repeated headers, empty fields, repeated rows, and no rows.
+    header = "timestamp,channelTitle,id,publishedAt,title,viewCount,likeCount,commentCount,duration"
+    row = lambda video: f'"2024-01-06 10:30:00",,{video},"","title, {video}",5,,1,PT10M'
+    texts = {"a/50%+ñ [1].csv": f"\r\n\r\n{header}\r\n{row('v1')}\r\n{header}\r\n{row('v1')}\r\n", "b/same.csv": ",".join(f'"{c}"' for c in header.split(",")) + f"\n{row('v2')}",
+             "c/same.csv": f"\ufeff{','.join(VIDEO_CSV_NAMES.get(c, c) for c in header.split(','))}\n,,,,,,,,\n", "empty.csv": "", "header.csv": header}
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    with gzip.open(f"{scratch}/in/packed.csv.gz", "wt", encoding="utf-8") as f:
+        f.write(f"{header}\n{row('v3')}\n")
+    got = read_named_csv(spark, f"{scratch}/in", VIDEO_CSV_NAMES, RAW_VIDEOS)
+    whole = lambda video, file: ("2024-01-06 10:30:00", None, video, None, f"title, {video}", "5", None, "1", "PT10M", file)
+    expected = [whole("v1", "a/50%+ñ [1].csv")] * 2 + [whole("v2", "b/same.csv"), (*[None] * 9, "c/same.csv"), whole("v3", "packed.csv.gz")]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert Counter(map(tuple, got.collect())) == Counter(expected)
+    assert plan.count("FileScan csv") == 1 and "LocalTableScan" in plan and "hashpartitioning" not in plan
+    with open(f"{scratch}/in/none.csv", "w", encoding="utf-8") as f:
+        f.write(row("v4") + "\n")
+    with pytest.raises(Exception, match="no known header in none.csv"):
+        read_named_csv(spark, f"{scratch}/in", VIDEO_CSV_NAMES, RAW_VIDEOS).collect()
+    with pytest.raises(Exception, match="no known header in none.csv"):
+        read_named_csv(spark, f"{scratch}/in/none.csv", VIDEO_CSV_NAMES, RAW_VIDEOS).collect()
+    assert read_named_csv(spark, f"{scratch}/in/empty.csv", VIDEO_CSV_NAMES, RAW_VIDEOS).collect() == []
+
+
 def test_csv_under_api_names_reads_in_any_column_order(spark, scratch):
     first = "timestamp,channelTitle,id,publishedAt,title,viewCount,likeCount,commentCount,duration"
     with open(os.path.join(scratch, "one week.csv"), "w", encoding="utf-8", newline="") as f:

import_landed_csv: read named CSV files once, not twice

Symptom: importing CSV files by their header names parsed every file twice and shuffled all rows by file.
Evidence: of 688,745 rows read, 459,250 came from two scans of the same 130 CSV files; the second scan only looked for the headers, and its join moved 26.4 MB.
Fix: read_named_csv takes the names from each file's first line, read before the rows, and sends each file's column places to the tasks; files without a known header still fail. A header must now be the first line that is not empty.
Effect: at 1 GB of input CPU 1164 -> 928 s, shuffle 5.20 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 4.12 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5426 -> 3749 s, shuffle 31.64 -> 15.82 GB, spill 1.90 -> 1.91 GB, read 46.54 -> 25.18 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 906 -> 1007 MB; with hot keys, at 1 GB of input CPU 1034 -> 813 s, shuffle 5.10 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 4.12 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -11,7 +11,9 @@ read accents correctly; Spark's reader skips it.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,8 +93,29 @@ def canonical_names(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
+def first_lines(spark: SparkSession, files: list[str]) -> list[str | None]:
+    """The first line of each text file that is not empty, null without one; nothing after it is read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first(file: str) -> str | None:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream, codec = path.getFileSystem(conf).open(path), codecs.getCodec(path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, CSV_OPTIONS["encoding"]))
+        try:
+            line = reader.readLine()
+            while line == "":
+                line = reader.readLine()
+            return line
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(16) as pool:  # on an object store most of the time is waiting
+        return list(pool.map(first, files))
+
+
 def read_named_csv(spark: SparkSession, path: str, names: dict[str, str], schema: T.StructType) -> DataFrame:
-    """Read CSV files by their header names, whatever their column order.
+    """Read CSV files by the names in their first line, whatever their column order.
 
     ``names`` maps header names to those of ``schema``; a header may use either. ``source_file`` is the
     file that each row came from, relative to ``path`` (its name alone if ``path`` is no folder). Empty
@@ -107,14 +130,20 @@ def read_named_csv(spark: SparkSession, path: str, names: dict[str, str], schema
     below = F.instr(decoded, F.lit(folder))
     file_name = F.when(below > 0, F.substring(decoded, below + len(folder), F.length(decoded))).otherwise(F.substring_index(decoded, "/", -1))
     rows = (spark.read.schema(text).options(**CSV_OPTIONS | READ_ONLY | {"header": "false", "recursiveFileLookup": "true"}).csv(path)
-            .select(F.array(*columns).alias("values"), file_name.alias("source_file")))
+            .select(F.array(*columns).alias("values"), file_name.alias("source_file"), F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/")).alias("file")))
     plain = F.transform("values", lambda v: F.ltrim(v, F.lit(BOM)))
     renamed = F.transform(plain, lambda v: F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), v), v))
     is_header = F.array_sort(renamed) == F.array(*[F.lit(n) for n in sorted(f.name for f in wanted)])
-    # One header a file, so the rows stay where they are when this side is small.
-    headers = rows.where(is_header).select("source_file", renamed.alias("header")).distinct()
-    value = lambda f: F.nullif(F.get("values", F.array_position("header", F.lit(f.name)).cast("int") - 1), F.lit(""))
-    found = rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "source_file", "left")
-    header = F.coalesce("header", F.raise_error(F.concat(F.lit("no known header in "), "source_file")).cast("array<string>"))
-    found = found.withColumn("header", header)
-    return found.select(*[F.col("source_file") if f.name == "source_file" else value(f).cast(f.dataType).alias(f.name) for f in schema.fields])
+    # The headers are known before the rows are read: one pass over the files is enough, and rows stay where they are.
+    files, known = rows.inputFiles(), []
+    for file, line in zip(files, first_lines(spark, files)):
+        header = [names.get(v, v) for v in (v.strip('"') for v in (line or "").lstrip(BOM).split(","))]
+        if sorted(header) == sorted(f.name for f in wanted):
+            # Local paths come with one slash or three.
+            known.append((file.replace(":///", ":/"), [header.index(f.name) for f in wanted]))
+    table = pa.Table.from_pylist([{"file": file, "places": at} for file, at in known], pa.schema({"file": pa.string(), "places": pa.list_(pa.int32())}))
+    places = F.broadcast(spark.createDataFrame(table))
+    found = rows.where(~F.coalesce(is_header, F.lit(False))).join(places, "file", "left")
+    found = found.withColumn("places", F.coalesce("places", F.raise_error(F.concat(F.lit("no known header in "), "source_file")).cast("array<int>")))
+    value = {f.name: F.nullif(F.get("values", F.get("places", F.lit(i))), F.lit("")).cast(f.dataType) for i, f in enumerate(wanted)}
+    return found.select(*[value.get(f.name, F.col(f.name)).alias(f.name) for f in schema.fields])
